@@ -1,0 +1,178 @@
+"""Reference SQL for the summary, lookup, audit and history jobs.
+
+Each statement restates what its job returns in plain SQL over the tables
+``invoices`` and ``tiers``; the tests run it on DuckDB and compare.
+"""
+
+_ARAP = "CAST(coalesce(sum(CASE WHEN status = 'ARAP' THEN value END), 0) AS DECIMAL(38,2))"
+_ACCR = "CAST(coalesce(sum(CASE WHEN status = 'ACCR' THEN value END), 0) AS DECIMAL(38,2))"
+_LOOKUP = "(SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party)"
+
+MAX_RATING_SQL = """
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+STATUS_SUMS_SQL = f"""
+SELECT legal_entity, counter_party, {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+DETAIL_SUMMARY_SQL = f"""
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+ENTITY_TOTALS_SQL = f"""
+SELECT legal_entity, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity
+"""
+
+COUNTERPARTY_TOTALS_SQL = f"""
+SELECT counter_party, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY counter_party
+"""
+
+TIER_TOTALS_SQL = f"""
+SELECT l.tier, max(i.rating) AS max_rating_by_counterparty,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ARAP' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_arap,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ACCR' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_accr
+FROM invoices i LEFT JOIN {_LOOKUP} l ON i.counter_party = l.counter_party
+GROUP BY l.tier
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT count(*) AS invoice_rows, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices HAVING count(*) > 0
+"""
+
+MEASURES_OUTER_JOIN_SQL = """
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+       CASE WHEN count_if(status = 'ARAP') > 0
+            THEN CAST(sum(CASE WHEN status = 'ARAP' THEN value END) AS DECIMAL(38,2)) END AS sum_value_arap,
+       CASE WHEN count_if(status = 'ACCR') > 0
+            THEN CAST(sum(CASE WHEN status = 'ACCR' THEN value END) AS DECIMAL(38,2)) END AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+UNION_DETAIL_AND_TOTALS_SQL = f"""
+SELECT 'detail' AS level, i.legal_entity, i.counter_party, CAST(l.tier AS VARCHAR) AS tier,
+       max(i.rating) AS max_rating_by_counterparty,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ARAP' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_arap,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ACCR' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_accr
+FROM invoices i LEFT JOIN {_LOOKUP} l ON i.counter_party = l.counter_party
+GROUP BY i.legal_entity, i.counter_party, l.tier
+UNION ALL
+SELECT 'entity', legal_entity, 'Total', 'Total', max(rating), {_ARAP}, {_ACCR}
+FROM invoices GROUP BY legal_entity
+"""
+
+UNSUMMED_STATUS_AUDIT_SQL = """
+SELECT status, count(*) AS invoice_rows,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS value_sum,
+       count_if(value IS NULL) AS null_values
+FROM invoices WHERE status IS NULL OR status NOT IN ('ARAP', 'ACCR')
+GROUP BY status
+"""
+
+FILTER_AND_PROJECT_SQL = """
+SELECT invoice_id, legal_entity, counter_party, value AS arap_value
+FROM invoices WHERE status = 'ARAP'
+"""
+
+MAX_RATING_BY_COUNTERPARTY_GLOBAL_SQL = """
+SELECT p.legal_entity, p.counter_party, p.pair_max_rating, c.max_rating_by_counterparty
+FROM (SELECT legal_entity, counter_party, max(rating) AS pair_max_rating
+      FROM invoices GROUP BY legal_entity, counter_party) p
+JOIN (SELECT counter_party, max(rating) AS max_rating_by_counterparty
+      FROM invoices GROUP BY counter_party) c
+  ON p.counter_party IS NOT DISTINCT FROM c.counter_party
+"""
+
+TIER_LOOKUP_LEFT_SQL = """
+SELECT i.invoice_id, i.legal_entity, i.counter_party, i.rating, i.status, i.value, t.tier
+FROM invoices i LEFT JOIN tiers t ON i.counter_party = t.counter_party
+"""
+
+TIER_LOOKUP_MIN_SQL = f"""
+SELECT i.invoice_id, i.legal_entity, i.counter_party, i.rating, i.status, i.value, l.tier
+FROM invoices i LEFT JOIN {_LOOKUP} l ON i.counter_party = l.counter_party
+"""
+
+COGROUP_INVOICES_TIERS_SQL = """
+SELECT i.invoice_id, i.legal_entity, i.counter_party, i.rating, i.status, i.value,
+       coalesce(l.tiers, CAST([] AS INTEGER[])) AS tiers,
+       CAST(coalesce(len(l.tiers), 0) AS INTEGER) AS tier_count
+FROM invoices i
+LEFT JOIN (SELECT counter_party, list_sort(list(tier)) AS tiers
+           FROM tiers WHERE tier IS NOT NULL GROUP BY counter_party) l
+  ON i.counter_party = l.counter_party
+"""
+
+TIER_CONFLICTS_SQL = """
+SELECT t.counter_party, t.tiers, t.tier_rows, coalesce(u.invoice_rows, 0) AS invoice_rows
+FROM (SELECT counter_party, list_sort(list(DISTINCT tier) FILTER (WHERE tier IS NOT NULL)) AS tiers,
+             count(*) AS tier_rows
+      FROM tiers GROUP BY counter_party
+      HAVING count(DISTINCT tier) >= 2) t
+LEFT JOIN (SELECT counter_party, count(*) AS invoice_rows FROM invoices GROUP BY counter_party) u
+  ON t.counter_party = u.counter_party
+"""
+
+UNTIERED_COUNTERPARTIES_SQL = """
+SELECT i.counter_party, count(*) AS invoice_rows,
+       CAST(coalesce(sum(i.value), 0) AS DECIMAL(38,2)) AS value_total,
+       bool_or(t.counter_party IS NOT NULL) AS null_tier_only
+FROM invoices i
+LEFT JOIN (SELECT counter_party FROM tiers GROUP BY counter_party HAVING count(tier) = 0) t
+  ON i.counter_party = t.counter_party
+WHERE i.counter_party IS NOT NULL
+  AND i.counter_party NOT IN (SELECT counter_party FROM tiers WHERE tier IS NOT NULL)
+GROUP BY i.counter_party
+"""
+
+UNUSED_TIERS_SQL = """
+SELECT counter_party, tier, count(*) AS tier_rows
+FROM tiers
+WHERE counter_party NOT IN (SELECT counter_party FROM invoices WHERE counter_party IS NOT NULL)
+GROUP BY counter_party, tier
+"""
+
+DUPLICATE_INVOICE_IDS_SQL = """
+SELECT invoice_id, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT invoice_id, legal_entity, counter_party, rating, status, value,
+             issued_at, received_at, source_file, count(*) AS n
+      FROM invoices GROUP BY ALL)
+GROUP BY invoice_id HAVING sum(n) >= 2
+"""
+
+LATE_INVOICES_SQL = """
+SELECT invoice_id, legal_entity, counter_party, issued_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(issued_at)) / 86400000000) AS INTEGER) AS delay_days
+FROM invoices
+WHERE issued_at IS NOT NULL AND epoch_us(received_at) - epoch_us(issued_at) > 7 * 86400000000
+"""
+
+DAILY_STATUS_SUMS_SQL = f"""
+SELECT CAST(issued_at AT TIME ZONE 'UTC' AS DATE) AS issue_date, legal_entity,
+       count(*) AS invoice_rows, {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices WHERE issued_at IS NOT NULL
+GROUP BY ALL
+"""
+
+TIERS_AFTER_CHANGES_SQL = """
+WITH start AS (SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party),
+last AS (
+  SELECT counter_party, op, tier FROM (
+    SELECT *, row_number() OVER (PARTITION BY counter_party ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM tier_changes WHERE op IN ('upsert', 'delete')) WHERE rn = 1
+)
+SELECT coalesce(s.counter_party, l.counter_party) AS counter_party,
+       CASE WHEN l.op = 'upsert' THEN l.tier ELSE s.tier END AS tier
+FROM start s FULL JOIN last l ON s.counter_party = l.counter_party
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
