@@ -39,6 +39,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Full paths of the files directly under ``path`` ending in ``suffix``, sorted."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        s.getPath().toString() for s in fs.listStatus(hpath) if s.isFile() and s.getPath().getName().endswith(suffix)
+    )
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Move a staged folder to its final name in one rename."""
     fs, src = _fs(spark, staged)
@@ -98,10 +108,18 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot and make it current."""
+    def has_version(self, number: int) -> bool:
+        return exists(self.spark, f"{self.root}/versions/{number:09d}")
+
+    def commit(self, df: DataFrame, number: int | None = None) -> str:
+        """Write ``df`` as a snapshot and make it current.
+
+        ``number`` defaults to one past the newest version; a stream passes
+        its batch number so that a replayed batch finds its version written.
+        """
         versions = self.versions()
-        number = (versions[-1] + 1) if versions else 1
+        if number is None:
+            number = (versions[-1] + 1) if versions else 1
         staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.parquet(staged)
         final = f"{self.root}/versions/{number:09d}"
