@@ -233,3 +233,11 @@ def tiers_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerloom.sources.tables import read_tier_changes
 
     return tier_changes.tiers_after_changes(read_tiers(spark, data_dir), read_tier_changes(spark, data_dir))
+
+
+def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested tiers for counterparties the lookup lacks, learned from
+    tiered counterparties' invoice behaviour."""
+    from ledgerloom.operators import tier_model
+
+    return tier_model.predict_missing_tiers(read_invoices(spark, data_dir), read_tiers(spark, data_dir))
