@@ -302,7 +302,7 @@ def _file_contents(spark: SparkSession, source) -> DataFrame:
     a path or glob is read one whole file per row."""
     if isinstance(source, DataFrame):
         return source.select("file_name", "received_at", "content")
-    return spark.read.option("wholetext", "true").text(source).select(
+    return spark.read.text(source, wholetext=True).select(
         F.input_file_name().alias("file_name"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.col("value").alias("content"),

@@ -200,7 +200,7 @@ def _single_file_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of the one CSV file under ``path``, numbered from 0 for the header."""
     from ledgerloom.sources import landing
 
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.lit(path).alias("file_name"), F.col("value").alias("content")
     )
     return landing.split_records(files, keep_header=True).select(

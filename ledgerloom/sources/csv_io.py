@@ -86,11 +86,12 @@ def write_single_csv(
     Each record is encoded by ``csv_line`` and written with the text writer,
     so the dialect is exact and no index column is added.
     """
-    header = csv_header(columns)
-    lines = df.orderBy(*order).select(csv_line(columns).alias("value"))
     spark = df.sparkSession
-    head = spark.createDataFrame([(header,)], "value string")
-    # The header is one row placed before the sorted rows; coalescing to one
-    # partition keeps the range-sorted partitions in order without a shuffle.
-    head.unionAll(lines).coalesce(1).write.option("lineSep", "\n").text(path)
+    rows = df.withColumns({"_line": csv_line(columns), "_is_row": F.lit(1)})
+    head = spark.createDataFrame([(csv_header(columns), 0)], "_line string, _is_row int")
+    # The header joins the sort as its first row, so every partition that
+    # reaches the writer comes from the same range sort; coalescing to one
+    # partition then streams the sorted partitions in order, without a shuffle.
+    ordered = rows.unionByName(head, allowMissingColumns=True).orderBy(F.col("_is_row"), *order)
+    ordered.select(F.col("_line").alias("value")).coalesce(1).write.option("lineSep", "\n").text(path)
     return path
