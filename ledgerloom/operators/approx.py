@@ -24,9 +24,12 @@ QUANTILE_ACCURACY = 10_000
 
 def distinct_counterparties(invoices: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per entity: row count and estimated distinct non-null counterparties."""
-    sketch = invoices.groupBy(ENTITY).agg(
-        F.count("*").alias("invoice_rows"),
-        F.approx_count_distinct(COUNTERPARTY, rsd).alias("_estimate"),
+    # one small row per entity, materialised so the exact pass below reuses
+    # it instead of recomputing the sketch from the invoices
+    sketch = (
+        invoices.groupBy(ENTITY)
+        .agg(F.count("*").alias("invoice_rows"), F.approx_count_distinct(COUNTERPARTY, rsd).alias("_estimate"))
+        .checkpoint(eager=True)
     )
     small = sketch.where(F.col("_estimate") < exact_below).select(F.col(ENTITY).alias("_entity"))
     pairs = (
