@@ -189,11 +189,26 @@ def report_sharded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv_text(spark, path, REPORT_COLUMNS)
 
 
+def run_report_to_csv(
+    spark: SparkSession, invoices_path: str, tiers_path: str, output: str, levels="all"
+) -> DataFrame:
+    """Report from invoice and tier Parquet tables at the given locations,
+    written as CSV part files (header line, six columns) under ``output``."""
+    from ledgerloom.sources.tables import INVOICE_COLUMNS, TIER_COLUMNS, conform
+
+    invoices = conform(spark.read.parquet(invoices_path), INVOICE_COLUMNS)
+    tiers = conform(spark.read.parquet(tiers_path), TIER_COLUMNS)
+    rows = report.invoice_report(invoices, tiers, levels=levels).checkpoint(eager=True)
+    write_report_csv(rows, output)
+    return rows
+
+
 def tier_report_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels by entity and tier with a grand total, written as CSV part files."""
-    rows = report.invoice_report(*_inputs(spark, data_dir), levels="by_tier").checkpoint(eager=True)
-    write_report_csv(rows, fresh_dir(spark, "tier_report_sharded"))
-    return rows
+    base = data_dir.rstrip("/")
+    return run_report_to_csv(
+        spark, f"{base}/invoices.parquet", f"{base}/tiers.parquet", fresh_dir(spark, "tier_report_sharded"), "by_tier"
+    )
 
 
 def _single_file_records(spark: SparkSession, path: str) -> DataFrame:
@@ -222,3 +237,41 @@ def subtotal_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame
     numbered = ordering.number_rows(rows, subtotals.presentation_order())
     csv_io.write_single_csv(numbered, fresh_dir(spark, "subtotal_report"), REPORT_COLUMNS, [F.col("row_no")])
     return numbered
+
+
+def report_changes_since_cutoff(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Report rows that rows loaded at or after ``cutoff`` changed: each row of
+    the full report whose measures differ from the report as of the cutoff,
+    with both versions side by side (a row new since the cutoff has null
+    ``before`` values)."""
+    invoices, tiers = _inputs(spark, data_dir)
+    before = report.invoice_report(history.received_before(invoices, cutoff), tiers)
+    after = report.invoice_report(invoices, tiers)
+    keys = ["gid", "legal_entity", "counter_party", "tier"]
+    measures_ = [measures.RATING_MEASURE, "sum_value_arap", "sum_value_accr"]
+    b, a = before.alias("b"), after.alias("a")
+    joined = a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "left")
+    changed = F.lit(False)
+    for m in measures_:
+        changed = changed | ~F.col(f"a.{m}").eqNullSafe(F.col(f"b.{m}"))
+    return joined.where(changed).select(
+        *[F.col(f"a.{k}").alias(k) for k in keys],
+        *[F.col(f"b.{m}").alias(f"{m}_before") for m in measures_],
+        *[F.col(f"a.{m}").alias(f"{m}_after") for m in measures_],
+    )
+
+
+REPORT_CHANGES_SINCE_CUTOFF_SQL = f"""
+SELECT a.gid, a.legal_entity, a.counter_party, a.tier,
+       b.max_rating_by_counterparty AS max_rating_by_counterparty_before,
+       b.sum_value_arap AS sum_value_arap_before, b.sum_value_accr AS sum_value_accr_before,
+       a.max_rating_by_counterparty AS max_rating_by_counterparty_after,
+       a.sum_value_arap AS sum_value_arap_after, a.sum_value_accr AS sum_value_accr_after
+FROM ({report.INVOICE_REPORT_SQL}) a
+LEFT JOIN ({report.AS_OF_RECEIVED_REPORT_SQL}) b
+  ON a.gid = b.gid AND a.legal_entity IS NOT DISTINCT FROM b.legal_entity
+ AND a.counter_party IS NOT DISTINCT FROM b.counter_party AND a.tier IS NOT DISTINCT FROM b.tier
+WHERE b.gid IS NULL
+   OR a.max_rating_by_counterparty IS DISTINCT FROM b.max_rating_by_counterparty
+   OR a.sum_value_arap <> b.sum_value_arap OR a.sum_value_accr <> b.sum_value_accr
+"""

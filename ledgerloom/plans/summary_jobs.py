@@ -227,12 +227,43 @@ def approx_value_quantiles_per_tier(spark: SparkSession, data_dir: str) -> DataF
 # Tier changes ----------------------------------------------------------
 
 
+class TierTable:
+    """The stored tier lookup, one row per counterparty, replaced in place by
+    each merge of a change feed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        from ledgerloom.sources.store import VersionedTable
+
+        self.table = VersionedTable(spark, root)
+
+    def read(self) -> DataFrame | None:
+        return self.table.read()
+
+    def initialize(self, tiers: DataFrame) -> None:
+        """Start from the lowest tier per counterparty of a delivered lookup."""
+        if self.table.current_path() is None:
+            self.table.commit(lookup.lowest_tier(tiers))
+
+    def merge_changes(self, changes: DataFrame) -> None:
+        """Apply ``changes`` in effective-time order and store the result.
+
+        Only each counterparty's last change matters, so merging the same
+        changes again leaves the table as it was.
+        """
+        from ledgerloom.operators import tier_changes
+
+        self.table.commit(tier_changes.apply_changes(self.read(), changes))
+
+
 def tiers_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier lookup after applying the change feed in effective-time order."""
-    from ledgerloom.operators import tier_changes
+    """The stored tier lookup after merging the change feed in effective-time order."""
+    from ledgerloom.session import fresh_dir
     from ledgerloom.sources.tables import read_tier_changes
 
-    return tier_changes.tiers_after_changes(read_tiers(spark, data_dir), read_tier_changes(spark, data_dir))
+    table = TierTable(spark, fresh_dir(spark, "tier_table"))
+    table.initialize(read_tiers(spark, data_dir))
+    table.merge_changes(read_tier_changes(spark, data_dir))
+    return table.read()
 
 
 def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +272,21 @@ def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerloom.operators import tier_model
 
     return tier_model.predict_missing_tiers(read_invoices(spark, data_dir), read_tiers(spark, data_dir))
+
+
+def top_counterparties_per_entity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per legal entity, the ``k`` counterparties with the largest ARAP plus
+    ACCR value, ties broken by counterparty code: a concentration view."""
+    from ledgerloom.operators.topk import top_k
+
+    inv = read_invoices(spark, data_dir)
+    pairs = measures.fill_zero(measures.summarize(inv, PAIR), SUMS, inv.schema["value"].dataType)
+    pairs = pairs.withColumn("value_total", F.col("sum_value_arap") + F.col("sum_value_accr"))
+    ranked = top_k(
+        pairs,
+        ["legal_entity"],
+        [F.col("value_total").desc(), F.col("counter_party").asc_nulls_first()],
+        k,
+        identity=["counter_party"],
+    )
+    return ranked.select("legal_entity", "rank", "counter_party", "value_total", *SUMS, measures.RATING_MEASURE)

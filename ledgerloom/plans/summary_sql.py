@@ -176,3 +176,15 @@ SELECT coalesce(s.counter_party, l.counter_party) AS counter_party,
 FROM start s FULL JOIN last l ON s.counter_party = l.counter_party
 WHERE l.op IS NULL OR l.op <> 'delete'
 """
+
+TOP_COUNTERPARTIES_PER_ENTITY_SQL = f"""
+SELECT legal_entity, rank, counter_party, value_total, sum_value_arap, sum_value_accr, max_rating_by_counterparty
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY legal_entity
+                               ORDER BY value_total DESC, counter_party NULLS FIRST) AS rank
+  FROM (SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+               {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr,
+               CAST({_ARAP} + {_ACCR} AS DECIMAL(38,2)) AS value_total
+        FROM invoices GROUP BY legal_entity, counter_party))
+WHERE rank <= 5
+"""

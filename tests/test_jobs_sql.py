@@ -39,6 +39,8 @@ CASES = [
     (summary_jobs.late_invoices, summary_sql.LATE_INVOICES_SQL),
     (summary_jobs.daily_status_sums, summary_sql.DAILY_STATUS_SUMS_SQL),
     (summary_jobs.tiers_after_changes, summary_sql.TIERS_AFTER_CHANGES_SQL),
+    (summary_jobs.top_counterparties_per_entity, summary_sql.TOP_COUNTERPARTIES_PER_ENTITY_SQL),
+    (report_jobs.report_changes_since_cutoff, report_jobs.REPORT_CHANGES_SINCE_CUTOFF_SQL),
 ]
 
 
