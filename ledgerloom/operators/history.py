@@ -9,6 +9,7 @@ holding a large share of rows is combined before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -60,9 +61,19 @@ def late_rows(invoices: DataFrame, days: int = 7) -> DataFrame:
     ).withColumn("delay_days", whole_days_between(ISSUED_AT, RECEIVED_AT).cast("int"))
 
 
+def utc_instant(moment) -> F.Column:
+    """A timestamp literal for ``moment``: a datetime (naive means UTC) or ISO text
+    with an offset. It does not depend on the session or process time zone."""
+    if isinstance(moment, dt.datetime):
+        if moment.tzinfo is None:
+            moment = moment.replace(tzinfo=dt.timezone.utc)
+        moment = moment.isoformat()
+    return F.lit(moment).cast("timestamp")
+
+
 def received_before(invoices: DataFrame, cutoff) -> DataFrame:
-    """Rows loaded strictly before ``cutoff`` (a timestamp or its text, in UTC)."""
-    return invoices.where(F.col(RECEIVED_AT) < F.lit(cutoff).cast("timestamp"))
+    """Rows loaded strictly before ``cutoff`` (see ``utc_instant``)."""
+    return invoices.where(F.col(RECEIVED_AT) < utc_instant(cutoff))
 
 
 def daily_sums(invoices: DataFrame, keys: Sequence[str] = ("legal_entity",)) -> DataFrame:
