@@ -147,11 +147,15 @@ class InvoiceStore:
         return from_rows.unionByName(from_batches).distinct()
 
     def new_files(self, landing: DataFrame) -> DataFrame:
-        """Invoice files not loaded yet; a name delivered twice is taken once,
-        at its earliest arrival."""
-        files = landing.where(F.col("kind") == invoice_files.INVOICES).join(self.loaded_files(), "file_name", "left_anti")
-        first = files.groupBy("file_name").agg(F.min_by(F.struct(*files.columns), "received_at").alias("f"))
-        return first.select("f.*")
+        """Invoice files whose name is neither in the table nor in a committed batch.
+
+        Names are unique within one delivery of files; a later delivery of a
+        known name is caught by the ledger. The anti-join moves only names:
+        the ledger side is small and is broadcast when its measured size allows.
+        """
+        return landing.where(F.col("kind") == invoice_files.INVOICES).join(
+            self.loaded_files(), "file_name", "left_anti"
+        )
 
     def load(self, landing: DataFrame) -> str | None:
         """Append the accepted records of every new file as one committed batch.

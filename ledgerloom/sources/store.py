@@ -125,3 +125,76 @@ class VersionedTable:
         final = f"{self.root}/versions/{number:09d}"
         publish(self.spark, staged, final)
         return final
+
+
+class KeyedTable:
+    """A table with one row per key, kept as a snapshot plus change sets.
+
+    Change set ``b`` holds the new rows (or deletions) of the keys that batch
+    ``b`` changed, so a batch writes what it touched, not the whole table.
+    Snapshot ``n`` folds in every change set below ``n``. Reading takes the
+    newest snapshot and, per key, the row of the latest later change set.
+    ``compact`` writes a new snapshot; change sets are kept.
+
+    Layout under the root: ``snapshots/<n>`` and ``changes/<b>``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...]):
+        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+        self.snapshots = VersionedTable(spark, f"{self.root}/snapshots")
+
+    def _changes_dir(self, batch: int) -> str:
+        return f"{self.root}/changes/{batch:09d}"
+
+    def has_changes(self, batch: int) -> bool:
+        return exists(self.spark, self._changes_dir(batch))
+
+    def initialize(self, df: DataFrame) -> None:
+        """Start from ``df`` unless the table already exists."""
+        if self.snapshots.current_path() is None:
+            self.snapshots.commit(df, 0)
+
+    def write_changes(self, changes: DataFrame, batch: int) -> None:
+        """Record batch ``batch``: rows replace their keys, and rows whose
+        boolean ``_deleted`` column is true remove their key. Published atomically."""
+        from pyspark.sql import functions as F
+
+        if "_deleted" in changes.columns:
+            changes = changes.withColumn("_deleted", F.coalesce(F.col("_deleted"), F.lit(False)))
+        else:
+            changes = changes.withColumn("_deleted", F.lit(False))
+        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        changes.write.parquet(staged)
+        publish(self.spark, staged, self._changes_dir(batch))
+
+    def read(self) -> DataFrame | None:
+        from pyspark.sql import functions as F
+
+        versions = self.snapshots.versions()
+        base_version = versions[-1] if versions else 0
+        snapshot = self.snapshots.read()
+        pending = [
+            int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit() and int(b) >= base_version
+        ]
+        if not pending:
+            return snapshot
+        changes = None
+        for b in pending:
+            part = self.spark.read.parquet(self._changes_dir(b)).withColumn("_order", F.lit(b + 1))
+            changes = part if changes is None else changes.unionByName(part)
+        columns = [c for c in changes.columns if c not in ("_deleted", "_order")]
+        if snapshot is not None:
+            base = snapshot.select(*columns).withColumns({"_deleted": F.lit(False), "_order": F.lit(0)})
+            changes = base.unionByName(changes)
+        others = [c for c in columns if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max(F.struct("_order", "_deleted", *others)).alias("_l"))
+        return latest.where(~F.col("_l._deleted")).select(
+            *[F.col(c) if c in self.keys else F.col(f"_l.{c}").alias(c) for c in columns]
+        )
+
+    def compact(self, batch: int) -> None:
+        """Fold every change set up to ``batch`` into a new snapshot."""
+        if not self.snapshots.has_version(batch + 1):
+            current = self.read()
+            if current is not None:
+                self.snapshots.commit(current, batch + 1)

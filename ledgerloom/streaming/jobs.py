@@ -20,7 +20,7 @@ from ledgerloom.functions.calendar import utc_date
 from ledgerloom.operators import lookup, measures, subtotals
 from ledgerloom.operators.subtotals import REPORT_KEYS
 from ledgerloom.operators.tier_changes import DELETE, UPSERT
-from ledgerloom.sources.store import VersionedTable
+from ledgerloom.sources.store import KeyedTable
 from ledgerloom.streaming.sinks import upsert_sink
 
 REPORT_ROW_KEYS = ("gid", *REPORT_KEYS)
@@ -56,11 +56,16 @@ def report_updates(invoices: DataFrame, tiers: DataFrame, levels: str | Iterable
 
 
 def start_report_stream(
-    invoices: DataFrame, tiers: DataFrame, root: str, available_now: bool = True, levels="all"
+    invoices: DataFrame,
+    tiers: DataFrame,
+    root: str,
+    available_now: bool = True,
+    levels="all",
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep the report under ``root/report`` current as invoice rows stream in."""
-    table = VersionedTable(invoices.sparkSession, f"{root}/report")
-    sink = upsert_sink(table, REPORT_ROW_KEYS)
+    table = report_table(invoices.sparkSession, root)
+    sink = upsert_sink(table, compact_every=compact_every)
     return _start(report_updates(invoices, tiers, levels), f"{root}/checkpoint", sink, "update", available_now, "invoice_report")
 
 
@@ -75,8 +80,8 @@ def daily_updates(invoices: DataFrame) -> DataFrame:
 
 
 def start_daily_sums_stream(invoices: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    table = VersionedTable(invoices.sparkSession, f"{root}/daily")
-    sink = upsert_sink(table, ("issue_date", "legal_entity"))
+    table = KeyedTable(invoices.sparkSession, f"{root}/daily", ("issue_date", "legal_entity"))
+    sink = upsert_sink(table)
     return _start(daily_updates(invoices), f"{root}/checkpoint", sink, "update", available_now, "daily_status_sums")
 
 
@@ -99,20 +104,31 @@ def start_tier_changes_stream(
 
     The lookup starts as the lowest tier per counterparty of ``tiers``.
     """
-    table = VersionedTable(changes.sparkSession, f"{root}/tiers")
-    if table.current_path() is None:
-        table.commit(lookup.lowest_tier(tiers), 0)
+    table = tier_table(changes.sparkSession, root)
+    table.initialize(lookup.lowest_tier(tiers))
     sink = upsert_sink(
-        table,
-        ("counter_party",),
-        transform=lambda b: b.select("counter_party", "tier", "op"),
-        deleted=F.col("op") == DELETE,
+        table, transform=lambda b: b.select("counter_party", "tier", (F.col("op") == DELETE).alias("_deleted"))
     )
     return _start(last_change_updates(changes), f"{root}/checkpoint", sink, "update", available_now, "tier_changes")
 
 
+def report_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored report kept by ``start_report_stream``."""
+    return KeyedTable(spark, f"{root}/report", REPORT_ROW_KEYS)
+
+
+def daily_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored daily sums kept by ``start_daily_sums_stream``."""
+    return KeyedTable(spark, f"{root}/daily", ("issue_date", "legal_entity"))
+
+
+def tier_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored tier lookup kept by ``start_tier_changes_stream``."""
+    return KeyedTable(spark, f"{root}/tiers", ("counter_party",))
+
+
 def read_tiers_table(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/tiers").read().select("counter_party", "tier")
+    return tier_table(spark, root).read().select("counter_party", "tier")
 
 
 def start_file_ingest_stream(landing: DataFrame, store, root: str, available_now: bool = True) -> StreamingQuery:

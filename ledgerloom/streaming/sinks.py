@@ -1,57 +1,40 @@
 """Micro-batch sinks that keep a stored table current, exactly once.
 
 Streaming aggregations in update mode emit, per micro-batch, the full new
-value of every changed key. ``upsert_sink`` replaces those keys in a
-versioned table: the snapshot written for batch ``n`` is version ``n + 1``,
-so when Spark replays a batch after a failure its version already exists and
-the batch is skipped. Replacing by key is idempotent in any case, so nothing
-is lost or counted twice across stops and restarts.
+value of every changed key. ``upsert_sink`` records those rows as the
+batch's change set of a ``KeyedTable``: a batch writes only the keys it
+touched, and every ``compact_every`` batches the changes are folded into a
+snapshot. A batch replayed after a failure finds its change set already
+published and is skipped; replacing keys by their full new value is
+idempotent in any case, so nothing is lost or counted twice across stops
+and restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.sources.store import VersionedTable
-
-
-def replace_keys(
-    current: DataFrame | None, changed: DataFrame, keys: Sequence[str], deleted: Column | None = None
-) -> DataFrame:
-    """``current`` with the keys of ``changed`` replaced (null equals null).
-
-    Rows of ``changed`` for which ``deleted`` holds remove their key instead.
-    """
-    survivors = changed if deleted is None else changed.where(~F.coalesce(deleted, F.lit(False)))
-    if current is None:
-        return survivors
-    columns = current.columns
-    old, new = current.alias("old"), changed.select(*keys).alias("new")
-    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-    return old.join(new, same, "left_anti").unionByName(survivors.select(*columns))
+from ledgerloom.sources.store import KeyedTable
 
 
 def upsert_sink(
-    table: VersionedTable,
-    keys: Sequence[str],
+    table: KeyedTable,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    deleted: Column | None = None,
+    compact_every: int = 20,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into ``table`` by ``keys``.
+    """A ``foreachBatch`` function recording each batch's changed keys in ``table``.
 
-    ``transform`` shapes the batch rows first; ``deleted`` marks shaped rows
-    whose key is to be removed rather than replaced.
+    ``transform`` shapes the batch rows first; it may add a boolean
+    ``_deleted`` column marking keys to remove rather than replace.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id + 1):
-            return
-        rows = transform(batch) if transform else batch
-        # cut the batch's lineage so the merge reads it once from stable storage
-        rows = rows.checkpoint(eager=True)
-        table.commit(replace_keys(table.read(), rows, keys, deleted), batch_id + 1)
+        if not table.has_changes(batch_id):
+            rows = transform(batch) if transform else batch
+            table.write_changes(rows, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(batch_id)
 
     return write
