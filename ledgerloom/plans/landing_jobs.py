@@ -18,7 +18,7 @@ from ledgerloom.operators import history, lookup, measures
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources import csv_io, invoice_files
-from ledgerloom.sources.store import BatchTable, VersionedTable
+from ledgerloom.sources.store import BatchTable, KeyedTable
 from ledgerloom.sources.tables import (
     INVOICE_COLUMNS,
     INVOICE_FILE_COLUMNS,
@@ -221,25 +221,27 @@ def upsert_current(current: DataFrame, loaded: DataFrame) -> DataFrame:
 
 class CurrentInvoices:
     """A stored table with one current row per invoice number, kept in step
-    with an ``InvoiceStore``."""
+    with an ``InvoiceStore``. Each refresh writes only the invoice numbers
+    its new files touched."""
 
     def __init__(self, spark: SparkSession, root: str, invoices: InvoiceStore):
-        self.table = VersionedTable(spark, f"{root}/current")
+        self.table = KeyedTable(spark, f"{root}/current", ["invoice_id"])
         self.invoices = invoices
 
     def read(self) -> DataFrame:
-        current = self.table.read()
-        if current is None:
-            self.table.commit(history.latest_versions(self.invoices.read().select(*CURRENT_COLUMNS)))
-            current = self.table.read()
-        return current
+        self.table.initialize(history.latest_versions(self.invoices.read().select(*CURRENT_COLUMNS)))
+        return self.table.read().select(*CURRENT_COLUMNS)
 
     def refresh(self, landing: DataFrame) -> None:
         """Load new files into the invoice store, then fold their rows in."""
         current = self.read()
         batch = self.invoices.load(landing)
-        if batch is not None:
-            self.table.commit(upsert_current(current, self.invoices.read_batch(batch)))
+        if batch is None:
+            return
+        loaded = self.invoices.read_batch(batch)
+        touched = loaded.select("invoice_id").distinct()
+        before = current.join(touched, "invoice_id", "left_semi")
+        self.table.upsert(upsert_current(before, loaded))
 
 
 def upsert_invoices_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,37 +258,50 @@ def upsert_invoices_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR = ("legal_entity", "counter_party")
 
 
+REPORT_KEYS = ["gid", "legal_entity", "counter_party", "tier"]
+
+
+def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``old`` does not hold identically (null equals null)."""
+    n, o = new.alias("n"), old.select(*new.columns).alias("o")
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in new.columns]
+    return n.join(o, same, "left_anti")
+
+
 class StoredReport:
     """The full report kept with its per-pair summary, so new invoice files
-    update the summary and the report without rescanning the invoice table."""
+    update the summary and the report without rescanning the invoice table.
+
+    A refresh re-aggregates only the pairs its files touched, recomputes the
+    report from the (much smaller) summary, and writes only the report rows
+    whose values changed or that are new.
+    """
 
     def __init__(self, spark: SparkSession, root: str, invoices: InvoiceStore, tiers: DataFrame, levels="all"):
-        self.summary = VersionedTable(spark, f"{root}/pairs")
-        self.report = VersionedTable(spark, f"{root}/report")
+        self.summary = KeyedTable(spark, f"{root}/pairs", list(PAIR))
+        self.report = KeyedTable(spark, f"{root}/report", REPORT_KEYS)
         self.invoices, self.tiers, self.levels = invoices, tiers, levels
         self.value_type = invoices.base.schema["value"].dataType
 
-    def _publish(self) -> None:
-        rows = report.report_from_summary(self.summary.read(), self.tiers, self.levels, value_type=self.value_type)
-        self.report.commit(rows)
+    def _report_from(self, summary: DataFrame) -> DataFrame:
+        return report.report_from_summary(summary, self.tiers, self.levels, value_type=self.value_type)
 
     def read(self) -> DataFrame:
-        if self.summary.read() is None:
-            self.summary.commit(report.pair_summary(self.invoices.read()))
-        if self.report.read() is None:
-            self._publish()
+        self.summary.initialize(report.pair_summary(self.invoices.read()))
+        self.report.initialize(self._report_from(self.summary.read()))
         return self.report.read()
 
     def refresh(self, landing: DataFrame) -> None:
         """Fold files not loaded yet into the invoice table, the summary and the report."""
-        self.read()
+        current = self.read()
         batch = self.invoices.load(landing)
         if batch is None:
             return
         new_pairs = report.pair_summary(self.invoices.read_batch(batch))
-        merged = measures.reaggregate(self.summary.read().unionByName(new_pairs), PAIR)
-        self.summary.commit(merged)
-        self._publish()
+        old, new = self.summary.read().alias("old"), new_pairs.select(*PAIR).alias("new")
+        touched_old = old.join(new, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in PAIR], "left_semi")
+        self.summary.upsert(measures.reaggregate(touched_old.unionByName(new_pairs), PAIR))
+        self.report.upsert(changed_rows(self._report_from(self.summary.read()), current))
 
 
 def report_merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,31 +228,38 @@ def approx_value_quantiles_per_tier(spark: SparkSession, data_dir: str) -> DataF
 
 
 class TierTable:
-    """The stored tier lookup, one row per counterparty, replaced in place by
-    each merge of a change feed."""
+    """The stored tier lookup, one row per counterparty, updated in place by
+    merging a change feed: each merge writes only the counterparties whose
+    last change it carries."""
 
     def __init__(self, spark: SparkSession, root: str):
-        from ledgerloom.sources.store import VersionedTable
+        from ledgerloom.sources.store import KeyedTable
 
-        self.table = VersionedTable(spark, root)
+        self.table = KeyedTable(spark, root, [lookup.KEY])
 
     def read(self) -> DataFrame | None:
         return self.table.read()
 
     def initialize(self, tiers: DataFrame) -> None:
         """Start from the lowest tier per counterparty of a delivered lookup."""
-        if self.table.current_path() is None:
-            self.table.commit(lookup.lowest_tier(tiers))
+        self.table.initialize(lookup.lowest_tier(tiers))
 
     def merge_changes(self, changes: DataFrame) -> None:
-        """Apply ``changes`` in effective-time order and store the result.
+        """Apply ``changes`` in effective-time order.
 
-        Only each counterparty's last change matters, so merging the same
-        changes again leaves the table as it was.
+        A counterparty's state after the merge is set by its last change, so
+        merging the same changes again leaves the table as it was.
         """
         from ledgerloom.operators import tier_changes
 
-        self.table.commit(tier_changes.apply_changes(self.read(), changes))
+        last = tier_changes.last_changes(changes)
+        self.table.upsert(
+            last.select(
+                lookup.KEY,
+                lookup.TIER,
+                (F.col("op") == tier_changes.DELETE).alias("_deleted"),
+            )
+        )
 
 
 def tiers_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,30 +167,49 @@ class KeyedTable:
         changes.write.parquet(staged)
         publish(self.spark, staged, self._changes_dir(batch))
 
+    def pending(self) -> list[int]:
+        """Change sets not yet folded into the newest snapshot."""
+        versions = self.snapshots.versions()
+        base_version = versions[-1] if versions else 0
+        return [int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit() and int(b) >= base_version]
+
+    def next_batch(self) -> int:
+        """Number for the next change set written outside a stream."""
+        numbers = [int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit()]
+        versions = self.snapshots.versions()
+        return max([*numbers, (versions[-1] - 1) if versions else -1]) + 1
+
     def read(self) -> DataFrame | None:
+        """Current rows: the snapshot without the changed keys, plus each
+        changed key's latest row. Only change rows are aggregated; the
+        snapshot is filtered by an anti-join on the changed keys, which are
+        few and are broadcast when their measured size allows."""
         from pyspark.sql import functions as F
 
-        versions = self.snapshots.versions()
-        base_version = versions[-1] if versions else 0
         snapshot = self.snapshots.read()
-        pending = [
-            int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit() and int(b) >= base_version
-        ]
+        pending = self.pending()
         if not pending:
             return snapshot
         changes = None
         for b in pending:
-            part = self.spark.read.parquet(self._changes_dir(b)).withColumn("_order", F.lit(b + 1))
+            part = self.spark.read.parquet(self._changes_dir(b)).withColumn("_order", F.lit(b))
             changes = part if changes is None else changes.unionByName(part)
         columns = [c for c in changes.columns if c not in ("_deleted", "_order")]
-        if snapshot is not None:
-            base = snapshot.select(*columns).withColumns({"_deleted": F.lit(False), "_order": F.lit(0)})
-            changes = base.unionByName(changes)
         others = [c for c in columns if c not in self.keys]
         latest = changes.groupBy(*self.keys).agg(F.max(F.struct("_order", "_deleted", *others)).alias("_l"))
-        return latest.where(~F.col("_l._deleted")).select(
-            *[F.col(c) if c in self.keys else F.col(f"_l.{c}").alias(c) for c in columns]
-        )
+        latest = latest.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in ("_deleted", *others)])
+        fresh = latest.where(~F.col("_deleted")).select(*columns)
+        if snapshot is None:
+            return fresh
+        old, new = snapshot.select(*columns).alias("old"), latest.select(*self.keys).alias("new")
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
+        return old.join(new, same, "left_anti").unionByName(fresh)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Write ``rows`` as the next change set; returns its number."""
+        batch = self.next_batch()
+        self.write_changes(rows, batch)
+        return batch
 
     def compact(self, batch: int) -> None:
         """Fold every change set up to ``batch`` into a new snapshot."""
