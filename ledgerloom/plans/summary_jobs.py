@@ -297,3 +297,32 @@ def top_counterparties_per_entity(spark: SparkSession, data_dir: str, k: int = 5
         identity=["counter_party"],
     )
     return ranked.select("legal_entity", "rank", "counter_party", "value_total", *SUMS, measures.RATING_MEASURE)
+
+
+# Age buckets of the aging view: upper bounds in whole days since issue.
+AGE_BUCKETS = (("0-30", 30), ("31-60", 60), ("61-90", 90), ("91-180", 180))
+OLDEST_BUCKET = "181+"
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of="2026-07-01T00:00:00+00:00") -> DataFrame:
+    """ARAP value per legal entity and age bucket as of a moment: rows loaded
+    before ``as_of`` and issued at or before it, aged in whole days since
+    issue; rows without an issue time form the bucket 'unknown'."""
+    from ledgerloom.functions.calendar import whole_days_between
+
+    inv = history.received_before(read_invoices(spark, data_dir), as_of)
+    moment = history.utc_instant(as_of)
+    arap = inv.where((F.col("status") == measures.ARAP) & (F.col("issued_at").isNull() | (F.col("issued_at") <= moment)))
+    age = whole_days_between(F.col("issued_at"), moment)
+    bucket = F.when(F.col("issued_at").isNull(), F.lit("unknown"))
+    for name, upper in AGE_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(name))
+    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
+    value_type = measures.total_type(inv.schema["value"].dataType)
+    return (
+        arap.groupBy("legal_entity", bucket.alias("age_bucket"))
+        .agg(
+            F.count("*").alias("invoice_rows"),
+            F.coalesce(F.sum("value").cast(value_type), F.lit(0).cast(value_type)).alias("sum_value_arap"),
+        )
+    )

@@ -188,3 +188,19 @@ FROM (
         FROM invoices GROUP BY legal_entity, counter_party))
 WHERE rank <= 5
 """
+
+RECEIVABLES_AGING_SQL = """
+WITH rows AS (
+  SELECT legal_entity, value,
+         CASE WHEN issued_at IS NULL THEN 'unknown'
+              ELSE CASE WHEN d <= 30 THEN '0-30' WHEN d <= 60 THEN '31-60' WHEN d <= 90 THEN '61-90'
+                        WHEN d <= 180 THEN '91-180' ELSE '181+' END END AS age_bucket
+  FROM (SELECT *, floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(issued_at)) / 86400000000) AS d
+        FROM invoices)
+  WHERE received_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND status = 'ARAP'
+    AND (issued_at IS NULL OR issued_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+)
+SELECT legal_entity, age_bucket, count(*) AS invoice_rows,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS sum_value_arap
+FROM rows GROUP BY legal_entity, age_bucket
+"""

@@ -41,6 +41,7 @@ CASES = [
     (summary_jobs.tiers_after_changes, summary_sql.TIERS_AFTER_CHANGES_SQL),
     (summary_jobs.top_counterparties_per_entity, summary_sql.TOP_COUNTERPARTIES_PER_ENTITY_SQL),
     (report_jobs.report_changes_since_cutoff, report_jobs.REPORT_CHANGES_SINCE_CUTOFF_SQL),
+    (summary_jobs.receivables_aging, summary_sql.RECEIVABLES_AGING_SQL),
 ]
 
 
