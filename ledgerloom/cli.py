@@ -1,8 +1,11 @@
 """Command-line job: the subtotal report from delivered CSV files.
 
-    spark-submit -m ledgerloom.cli --invoices IN/invoices/ --tiers IN/tiers/ \\
+    python -m ledgerloom.cli --invoices IN/invoices/ --tiers IN/tiers/ \\
         --output OUT/ [--levels all|requested|subtotals|by_tier|cube]
 
+or, on a cluster, ``spark-submit --py-files ledgerloom.zip ledgerloom/cli.py``
+with the same arguments.
+
 Input folders (or globs) hold CSV files with a header line naming the
 columns in any order. Rejected records go to OUT/quarantine, the report (six
 columns, header line, part files) to OUT/report.
