@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import history, lookup, measures
+from ledgerloom.operators import history, measures
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources import csv_io, invoice_files

@@ -54,10 +54,10 @@ def test_typed_scan_and_quarantine_partition_the_records(spark, data_dir):
             if reason:
                 want_q[(name, n, reason, len(f))] += 1
                 continue
-            b = lambda c: ref.bind(h, f, c)
+            v = {c: ref.bind(h, f, c) for c in ref.SIX}
             want_typed[
-                (name, n, ref.as_int(b("invoice_id")), b("legal_entity"), b("counter_party"),
-                 ref.as_int(b("rating"), 32), b("status"), norm(ref.as_decimal(b("value"))))
+                (name, n, ref.as_int(v["invoice_id"]), v["legal_entity"], v["counter_party"],
+                 ref.as_int(v["rating"], 32), v["status"], norm(ref.as_decimal(v["value"])))
             ] += 1
     assert rows(typed, ["file_name", "record_no", *ref.SIX]) == want_typed
     assert rows(quarantine, ["file_name", "record_no", "reason", "field_count"]) == want_q

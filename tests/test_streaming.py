@@ -14,6 +14,10 @@ from tests import sample
 from tests.oracle import norm
 
 
+def _ts(text):
+    return F.lit(text).cast("timestamp")
+
+
 def rows(df):
     return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
@@ -52,14 +56,13 @@ def test_tier_change_stream_keeps_effective_order(spark):
     base = tempfile.mkdtemp(prefix="ledgerloom-tiers-")
     source, root = os.path.join(base, "source"), os.path.join(base, "state")
     schema = "change_id bigint, counter_party string, tier int, op string, changed_at timestamp"
-    ts = lambda s: F.lit(s).cast("timestamp")
     first = spark.createDataFrame([(1, "C1", 5, "upsert"), (2, "C2", None, "delete")], "change_id bigint, counter_party string, tier int, op string")
-    first.select("change_id", "counter_party", "tier", "op", ts("2025-02-01T00:00:00Z").alias("changed_at")).write.mode("append").parquet(source)
+    first.select("change_id", "counter_party", "tier", "op", _ts("2025-02-01T00:00:00Z").alias("changed_at")).write.mode("append").parquet(source)
     stream = spark.readStream.schema(schema).parquet(source)
     jobs.start_tier_changes_stream(stream, sample.tiers_df(spark), root).awaitTermination()
     # arrives later but took effect earlier: must not override change 1
     late = spark.createDataFrame([(3, "C1", 9, "upsert"), (4, "C9", 4, "upsert")], "change_id bigint, counter_party string, tier int, op string")
-    late.select("change_id", "counter_party", "tier", "op", ts("2025-01-01T00:00:00Z").alias("changed_at")).write.mode("append").parquet(source)
+    late.select("change_id", "counter_party", "tier", "op", _ts("2025-01-01T00:00:00Z").alias("changed_at")).write.mode("append").parquet(source)
     stream = spark.readStream.schema(schema).parquet(source)
     jobs.start_tier_changes_stream(stream, sample.tiers_df(spark), root).awaitTermination()
     got = dict(jobs.read_tiers_table(spark, root).collect())
@@ -70,9 +73,12 @@ def test_daily_sums_stream_counts_late_rows(spark):
     base = tempfile.mkdtemp(prefix="ledgerloom-daily-")
     source, root = os.path.join(base, "source"), os.path.join(base, "state")
     schema = "legal_entity string, status string, value decimal(18,2), issued_at timestamp"
-    make = lambda rows: spark.createDataFrame(rows, "legal_entity string, status string, value decimal(18,2), d string").select(
-        "legal_entity", "status", "value", F.col("d").cast("timestamp").alias("issued_at")
-    )
+
+    def make(rows):
+        return spark.createDataFrame(rows, "legal_entity string, status string, value decimal(18,2), d string").select(
+            "legal_entity", "status", "value", F.col("d").cast("timestamp").alias("issued_at")
+        )
+
     make([("L1", "ARAP", Decimal("5"), "2025-03-01T10:00:00Z")]).write.mode("append").parquet(source)
     jobs.start_daily_sums_stream(spark.readStream.schema(schema).parquet(source), root).awaitTermination()
     # a row issued a year earlier arrives after the restart
