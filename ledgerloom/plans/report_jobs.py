@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import utc_month
@@ -140,36 +140,42 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full report once, observing flow metrics as rows pass by.
 
-    Metrics are gathered by ``Observation`` on the invoice scan and on the
-    finished report during the same job that writes the report; they are
-    logged and returned as one row.
+    Metrics are gathered by taps on the invoice rows and on the finished
+    report during the same job that writes the report; they are logged and
+    returned as one row.
     """
+    from ledgerloom.operators.tap import logged, tap
+
     invoices, tiers = _inputs(spark, data_dir)
     value_type = measures.total_type(invoices.schema["value"].dataType)
-    lookup_table = lookup.lowest_tier(tiers)
-    flagged = invoices.join(lookup_table.select("counter_party", F.col("tier").alias("_tier")), "counter_party", "left")
-    seen = Observation("invoices")
-    observed = flagged.observe(
-        seen,
-        F.count(F.lit(1)).alias("invoice_rows"),
-        F.sum(measures.status_value(measures.ARAP)).cast(value_type).alias("arap_total"),
-        F.sum(measures.status_value(measures.ACCR)).cast(value_type).alias("accr_total"),
-        F.count_if(F.col("_tier").isNull()).alias("untiered_rows"),
-        F.count_if(F.col("legal_entity").isNull() | F.col("counter_party").isNull()).alias("null_key_rows"),
-    ).drop("_tier")
-    written = Observation("report")
-    rows = report.invoice_report(observed, tiers).observe(written, F.count(F.lit(1)).alias("report_rows"))
+    tier_of = lookup.lowest_tier(tiers).select("counter_party", F.col("tier").alias("_tier"))
+    flagged = invoices.join(tier_of, "counter_party", "left")
+    seen, on_invoices = tap(
+        flagged,
+        "invoices",
+        invoice_rows=F.count(F.lit(1)),
+        arap_total=F.sum(measures.status_value(measures.ARAP)).cast(value_type),
+        accr_total=F.sum(measures.status_value(measures.ACCR)).cast(value_type),
+        untiered_rows=F.count_if(F.col("_tier").isNull()),
+        null_key_rows=F.count_if(F.col("legal_entity").isNull() | F.col("counter_party").isNull()),
+    )
+    rows, on_report = tap(report.invoice_report(seen.drop("_tier"), tiers), "report", report_rows=F.count(F.lit(1)))
     write_report_csv(rows, fresh_dir(spark, "observed_report"))
-    metrics = {**seen.get, **written.get}
-    log.info("report metrics: %s", metrics)
+    metrics = {**logged(on_invoices, "invoice rows read"), **logged(on_report, "report rows written")}
+    vt = value_type.simpleString()
+    schema = (
+        f"invoice_rows bigint, report_rows bigint, arap_total {vt}, accr_total {vt}, "
+        "untiered_rows bigint, null_key_rows bigint"
+    )
+    names = [f.split()[0] for f in schema.split(", ")]
     zero = F.lit(0).cast(value_type)
-    return spark.createDataFrame([metrics]).select(
-        F.col("invoice_rows").cast("bigint"),
-        F.col("report_rows").cast("bigint"),
-        F.coalesce(F.col("arap_total").cast(value_type), zero).alias("arap_total"),
-        F.coalesce(F.col("accr_total").cast(value_type), zero).alias("accr_total"),
-        F.col("untiered_rows").cast("bigint"),
-        F.col("null_key_rows").cast("bigint"),
+    return spark.createDataFrame([tuple(metrics.get(n) for n in names)], schema).select(
+        F.coalesce("invoice_rows", F.lit(0)).cast("bigint").alias("invoice_rows"),
+        F.coalesce("report_rows", F.lit(0)).cast("bigint").alias("report_rows"),
+        F.coalesce("arap_total", zero).alias("arap_total"),
+        F.coalesce("accr_total", zero).alias("accr_total"),
+        F.coalesce("untiered_rows", F.lit(0)).cast("bigint").alias("untiered_rows"),
+        F.coalesce("null_key_rows", F.lit(0)).cast("bigint").alias("null_key_rows"),
     )
 
 

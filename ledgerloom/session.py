@@ -17,9 +17,11 @@ log = logging.getLogger(__name__)
 
 # Settings every job relies on: adaptive execution re-plans joins and merges
 # small shuffle partitions at run time, skew handling splits hot partitions,
-# and all calendar arithmetic is done in UTC.
+# checkpoint files are removed once nothing refers to them, and all calendar
+# arithmetic is done in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
