@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,7 @@ def subtotals(
     statuses: Mapping[str, str] = STATUS_MEASURES,
     label: str = TOTAL_LABEL,
     by: Sequence[str] = (),
+    aggregates: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Re-aggregate ``summary`` at each level, with gid and labelled keys.
 
@@ -76,6 +77,8 @@ def subtotals(
     columns come out as text: rolled-up keys read ``label``, kept keys their
     value (null stays null). Columns in ``by`` (a reporting period, say) are
     kept at every level, so each of their values gets a report of its own.
+    ``aggregates`` replaces the default re-aggregation (maximum of maxima,
+    sum of sums), e.g. to aggregate raw invoice rows directly.
     """
     gids = resolve_levels(levels)
     n = len(keys)
@@ -83,7 +86,7 @@ def subtotals(
     grouped = summary.groupingSets(sets, *by, *keys).agg(
         # ``by`` columns lead and are never rolled up, so their bits are 0
         # and the id over all grouping columns equals the mask of ``keys``
-        *reaggregate_columns(statuses), F.grouping_id().alias("gid")
+        *(aggregates if aggregates is not None else reaggregate_columns(statuses)), F.grouping_id().alias("gid")
     )
     labelled = [
         F.when((F.col("gid").bitwiseAND(1 << (n - 1 - i))) != 0, F.lit(label))

@@ -20,10 +20,6 @@ SIX = ("invoice_id", "legal_entity", "counter_party", "rating", "status", "value
 SUMS = tuple(measures.STATUS_MEASURES.values())
 
 
-def _totals(invoices: DataFrame, keys) -> DataFrame:
-    return measures.detail_summary(invoices, keys)
-
-
 def max_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest rating per (entity, counterparty), over every status."""
     inv = read_invoices(spark, data_dir)
@@ -32,12 +28,12 @@ def max_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARAP and ACCR value sums per (entity, counterparty), 0 when none."""
-    return _totals(read_invoices(spark, data_dir), PAIR).select(*PAIR, *SUMS)
+    return measures.detail_summary(read_invoices(spark, data_dir), PAIR).select(*PAIR, *SUMS)
 
 
 def detail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three measures per (entity, counterparty), before any lookup."""
-    return _totals(read_invoices(spark, data_dir), PAIR)
+    return measures.detail_summary(read_invoices(spark, data_dir), PAIR)
 
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterparty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counterparty across all entities."""
-    return _totals(read_invoices(spark, data_dir), ["counter_party"])
+    return measures.detail_summary(read_invoices(spark, data_dir), ["counter_party"])
 
 
 def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:

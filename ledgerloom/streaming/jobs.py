@@ -36,23 +36,9 @@ def _start(stream: DataFrame, checkpoint: str, sink, mode: str, available_now: b
 def report_updates(invoices: DataFrame, tiers: DataFrame, levels: str | Iterable[int] = "all") -> DataFrame:
     """Streaming report rows: each micro-batch emits the new totals of every
     report row its invoices changed."""
-    value_type = invoices.schema["value"].dataType
-    tiered = lookup.attach_lowest_tier(invoices, tiers).withColumn("tier", F.col("tier"))
-    gids = subtotals.resolve_levels(levels)
-    sets = [subtotals.kept_keys(g) for g in gids]
-    grouped = tiered.groupingSets(sets, *REPORT_KEYS).agg(*measures.measure_columns(), F.grouping_id().alias("gid"))
-    labelled = grouped.select(
-        F.col("gid").cast("bigint").alias("gid"),
-        *[
-            F.when(F.col("gid").bitwiseAND(1 << (2 - i)) != 0, F.lit(subtotals.TOTAL_LABEL))
-            .otherwise(F.col(k).cast("string"))
-            .alias(k)
-            for i, k in enumerate(REPORT_KEYS)
-        ],
-        measures.RATING_MEASURE,
-        *SUMS,
-    )
-    return measures.fill_zero(labelled, SUMS, value_type)
+    tiered = lookup.attach_lowest_tier(invoices, tiers)
+    rows = subtotals.subtotals(tiered, levels, aggregates=measures.measure_columns())
+    return measures.fill_zero(rows, SUMS, invoices.schema["value"].dataType)
 
 
 def start_report_stream(
