@@ -232,8 +232,8 @@ def _single_file_records(spark: SparkSession, path: str) -> DataFrame:
 def report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full report as one ordered CSV file and return its records."""
     rows = report.invoice_report(*_inputs(spark, data_dir))
-    path = csv_io.write_single_csv(rows, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, subtotals.presentation_order())
-    return _single_file_records(spark, path)
+    written = csv_io.write_single_csv(rows, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, subtotals.presentation_order())
+    return _single_file_records(spark, written)
 
 
 def subtotal_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,15 @@ def write_single_csv(
     path: str,
     columns: Sequence[str],
     order: Sequence[Column],
+    file_name: str = "report.csv",
 ) -> str:
-    """Write exactly one CSV file under ``path``: header first, rows in ``order``.
+    """Write exactly one CSV file, ``path/file_name``: header first, rows in ``order``.
 
     Each record is encoded by ``csv_line`` and written with the text writer,
-    so the dialect is exact and no index column is added.
+    so the dialect is exact and no index column is added. Returns the file's path.
     """
+    from ledgerloom.sources.store import list_files, publish
+
     spark = df.sparkSession
     rows = df.withColumns({"_line": csv_line(columns), "_is_row": F.lit(1)})
     head = spark.createDataFrame([(csv_header(columns), 0)], "_line string, _is_row int")
@@ -94,4 +97,8 @@ def write_single_csv(
     # partition then streams the sorted partitions in order, without a shuffle.
     ordered = rows.unionByName(head, allowMissingColumns=True).orderBy(F.col("_is_row"), *order)
     ordered.select(F.col("_line").alias("value")).coalesce(1).write.option("lineSep", "\n").text(path)
-    return path
+    # the job wrote one part file; give it the report's name
+    (part,) = [f for f in list_files(spark, path) if f.rsplit("/", 1)[1].startswith("part-")]
+    target = f"{path.rstrip('/')}/{file_name}"
+    publish(spark, part, target)
+    return target

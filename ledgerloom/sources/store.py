@@ -69,14 +69,9 @@ class BatchTable:
 
     def read_part(self, part: str, schema: str) -> DataFrame:
         """All committed rows of ``part``; an empty frame when there are none."""
-        paths = [
-            f"{self.root}/batches/{b}/{part}"
-            for b in self.batch_ids()
-            if exists(self.spark, f"{self.root}/batches/{b}/{part}")
-        ]
-        if not paths:
+        if not self.batch_ids():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batches/*/{part}")
 
     def commit(self, parts: dict[str, DataFrame]) -> str:
         """Write every part of one batch, then publish the batch at once."""

@@ -109,3 +109,5 @@ def test_report_plan_scans_once_expands_once_and_stays_in_the_jvm(spark, tmp_pat
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Expand") == 1
     assert "Python" not in plan
+    # every aggregation is split into a map-side partial step and a final step
+    assert plan.count("partial_max") == 2 and plan.count("partial_sum") == 4
