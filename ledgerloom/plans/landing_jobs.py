@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 INVOICE_SCHEMA = ", ".join(f"{c} {t}" for c, t in INVOICE_COLUMNS.items())
 LOADED_SCHEMA = "file_name string, received_at timestamp"
-QUARANTINE_SCHEMA = "file_name string, record_no int, reason string, field_count int, raw string"
 
 
 def _records(spark: SparkSession, data_dir: str, kind: str | None = invoice_files.INVOICES) -> DataFrame:
@@ -162,8 +161,10 @@ class InvoiceStore:
 
         Returns the batch id, or None when there was nothing new to load.
         """
-        files = self.new_files(landing).checkpoint(eager=True)
-        if files.isEmpty():
+        files = self.new_files(landing)
+        # the emptiness check and the file ledger read names only; the file
+        # contents are read once, by the parse, whose records are checkpointed
+        if files.select("file_name").isEmpty():
             return None
         records = invoice_files.file_records(files).checkpoint(eager=True)
         rejected = invoice_files.quarantined(records)
