@@ -14,10 +14,10 @@ validation, counting -- is built from column expressions on the JVM side.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,37 +32,86 @@ _BOM = "\ufeff"
 _BATCH = 10_000
 
 
+def _quoted_record(text: str, pos: int) -> tuple[list[str], int]:
+    """Fields of the record starting at ``pos`` and the position where it ends
+    (at its line end or at the end of the text), honouring quotes."""
+    n, fields = len(text), []
+    while True:
+        if pos < n and text[pos] == '"':
+            quoted = _QUOTED.match(text, pos)
+            if quoted is None:  # unterminated quote: the field runs to the end
+                fields.append(text[pos + 1 :].replace('""', '"'))
+                return fields, n
+            value, pos = quoted.group(1).replace('""', '"'), quoted.end()
+            rest = _BARE.match(text, pos)
+            value, pos = value + rest.group(0), rest.end()
+        else:
+            bare = _BARE.match(text, pos)
+            value, pos = bare.group(0), bare.end()
+        fields.append(value)
+        if pos < n and text[pos] == ",":
+            pos += 1
+            continue
+        return fields, pos
+
+
+def _split_exact(text: str, pos: int = 0) -> Iterator[tuple[str, list[str]]]:
+    """The dialect scanned character by character from ``pos``: quote-free
+    lines are split with string operations, quoted ones by ``_quoted_record``."""
+    n = len(text)
+    while pos < n:
+        line_end = text.find("\n", pos)
+        stop = n if line_end < 0 else line_end
+        if text.find('"', pos, stop) < 0:
+            end = stop - 1 if line_end >= 0 and stop > pos and text[stop - 1] == "\r" else stop
+            raw = text[pos:end]
+            yield raw, raw.split(",")
+            pos = stop + 1
+            continue
+        fields, end = _quoted_record(text, pos)
+        raw = text[pos:end]
+        pos = end + 2 if text.startswith("\r\n", end) else end + 1
+        yield raw, fields
+
+
+def _strip_line_end(raw: str) -> str:
+    if raw.endswith("\r\n"):
+        return raw[:-2]
+    return raw[:-1] if raw.endswith("\n") else raw
+
+
+_LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
-    """Yield ``(raw_text, fields)`` for every record of a CSV text, blank ones included."""
+    """Yield ``(raw_text, fields)`` for every record of a CSV text, blank ones included.
+
+    Python's C ``csv`` reader does the splitting; the raw text of a record is
+    rebuilt from the physical lines the reader consumed for it. A text with a
+    CR outside a CRLF pair, or one the reader rejects (an unterminated quote,
+    an oversized field), continues in the exact scanner from the record where
+    the reader stopped.
+    """
     if text.startswith(_BOM):
         text = text[1:]
-    n, pos = len(text), 0
-    while pos < n:
-        start, fields = pos, []
-        while True:
-            if pos < n and text[pos] == '"':
-                quoted = _QUOTED.match(text, pos)
-                if quoted is None:  # unterminated quote: the field runs to the end
-                    fields.append(text[pos + 1 :].replace('""', '"'))
-                    pos = n
-                    break
-                value, pos = quoted.group(1).replace('""', '"'), quoted.end()
-                rest = _BARE.match(text, pos)
-                value, pos = value + rest.group(0), rest.end()
-            else:
-                bare = _BARE.match(text, pos)
-                value, pos = bare.group(0), bare.end()
-            fields.append(value)
-            if pos < n and text[pos] == ",":
-                pos += 1
-                continue
-            break
-        end = pos
-        if text.startswith("\r\n", pos):
-            pos += 2
-        elif pos < n:
-            pos += 1
-        yield text[start:end], fields
+    if _LONE_CR.search(text):
+        yield from _split_exact(text)
+        return
+    parts = text.split("\n")
+    lines = [line + "\n" for line in parts[:-1]]
+    if parts[-1]:
+        lines.append(parts[-1])
+    reader = csv.reader(lines)
+    consumed, offset = 0, 0
+    try:
+        for fields in reader:
+            line_num = reader.line_num
+            raw = lines[consumed] if line_num == consumed + 1 else "".join(lines[consumed:line_num])
+            consumed = line_num
+            offset += len(raw)
+            yield _strip_line_end(raw), fields or [""]
+    except csv.Error:
+        yield from _split_exact(text, offset)
 
 
 def number_records(text: str, keep_header: bool = False) -> Iterator[tuple[int, list[str], list, str]]:
@@ -84,7 +133,7 @@ def number_records(text: str, keep_header: bool = False) -> Iterator[tuple[int,
         if fields == header:
             continue
         number += 1
-        yield number, header, [f if f != "" else None for f in fields], raw
+        yield number, header, [f or None for f in fields], raw
 
 
 RECORD_FIELDS = [
@@ -106,26 +155,49 @@ def split_records(
     Every column of ``files`` except ``content`` is carried onto its records.
     Output adds ``record_no``, ``header``, ``fields`` (empty fields null),
     ``field_count`` and ``raw`` (the record's exact text, no terminator).
+    Runs as ``mapInArrow``: carried columns are gathered from the input batch
+    by index, without passing through Python objects.
     """
     carried = [f for f in files.schema.fields if f.name != content]
     schema = T.StructType([*carried, *RECORD_FIELDS])
     names = [f.name for f in carried]
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(batch, file_headers, rows, numbers, offsets, values, raws):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        take = pa.array(rows, pa.int64())
+        fields = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.string()))
+        arrays = [batch.column(name).take(take) for name in names] + [
+            pa.array(numbers, pa.int32()),
+            pa.array(file_headers, pa.list_(pa.string())).take(take),
+            fields,
+            pc.list_value_length(fields).cast(pa.int32()),
+            pa.array(raws, pa.string()),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
+
+    def parse(batches):
         for batch in batches:
-            out: list[tuple] = []
-            for row in batch.itertuples(index=False):
-                values = row._asdict()
-                keep = tuple(values[c] for c in names)
-                for record_no, header, fields, raw in number_records(values[content], keep_header):
-                    out.append((*keep, record_no, header, fields, len(fields), raw))
-                    if len(out) >= _BATCH:
-                        yield pd.DataFrame(out, columns=schema.fieldNames())
-                        out = []
-            if out:
-                yield pd.DataFrame(out, columns=schema.fieldNames())
-
-    return files.mapInPandas(parse, schema)
+            texts = batch.column(content).to_pylist()
+            # one header per file, gathered onto its records by row index
+            file_headers: list = [None] * len(texts)
+            rows, numbers, offsets, values, raws = [], [], [0], [], []
+            for i, text in enumerate(texts):
+                for record_no, header, record, raw in number_records(text or "", keep_header):
+                    file_headers[i] = header
+                    rows.append(i)
+                    numbers.append(record_no)
+                    values.extend(record)
+                    offsets.append(len(values))
+                    raws.append(raw)
+                    if len(rows) >= _BATCH:
+                        yield emit(batch, file_headers, rows, numbers, offsets, values, raws)
+                        rows, numbers, offsets, values, raws = [], [], [0], [], []
+            if rows:
+                yield emit(batch, file_headers, rows, numbers, offsets, values, raws)
+
+    return files.mapInArrow(parse, schema)
 
 
 def column_of(name: str) -> Column:
