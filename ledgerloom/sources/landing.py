@@ -7,7 +7,7 @@ leading U+FEFF is ignored. The first record is the header. Blank records and
 records repeating the header are skipped, and the rest are numbered from 1.
 
 Splitting one file's text into records needs a scan that tracks quoting, so
-it runs in Python inside ``mapInPandas`` (a file is one row, hence one task);
+it runs in Python inside ``mapInArrow`` (a file is one row, hence one task);
 everything after it -- binding columns by header name, parsing numbers,
 validation, counting -- is built from column expressions on the JVM side.
 """
