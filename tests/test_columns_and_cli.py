@@ -37,6 +37,7 @@ def test_cli_writes_report_from_csv_folders(spark):
         fh.write("invoice_id,legal_entity,counter_party,rating,status,value\r\n")
         for r in sample.SAMPLE_INVOICES:
             fh.write(",".join(str(x) for x in r) + "\r\n")
+        # a deliberately broken record, made up for the test
         fh.write("19,L1,C1,abc,ARAP,5\r\n")
     with open(f"{base}/tiers/t.csv", "w") as fh:
         fh.write("tier,counter_party\n" + "".join(f"{t},{c}\n" for c, t in sample.SAMPLE_TIERS))

@@ -26,6 +26,7 @@ def data_dir(request, data_root):
 
 
 def test_split_text_handles_quotes_line_ends_and_bom():
+    # made-up file text: BOM, CRLF, quoted line break, blank line, repeated header, open quote
     text = '\ufeffa,b\r\n"x, ""y""\nz",2\n\n,\na,b\n"open'
     got = list(landing.number_records(text))
     assert [(n, f) for n, _, f, _ in got] == [(1, ['x, "y"\nz', "2"]), (2, [None, None]), (3, ["open"])]

@@ -23,6 +23,7 @@ def rows(df):
 
 
 def test_keyed_table_replaces_deletes_and_compacts(spark):
+    # small made-up rows keyed by letters
     root = tempfile.mkdtemp(prefix="ledgerloom-keyed-")
     table = KeyedTable(spark, root, ["k"])
     table.initialize(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"))
@@ -55,6 +56,7 @@ def test_report_stream_survives_restart_and_equals_batch_report(spark):
 def test_tier_change_stream_keeps_effective_order(spark):
     base = tempfile.mkdtemp(prefix="ledgerloom-tiers-")
     source, root = os.path.join(base, "source"), os.path.join(base, "state")
+    # made-up tier changes
     schema = "change_id bigint, counter_party string, tier int, op string, changed_at timestamp"
     first = spark.createDataFrame([(1, "C1", 5, "upsert"), (2, "C2", None, "delete")], "change_id bigint, counter_party string, tier int, op string")
     first.select("change_id", "counter_party", "tier", "op", _ts("2025-02-01T00:00:00Z").alias("changed_at")).write.mode("append").parquet(source)
@@ -72,6 +74,7 @@ def test_tier_change_stream_keeps_effective_order(spark):
 def test_daily_sums_stream_counts_late_rows(spark):
     base = tempfile.mkdtemp(prefix="ledgerloom-daily-")
     source, root = os.path.join(base, "source"), os.path.join(base, "state")
+    # made-up invoice rows
     schema = "legal_entity string, status string, value decimal(18,2), issued_at timestamp"
 
     def make(rows):
