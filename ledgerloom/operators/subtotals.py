@@ -29,7 +29,7 @@ TOTAL_LABEL = "Total"
 PRESETS: Mapping[str, tuple[int, ...]] = {
     # every level the report shows: detail, (E,C), (E,T), (E), (C), (T), grand total
     "all": (0, 1, 2, 3, 5, 6, 7),
-    # the levels the original brief asks for
+    # the requested report: detail, entity, counterparty, tier and pair totals
     "requested": (0, 1, 3, 5, 6),
     # subtotals without the grand total
     "subtotals": (0, 1, 2, 3, 5, 6),

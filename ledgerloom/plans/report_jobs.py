@@ -46,7 +46,8 @@ def invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the levels the original brief asks for, also written as CSV."""
+    """The requested levels: detail, entity, counterparty, tier and
+    entity-counterparty totals, also written as CSV."""
     rows = report.invoice_report(*_inputs(spark, data_dir), levels="requested").checkpoint(eager=True)
     write_report_csv(rows, fresh_dir(spark, "requested_report"))
     return rows

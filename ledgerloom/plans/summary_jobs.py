@@ -129,7 +129,7 @@ def filter_and_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_rating_by_counterparty_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, the pair's own highest rating and its counterparty's highest
-    rating across every entity (the other reading of the brief's maximum)."""
+    rating across every entity: the counterparty-wide reading of the maximum."""
     inv = read_invoices(spark, data_dir)
     pairs = inv.groupBy(*PAIR).agg(F.max("rating").alias("pair_max_rating"))
     per_cp = pairs.groupBy("counter_party").agg(F.max("pair_max_rating").alias(measures.RATING_MEASURE))
