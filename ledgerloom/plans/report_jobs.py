@@ -92,7 +92,10 @@ def report_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report over the latest version of each invoice."""
     invoices, tiers = _inputs(spark, data_dir)
-    return report.invoice_report(history.latest_versions(invoices), tiers)
+    # Only the report's inputs take part in choosing a version: rows that
+    # differ elsewhere but tie on load time are equally valid choices.
+    needed = invoices.select("invoice_id", "received_at", "legal_entity", "counter_party", "rating", "status", "value")
+    return report.invoice_report(history.latest_versions(needed), tiers)
 
 
 def report_as_of_received(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -282,3 +285,13 @@ WHERE b.gid IS NULL
    OR a.max_rating_by_counterparty IS DISTINCT FROM b.max_rating_by_counterparty
    OR a.sum_value_arap <> b.sum_value_arap OR a.sum_value_accr <> b.sum_value_accr
 """
+
+
+# The report over current versions; exact under the same condition as
+# ``summary_sql.CURRENT_INVOICES_SQL``.
+CURRENT_INVOICES_REPORT_SQL = report.report_sql(
+    invoices="""(SELECT DISTINCT i.invoice_id, i.legal_entity, i.counter_party, i.rating, i.status, i.value, i.received_at
+       FROM invoices i
+       JOIN (SELECT invoice_id, max(received_at) AS latest FROM invoices GROUP BY invoice_id) m
+         ON i.invoice_id = m.invoice_id AND i.received_at = m.latest)"""
+)

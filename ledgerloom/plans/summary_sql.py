@@ -204,3 +204,22 @@ SELECT legal_entity, age_bucket, count(*) AS invoice_rows,
        CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS sum_value_arap
 FROM rows GROUP BY legal_entity, age_bucket
 """
+
+# Latest version per invoice number. Exact whenever no two differing rows of
+# one invoice share its latest load time; otherwise any of them is correct.
+CURRENT_INVOICES_SQL = """
+SELECT DISTINCT i.*
+FROM invoices i
+JOIN (SELECT invoice_id, max(received_at) AS latest FROM invoices GROUP BY invoice_id) m
+  ON i.invoice_id = m.invoice_id AND i.received_at = m.latest
+"""
+
+DIFFERING_LATEST_TIES_SQL = """
+SELECT count(*) FROM (
+  SELECT i.invoice_id
+  FROM invoices i
+  JOIN (SELECT invoice_id, max(received_at) AS latest FROM invoices GROUP BY invoice_id) m
+    ON i.invoice_id = m.invoice_id AND i.received_at = m.latest
+  GROUP BY i.invoice_id
+  HAVING count(DISTINCT (legal_entity, counter_party, rating, status, value, issued_at, source_file)) > 1)
+"""

@@ -36,7 +36,10 @@ def _start(stream: DataFrame, checkpoint: str, sink, mode: str, available_now: b
 def report_updates(invoices: DataFrame, tiers: DataFrame, levels: str | Iterable[int] = "all") -> DataFrame:
     """Streaming report rows: each micro-batch emits the new totals of every
     report row its invoices changed."""
-    tiered = lookup.attach_lowest_tier(invoices, tiers)
+    # the lookup is fixed for the life of the stream: reduce it to one row per
+    # counterparty once, rather than in every micro-batch
+    fixed = lookup.lowest_tier(tiers).checkpoint(eager=True)
+    tiered = invoices.join(fixed, on=lookup.KEY, how="left")
     rows = subtotals.subtotals(tiered, levels, aggregates=measures.measure_columns())
     return measures.fill_zero(rows, SUMS, invoices.schema["value"].dataType)
 
