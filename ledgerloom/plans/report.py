@@ -89,18 +89,6 @@ def order_report(report: DataFrame) -> DataFrame:
 # GROUPING SETS aggregation), written independently of the plan above and
 # used by the tests to check it. They run on DuckDB and Spark SQL alike.
 
-_SETS = {
-    0: "(legal_entity, counter_party, tier)",
-    1: "(legal_entity, counter_party)",
-    2: "(legal_entity, tier)",
-    3: "(legal_entity)",
-    4: "(counter_party, tier)",
-    5: "(counter_party)",
-    6: "(tier)",
-    7: "()",
-}
-
-
 def report_sql(
     gids=(0, 1, 2, 3, 5, 6, 7),
     invoices: str = "invoices",
@@ -115,8 +103,11 @@ def report_sql(
         return f"CAST(coalesce({s}, 0) AS {value_type})" if fill else f"CAST({s} AS {value_type})"
 
     key = f"{extra_key}, " if extra_key else ""
-    sets = ", ".join(_SETS[g].replace("(", f"({key}", 1) if extra_key else _SETS[g] for g in gids)
-    sets = sets.replace(f"({key})", f"({extra_key})") if extra_key else sets
+    names = ("legal_entity", "counter_party", "tier")
+    sets = ", ".join(
+        "(" + ", ".join([*([extra_key] if extra_key else []), *[k for i, k in enumerate(names) if not (g >> (2 - i)) & 1]]) + ")"
+        for g in gids
+    )
     return f"""
 WITH lookup AS (
   SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party
