@@ -200,10 +200,13 @@ class KeyedTable:
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
         return old.join(new, same, "left_anti").unionByName(fresh)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next change set; returns its number."""
+    def upsert(self, rows: DataFrame, compact_every: int = 20) -> int:
+        """Write ``rows`` as the next change set and return its number; once
+        ``compact_every`` change sets are pending, fold them into a snapshot."""
         batch = self.next_batch()
         self.write_changes(rows, batch)
+        if len(self.pending()) >= compact_every:
+            self.compact(batch)
         return batch
 
     def compact(self, batch: int) -> None:

@@ -89,3 +89,13 @@ def test_daily_sums_stream_counts_late_rows(spark):
     jobs.start_daily_sums_stream(spark.readStream.schema(schema).parquet(source), root).awaitTermination()
     got = {(str(r["issue_date"]), r["legal_entity"]): (r["invoice_rows"], r["sum_value_arap"], r["sum_value_accr"]) for r in jobs.daily_table(spark, root).read().collect()}
     assert got == {("2025-03-01", "L1"): (2, Decimal("6.00"), Decimal("0.00")), ("2024-03-01", "L1"): (1, Decimal("0.00"), Decimal("7.00"))}
+
+
+def test_keyed_table_compacts_after_enough_changes(spark):
+    root = tempfile.mkdtemp(prefix="ledgerloom-keyed-")
+    table = KeyedTable(spark, root, ["k"])
+    table.initialize(spark.createDataFrame([("a", 0)], "k string, v int"))
+    for i in range(1, 6):
+        table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, v int"), compact_every=3)
+    assert len(table.pending()) < 3
+    assert rows(table.read()) == Counter({("a", 5): 1, **{(f"k{i}", i): 1 for i in range(1, 6)}})
