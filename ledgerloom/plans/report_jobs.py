@@ -288,7 +288,7 @@ WHERE b.gid IS NULL
 
 
 # The report over current versions; exact under the same condition as
-# ``summary_sql.CURRENT_INVOICES_SQL``.
+# ``history_jobs.CURRENT_INVOICES_SQL``.
 CURRENT_INVOICES_REPORT_SQL = report.report_sql(
     invoices="""(SELECT DISTINCT i.invoice_id, i.legal_entity, i.counter_party, i.rating, i.status, i.value, i.received_at
        FROM invoices i

@@ -1,22 +1,20 @@
-"""Jobs over the stored invoice and tier tables: measures, totals, lookups,
-audits, history and estimates. Each takes the folder holding the tables and
-returns the result as a DataFrame; nothing is collected.
+"""Jobs over the stored invoice and tier tables: the report's measures at
+single levels, their alignment and stacking, status audits and a
+concentration view. Each takes the folder holding the tables and returns a
+DataFrame; nothing is collected. Plain SQL restating each job follows the
+jobs; the tests run it on DuckDB and compare.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import approx, audits, history, lookup, measures
+from ledgerloom.operators import audits, lookup, measures
 from ledgerloom.sources.tables import read_invoices, read_tiers
 
-log = logging.getLogger(__name__)
-
 PAIR = ("legal_entity", "counter_party")
-SIX = ("invoice_id", "legal_entity", "counter_party", "rating", "status", "value")
+
 SUMS = tuple(measures.STATUS_MEASURES.values())
 
 
@@ -139,144 +137,6 @@ def max_rating_by_counterparty_global(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-# Lookups ---------------------------------------------------------------
-
-
-def tier_lookup_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain left join: unmatched invoices keep a null tier, repeated lookup rows multiply."""
-    inv = read_invoices(spark, data_dir).select(*SIX)
-    return lookup.left_lookup(inv, read_tiers(spark, data_dir)).select(*SIX, "tier")
-
-
-def tier_lookup_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice once with its counterparty's lowest tier."""
-    inv = read_invoices(spark, data_dir).select(*SIX)
-    return lookup.attach_lowest_tier(inv, read_tiers(spark, data_dir)).select(*SIX, "tier")
-
-
-def tier_lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice once with its single tier; fails on a missing or conflicting tier."""
-    inv = read_invoices(spark, data_dir).select(*SIX)
-    return lookup.attach_single_tier(inv, read_tiers(spark, data_dir)).select(*SIX, "tier")
-
-
-def cogroup_invoices_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice once with the sorted list of all of its counterparty's tiers."""
-    inv = read_invoices(spark, data_dir).select(*SIX)
-    return lookup.cogroup_tiers(inv, read_tiers(spark, data_dir)).select(*SIX, "tiers", "tier_count")
-
-
-def tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counterparties with two or more different tiers, and their invoice rows."""
-    return audits.tier_conflicts(read_tiers(spark, data_dir), read_invoices(spark, data_dir))
-
-
-def untiered_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counterparties used by invoices that have no usable tier."""
-    return audits.untiered_counterparties(read_invoices(spark, data_dir), read_tiers(spark, data_dir))
-
-
-def unused_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup rows of counterparties no invoice uses."""
-    return audits.unused_tiers(read_tiers(spark, data_dir), read_invoices(spark, data_dir))
-
-
-# History ---------------------------------------------------------------
-
-
-def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice numbers in two or more rows: all rows versus distinct rows."""
-    return history.duplicate_ids(read_invoices(spark, data_dir))
-
-
-def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently loaded version of each invoice."""
-    return history.latest_versions(read_invoices(spark, data_dir))
-
-
-def late_invoices(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Rows loaded more than ``days`` days after issue."""
-    late = history.late_rows(read_invoices(spark, data_dir), days)
-    return late.select("invoice_id", "legal_entity", "counter_party", "issued_at", "received_at", "delay_days")
-
-
-def daily_status_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and ARAP/ACCR sums per UTC issue day and entity."""
-    return history.daily_sums(read_invoices(spark, data_dir))
-
-
-# Estimates -------------------------------------------------------------
-
-
-def approx_counterparties_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct counterparties per entity, exact when small."""
-    return approx.distinct_counterparties(read_invoices(spark, data_dir))
-
-
-def approx_value_quantiles_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 99th percentile of value per lowest tier."""
-    inv = read_invoices(spark, data_dir).select("counter_party", "value")
-    tiered = lookup.attach_lowest_tier(inv, read_tiers(spark, data_dir))
-    return approx.value_quantiles(tiered, "tier")
-
-
-# Tier changes ----------------------------------------------------------
-
-
-class TierTable:
-    """The stored tier lookup, one row per counterparty, updated in place by
-    merging a change feed: each merge writes only the counterparties whose
-    last change it carries."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        from ledgerloom.sources.store import KeyedTable
-
-        self.table = KeyedTable(spark, root, [lookup.KEY])
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
-
-    def initialize(self, tiers: DataFrame) -> None:
-        """Start from the lowest tier per counterparty of a delivered lookup."""
-        self.table.initialize(lookup.lowest_tier(tiers))
-
-    def merge_changes(self, changes: DataFrame) -> None:
-        """Apply ``changes`` in effective-time order.
-
-        A counterparty's state after the merge is set by its last change, so
-        merging the same changes again leaves the table as it was.
-        """
-        from ledgerloom.operators import tier_changes
-
-        last = tier_changes.last_changes(changes)
-        self.table.upsert(
-            last.select(
-                lookup.KEY,
-                lookup.TIER,
-                (F.col("op") == tier_changes.DELETE).alias("_deleted"),
-            )
-        )
-
-
-def tiers_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tier lookup after merging the change feed in effective-time order."""
-    from ledgerloom.session import fresh_dir
-    from ledgerloom.sources.tables import read_tier_changes
-
-    table = TierTable(spark, fresh_dir(spark, "tier_table"))
-    table.initialize(read_tiers(spark, data_dir))
-    table.merge_changes(read_tier_changes(spark, data_dir))
-    return table.read()
-
-
-def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested tiers for counterparties the lookup lacks, learned from
-    tiered counterparties' invoice behaviour."""
-    from ledgerloom.operators import tier_model
-
-    return tier_model.predict_missing_tiers(read_invoices(spark, data_dir), read_tiers(spark, data_dir))
-
-
 def top_counterparties_per_entity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per legal entity, the ``k`` counterparties with the largest ARAP plus
     ACCR value, ties broken by counterparty code: a concentration view."""
@@ -295,30 +155,107 @@ def top_counterparties_per_entity(spark: SparkSession, data_dir: str, k: int = 5
     return ranked.select("legal_entity", "rank", "counter_party", "value_total", *SUMS, measures.RATING_MEASURE)
 
 
-# Age buckets of the aging view: upper bounds in whole days since issue.
-AGE_BUCKETS = (("0-30", 30), ("31-60", 60), ("61-90", 90), ("91-180", 180))
-OLDEST_BUCKET = "181+"
+# Reference SQL ---------------------------------------------------------------
 
+_ARAP = "CAST(coalesce(sum(CASE WHEN status = 'ARAP' THEN value END), 0) AS DECIMAL(38,2))"
 
-def receivables_aging(spark: SparkSession, data_dir: str, as_of="2026-07-01T00:00:00+00:00") -> DataFrame:
-    """ARAP value per legal entity and age bucket as of a moment: rows loaded
-    before ``as_of`` and issued at or before it, aged in whole days since
-    issue; rows without an issue time form the bucket 'unknown'."""
-    from ledgerloom.functions.calendar import whole_days_between
+_ACCR = "CAST(coalesce(sum(CASE WHEN status = 'ACCR' THEN value END), 0) AS DECIMAL(38,2))"
 
-    inv = history.received_before(read_invoices(spark, data_dir), as_of)
-    moment = history.utc_instant(as_of)
-    arap = inv.where((F.col("status") == measures.ARAP) & (F.col("issued_at").isNull() | (F.col("issued_at") <= moment)))
-    age = whole_days_between(F.col("issued_at"), moment)
-    bucket = F.when(F.col("issued_at").isNull(), F.lit("unknown"))
-    for name, upper in AGE_BUCKETS:
-        bucket = bucket.when(age <= upper, F.lit(name))
-    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
-    value_type = measures.total_type(inv.schema["value"].dataType)
-    return (
-        arap.groupBy("legal_entity", bucket.alias("age_bucket"))
-        .agg(
-            F.count("*").alias("invoice_rows"),
-            F.coalesce(F.sum("value").cast(value_type), F.lit(0).cast(value_type)).alias("sum_value_arap"),
-        )
-    )
+_LOOKUP = "(SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party)"
+
+MAX_RATING_SQL = """
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+STATUS_SUMS_SQL = f"""
+SELECT legal_entity, counter_party, {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+DETAIL_SUMMARY_SQL = f"""
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+ENTITY_TOTALS_SQL = f"""
+SELECT legal_entity, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY legal_entity
+"""
+
+COUNTERPARTY_TOTALS_SQL = f"""
+SELECT counter_party, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices GROUP BY counter_party
+"""
+
+TIER_TOTALS_SQL = f"""
+SELECT l.tier, max(i.rating) AS max_rating_by_counterparty,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ARAP' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_arap,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ACCR' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_accr
+FROM invoices i LEFT JOIN {_LOOKUP} l ON i.counter_party = l.counter_party
+GROUP BY l.tier
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT count(*) AS invoice_rows, max(rating) AS max_rating_by_counterparty,
+       {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr
+FROM invoices HAVING count(*) > 0
+"""
+
+MEASURES_OUTER_JOIN_SQL = """
+SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+       CASE WHEN count_if(status = 'ARAP') > 0
+            THEN CAST(sum(CASE WHEN status = 'ARAP' THEN value END) AS DECIMAL(38,2)) END AS sum_value_arap,
+       CASE WHEN count_if(status = 'ACCR') > 0
+            THEN CAST(sum(CASE WHEN status = 'ACCR' THEN value END) AS DECIMAL(38,2)) END AS sum_value_accr
+FROM invoices GROUP BY legal_entity, counter_party
+"""
+
+UNION_DETAIL_AND_TOTALS_SQL = f"""
+SELECT 'detail' AS level, i.legal_entity, i.counter_party, CAST(l.tier AS VARCHAR) AS tier,
+       max(i.rating) AS max_rating_by_counterparty,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ARAP' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_arap,
+       CAST(coalesce(sum(CASE WHEN i.status = 'ACCR' THEN i.value END), 0) AS DECIMAL(38,2)) AS sum_value_accr
+FROM invoices i LEFT JOIN {_LOOKUP} l ON i.counter_party = l.counter_party
+GROUP BY i.legal_entity, i.counter_party, l.tier
+UNION ALL
+SELECT 'entity', legal_entity, 'Total', 'Total', max(rating), {_ARAP}, {_ACCR}
+FROM invoices GROUP BY legal_entity
+"""
+
+UNSUMMED_STATUS_AUDIT_SQL = """
+SELECT status, count(*) AS invoice_rows,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS value_sum,
+       count_if(value IS NULL) AS null_values
+FROM invoices WHERE status IS NULL OR status NOT IN ('ARAP', 'ACCR')
+GROUP BY status
+"""
+
+FILTER_AND_PROJECT_SQL = """
+SELECT invoice_id, legal_entity, counter_party, value AS arap_value
+FROM invoices WHERE status = 'ARAP'
+"""
+
+MAX_RATING_BY_COUNTERPARTY_GLOBAL_SQL = """
+SELECT p.legal_entity, p.counter_party, p.pair_max_rating, c.max_rating_by_counterparty
+FROM (SELECT legal_entity, counter_party, max(rating) AS pair_max_rating
+      FROM invoices GROUP BY legal_entity, counter_party) p
+JOIN (SELECT counter_party, max(rating) AS max_rating_by_counterparty
+      FROM invoices GROUP BY counter_party) c
+  ON p.counter_party IS NOT DISTINCT FROM c.counter_party
+"""
+
+TOP_COUNTERPARTIES_PER_ENTITY_SQL = f"""
+SELECT legal_entity, rank, counter_party, value_total, sum_value_arap, sum_value_accr, max_rating_by_counterparty
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY legal_entity
+                               ORDER BY value_total DESC, counter_party NULLS FIRST) AS rank
+  FROM (SELECT legal_entity, counter_party, max(rating) AS max_rating_by_counterparty,
+               {_ARAP} AS sum_value_arap, {_ACCR} AS sum_value_accr,
+               CAST({_ARAP} + {_ACCR} AS DECIMAL(38,2)) AS value_total
+        FROM invoices GROUP BY legal_entity, counter_party))
+WHERE rank <= 5
+"""

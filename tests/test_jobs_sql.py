@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import report, report_jobs, summary_jobs, summary_sql
+from ledgerloom.plans import history_jobs, lookup_jobs, report, report_jobs, summary_jobs
 from tests import oracle
 
 CASES = [
@@ -17,31 +17,31 @@ CASES = [
     (report_jobs.report_ordered, report.ORDERED_REPORT_SQL),
     (report_jobs.monthly_report, report.MONTHLY_REPORT_SQL),
     (report_jobs.level_reconciliation, report.LEVEL_RECONCILIATION_SQL),
-    (summary_jobs.max_rating, summary_sql.MAX_RATING_SQL),
-    (summary_jobs.status_sums, summary_sql.STATUS_SUMS_SQL),
-    (summary_jobs.detail_summary, summary_sql.DETAIL_SUMMARY_SQL),
-    (summary_jobs.entity_totals, summary_sql.ENTITY_TOTALS_SQL),
-    (summary_jobs.counterparty_totals, summary_sql.COUNTERPARTY_TOTALS_SQL),
-    (summary_jobs.tier_totals, summary_sql.TIER_TOTALS_SQL),
-    (summary_jobs.grand_total, summary_sql.GRAND_TOTAL_SQL),
-    (summary_jobs.measures_outer_join, summary_sql.MEASURES_OUTER_JOIN_SQL),
-    (summary_jobs.union_detail_and_totals, summary_sql.UNION_DETAIL_AND_TOTALS_SQL),
-    (summary_jobs.unsummed_status_audit, summary_sql.UNSUMMED_STATUS_AUDIT_SQL),
-    (summary_jobs.filter_and_project, summary_sql.FILTER_AND_PROJECT_SQL),
-    (summary_jobs.max_rating_by_counterparty_global, summary_sql.MAX_RATING_BY_COUNTERPARTY_GLOBAL_SQL),
-    (summary_jobs.tier_lookup_left, summary_sql.TIER_LOOKUP_LEFT_SQL),
-    (summary_jobs.tier_lookup_min, summary_sql.TIER_LOOKUP_MIN_SQL),
-    (summary_jobs.cogroup_invoices_tiers, summary_sql.COGROUP_INVOICES_TIERS_SQL),
-    (summary_jobs.tier_conflicts, summary_sql.TIER_CONFLICTS_SQL),
-    (summary_jobs.untiered_counterparties, summary_sql.UNTIERED_COUNTERPARTIES_SQL),
-    (summary_jobs.unused_tiers, summary_sql.UNUSED_TIERS_SQL),
-    (summary_jobs.duplicate_invoice_ids, summary_sql.DUPLICATE_INVOICE_IDS_SQL),
-    (summary_jobs.late_invoices, summary_sql.LATE_INVOICES_SQL),
-    (summary_jobs.daily_status_sums, summary_sql.DAILY_STATUS_SUMS_SQL),
-    (summary_jobs.tiers_after_changes, summary_sql.TIERS_AFTER_CHANGES_SQL),
-    (summary_jobs.top_counterparties_per_entity, summary_sql.TOP_COUNTERPARTIES_PER_ENTITY_SQL),
+    (summary_jobs.max_rating, summary_jobs.MAX_RATING_SQL),
+    (summary_jobs.status_sums, summary_jobs.STATUS_SUMS_SQL),
+    (summary_jobs.detail_summary, summary_jobs.DETAIL_SUMMARY_SQL),
+    (summary_jobs.entity_totals, summary_jobs.ENTITY_TOTALS_SQL),
+    (summary_jobs.counterparty_totals, summary_jobs.COUNTERPARTY_TOTALS_SQL),
+    (summary_jobs.tier_totals, summary_jobs.TIER_TOTALS_SQL),
+    (summary_jobs.grand_total, summary_jobs.GRAND_TOTAL_SQL),
+    (summary_jobs.measures_outer_join, summary_jobs.MEASURES_OUTER_JOIN_SQL),
+    (summary_jobs.union_detail_and_totals, summary_jobs.UNION_DETAIL_AND_TOTALS_SQL),
+    (summary_jobs.unsummed_status_audit, summary_jobs.UNSUMMED_STATUS_AUDIT_SQL),
+    (summary_jobs.filter_and_project, summary_jobs.FILTER_AND_PROJECT_SQL),
+    (summary_jobs.max_rating_by_counterparty_global, summary_jobs.MAX_RATING_BY_COUNTERPARTY_GLOBAL_SQL),
+    (lookup_jobs.tier_lookup_left, lookup_jobs.TIER_LOOKUP_LEFT_SQL),
+    (lookup_jobs.tier_lookup_min, lookup_jobs.TIER_LOOKUP_MIN_SQL),
+    (lookup_jobs.cogroup_invoices_tiers, lookup_jobs.COGROUP_INVOICES_TIERS_SQL),
+    (lookup_jobs.tier_conflicts, lookup_jobs.TIER_CONFLICTS_SQL),
+    (lookup_jobs.untiered_counterparties, lookup_jobs.UNTIERED_COUNTERPARTIES_SQL),
+    (lookup_jobs.unused_tiers, lookup_jobs.UNUSED_TIERS_SQL),
+    (history_jobs.duplicate_invoice_ids, history_jobs.DUPLICATE_INVOICE_IDS_SQL),
+    (history_jobs.late_invoices, history_jobs.LATE_INVOICES_SQL),
+    (history_jobs.daily_status_sums, history_jobs.DAILY_STATUS_SUMS_SQL),
+    (lookup_jobs.tiers_after_changes, lookup_jobs.TIERS_AFTER_CHANGES_SQL),
+    (summary_jobs.top_counterparties_per_entity, summary_jobs.TOP_COUNTERPARTIES_PER_ENTITY_SQL),
     (report_jobs.report_changes_since_cutoff, report_jobs.REPORT_CHANGES_SINCE_CUTOFF_SQL),
-    (summary_jobs.receivables_aging, summary_sql.RECEIVABLES_AGING_SQL),
+    (history_jobs.receivables_aging, history_jobs.RECEIVABLES_AGING_SQL),
 ]
 
 
