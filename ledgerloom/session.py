@@ -8,8 +8,10 @@ setting and never invents a machine-local folder of its own.
 from __future__ import annotations
 
 import logging
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerloom/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Code that runs in Python workers (the delivered-file splitter) is
+    pickled by reference to its module. Workers started outside the folder
+    holding the package, or on machines without it installed, get it from a
+    zip added with ``addPyFile``, once per SparkContext.
+    """
+    context = spark.sparkContext
+    if id(context) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-pyfiles-"), "ledgerloom.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    context.addPyFile(archive)
+    _SHIPPED.add(id(context))

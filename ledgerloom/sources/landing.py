@@ -158,6 +158,9 @@ def split_records(
     Runs as ``mapInArrow``: carried columns are gathered from the input batch
     by index, without passing through Python objects.
     """
+    from ledgerloom.session import ship_package
+
+    ship_package(files.sparkSession)
     carried = [f for f in files.schema.fields if f.name != content]
     schema = T.StructType([*carried, *RECORD_FIELDS])
     names = [f.name for f in carried]
