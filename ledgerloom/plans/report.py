@@ -96,8 +96,11 @@ def report_sql(
     where: str = "TRUE",
     value_type: str = "DECIMAL(38,2)",
     extra_key: str | None = None,
+    tier: str = "l.tier",
 ) -> str:
-    """SQL of the report at levels ``gids`` over the relation ``invoices``."""
+    """SQL of the report at levels ``gids`` over the relation ``invoices``;
+    ``tier`` is the expression giving an invoice row ``i`` its tier (by
+    default the lowest tier ``l.tier`` of the lookup)."""
     def total(status: str) -> str:
         s = f"sum(CASE WHEN status = '{status}' THEN value END)"
         return f"CAST(coalesce({s}, 0) AS {value_type})" if fill else f"CAST({s} AS {value_type})"
@@ -112,7 +115,7 @@ def report_sql(
 WITH lookup AS (
   SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party
 ), rows AS (
-  SELECT i.*, CAST(l.tier AS VARCHAR) AS tier
+  SELECT i.*, CAST({tier} AS VARCHAR) AS tier
   FROM (SELECT * FROM {invoices} WHERE {where}) i
   LEFT JOIN lookup l ON i.counter_party = l.counter_party
 )

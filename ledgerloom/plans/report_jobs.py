@@ -295,3 +295,84 @@ CURRENT_INVOICES_REPORT_SQL = report.report_sql(
        JOIN (SELECT invoice_id, max(received_at) AS latest FROM invoices GROUP BY invoice_id) m
          ON i.invoice_id = m.invoice_id AND i.received_at = m.latest)"""
 )
+
+
+def tier_states(changes: DataFrame) -> DataFrame:
+    """The lookup state each change instant leaves: per counterparty and
+    ``changed_at``, the change with the highest ``change_id`` decides."""
+    from ledgerloom.operators.tier_changes import DELETE, UPSERT
+
+    known = changes.where(F.col("op").isin(UPSERT, DELETE))
+    last = F.max(F.struct("change_id", "op", "tier")).alias("_c")
+    return known.groupBy("counter_party", "changed_at").agg(last).select(
+        "counter_party",
+        "changed_at",
+        (F.col("_c.op") == DELETE).alias("deleted"),
+        F.col("_c.tier").alias("tier"),
+    )
+
+
+def report_tier_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report where each invoice takes the tier its counterparty had
+    when the invoice was issued.
+
+    The lookup starts as the lowest tier per counterparty and changes by the
+    change feed in effective-time order. An invoice issued at or after a
+    change sees it; a delete leaves no tier. Invoices without an issue time
+    take the lookup after all changes. Invoices are first reduced to one row
+    per (entity, counterparty, issue time), and only distinct (counterparty,
+    issue time) pairs go through the as-of lookup.
+    """
+    from ledgerloom.operators import tier_changes
+    from ledgerloom.operators.asof import asof_lookup
+    from ledgerloom.sources.tables import read_tier_changes
+
+    invoices, tiers = _inputs(spark, data_dir)
+    changes = read_tier_changes(spark, data_dir)
+    value_type = invoices.schema["value"].dataType
+    by_time = measures.summarize(invoices, ["legal_entity", "counter_party", "issued_at"])
+    moments = by_time.where(F.col("issued_at").isNotNull()).select("counter_party", "issued_at").distinct()
+    at_issue = asof_lookup(moments, tier_states(changes), "counter_party", "issued_at", "changed_at", ["deleted", "tier"])
+    start = lookup.lowest_tier(tiers).select("counter_party", F.col("tier").alias("_start"))
+    dated_tiers = at_issue.join(start, "counter_party", "left").select(
+        "counter_party",
+        "issued_at",
+        F.when(F.col("matched"), F.when(~F.col("deleted"), F.col("tier"))).otherwise(F.col("_start")).alias("tier"),
+    )
+    dated = by_time.where(F.col("issued_at").isNotNull()).join(dated_tiers, ["counter_party", "issued_at"], "left")
+    final = tier_changes.tiers_after_changes(tiers, changes)
+    undated = by_time.where(F.col("issued_at").isNull()).join(final, "counter_party", "left")
+    enriched = measures.reaggregate(
+        dated.unionByName(undated.select(*dated.columns)), ["legal_entity", "counter_party", "tier"]
+    )
+    rows = subtotals.subtotals(enriched, "all")
+    return measures.fill_zero(rows, list(measures.STATUS_MEASURES.values()), value_type)
+
+
+# The report with the tier at issue time, via DuckDB's as-of join.
+REPORT_TIER_AT_ISSUE_SQL = report.report_sql(
+    invoices="""(
+  WITH states AS (
+    SELECT counter_party, changed_at, op = 'delete' AS deleted, tier FROM (
+      SELECT *, row_number() OVER (PARTITION BY counter_party, changed_at ORDER BY change_id DESC) AS rn
+      FROM tier_changes WHERE op IN ('upsert', 'delete')) WHERE rn = 1),
+  start AS (SELECT counter_party, min(tier) AS tier FROM tiers GROUP BY counter_party),
+  last AS (
+    SELECT counter_party, op, tier FROM (
+      SELECT *, row_number() OVER (PARTITION BY counter_party ORDER BY changed_at DESC, change_id DESC) AS rn
+      FROM tier_changes WHERE op IN ('upsert', 'delete')) WHERE rn = 1),
+  final AS (
+    SELECT coalesce(s.counter_party, l.counter_party) AS counter_party,
+           CASE WHEN l.op = 'upsert' THEN l.tier ELSE s.tier END AS tier
+    FROM start s FULL JOIN last l ON s.counter_party = l.counter_party
+    WHERE l.op IS NULL OR l.op <> 'delete')
+  SELECT i.legal_entity, i.counter_party, i.rating, i.status, i.value,
+         CASE WHEN i.issued_at IS NULL THEN f.tier
+              WHEN c.counter_party IS NOT NULL THEN CASE WHEN c.deleted THEN NULL ELSE c.tier END
+              ELSE s.tier END AS asof_tier
+  FROM invoices i
+  ASOF LEFT JOIN states c ON i.counter_party = c.counter_party AND i.issued_at >= c.changed_at
+  LEFT JOIN start s ON i.counter_party = s.counter_party
+  LEFT JOIN final f ON i.counter_party = f.counter_party)""",
+    tier="i.asof_tier",
+)

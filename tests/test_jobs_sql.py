@@ -42,6 +42,7 @@ CASES = [
     (summary_jobs.top_counterparties_per_entity, summary_jobs.TOP_COUNTERPARTIES_PER_ENTITY_SQL),
     (report_jobs.report_changes_since_cutoff, report_jobs.REPORT_CHANGES_SINCE_CUTOFF_SQL),
     (history_jobs.receivables_aging, history_jobs.RECEIVABLES_AGING_SQL),
+    (report_jobs.report_tier_at_issue, report_jobs.REPORT_TIER_AT_ISSUE_SQL),
 ]
 
 
