@@ -64,9 +64,11 @@ def asof_lookup(
         .groupBy(F.col("_part").alias("_tail_part"), "_key")
         .agg(F.max(F.struct("_pos", "_state")).alias("_tail"))
     )
-    needing = filled.where((F.col("_kind") == 1) & F.col("_local").isNull() & F.col("_time").isNotNull())
+    # carry-in is computed for every (partition, key) holding facts; facts
+    # already filled within their partition ignore it
+    fact_groups = merged.where((F.col("_kind") == 1) & F.col("_time").isNotNull()).select("_part", "_key").distinct()
     carried = (
-        needing.select("_part", "_key").distinct()
+        fact_groups
         .join(tails, "_key")
         .where(F.col("_tail_part") < F.col("_part"))
         .groupBy("_part", "_key")
