@@ -330,16 +330,28 @@ def report_tier_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, tiers = _inputs(spark, data_dir)
     changes = read_tier_changes(spark, data_dir)
     value_type = invoices.schema["value"].dataType
+    states = tier_states(changes)
     by_time = measures.summarize(invoices, ["legal_entity", "counter_party", "issued_at"])
-    moments = by_time.where(F.col("issued_at").isNotNull()).select("counter_party", "issued_at").distinct()
-    at_issue = asof_lookup(moments, tier_states(changes), "counter_party", "issued_at", "changed_at", ["deleted", "tier"])
+    # only counterparties named in the change feed need the as-of lookup;
+    # every other one keeps its starting tier at all times
+    moments = (
+        by_time.where(F.col("issued_at").isNotNull())
+        .select("counter_party", "issued_at")
+        .distinct()
+        .join(states.select("counter_party").distinct(), "counter_party", "left_semi")
+    )
+    at_issue = asof_lookup(moments, states, "counter_party", "issued_at", "changed_at", ["deleted", "tier"])
+    changed = at_issue.select(
+        "counter_party", "issued_at", "matched", F.when(~F.col("deleted"), F.col("tier")).alias("_changed_tier")
+    )
     start = lookup.lowest_tier(tiers).select("counter_party", F.col("tier").alias("_start"))
-    dated_tiers = at_issue.join(start, "counter_party", "left").select(
-        "counter_party",
-        "issued_at",
-        F.when(F.col("matched"), F.when(~F.col("deleted"), F.col("tier"))).otherwise(F.col("_start")).alias("tier"),
+    dated = (
+        by_time.where(F.col("issued_at").isNotNull())
+        .join(changed, ["counter_party", "issued_at"], "left")
+        .join(start, "counter_party", "left")
+        .withColumn("tier", F.when(F.col("matched"), F.col("_changed_tier")).otherwise(F.col("_start")))
+        .drop("matched", "_changed_tier", "_start")
     )
-    dated = by_time.where(F.col("issued_at").isNotNull()).join(dated_tiers, ["counter_party", "issued_at"], "left")
     final = tier_changes.tiers_after_changes(tiers, changes)
     undated = by_time.where(F.col("issued_at").isNull()).join(final, "counter_party", "left")
     enriched = measures.reaggregate(
