@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.measures import RATING_MEASURE, STATUS_MEASURES, reaggregate_columns
+from ledgerloom.operators.measures import STATUS_MEASURES, reaggregate_columns
 
 ENTITY, COUNTERPARTY, TIER = "legal_entity", "counter_party", "tier"
 REPORT_KEYS = (ENTITY, COUNTERPARTY, TIER)
@@ -94,7 +94,7 @@ def subtotals(
         .alias(k)
         for i, k in enumerate(keys)
     ]
-    measures = [F.col(c) for c in (RATING_MEASURE, *statuses.values())]
+    measures = [F.col(c) for c in grouped.columns if c not in (*by, *keys, "gid")]
     return grouped.select(*by, F.col("gid").cast("bigint").alias("gid"), *labelled, *measures)
 
 

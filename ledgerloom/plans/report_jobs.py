@@ -253,21 +253,53 @@ def report_changes_since_cutoff(spark: SparkSession, data_dir: str, cutoff=DEFAU
     """Report rows that rows loaded at or after ``cutoff`` changed: each row of
     the full report whose measures differ from the report as of the cutoff,
     with both versions side by side (a row new since the cutoff has null
-    ``before`` values)."""
+    ``before`` values).
+
+    Both versions come from one scan: each measure is aggregated twice, once
+    over all rows and once over rows loaded before the cutoff, and one
+    grouping-sets pass rolls both up.
+    """
     invoices, tiers = _inputs(spark, data_dir)
-    before = report.invoice_report(history.received_before(invoices, cutoff), tiers)
-    after = report.invoice_report(invoices, tiers)
-    keys = ["gid", "legal_entity", "counter_party", "tier"]
-    measures_ = [measures.RATING_MEASURE, "sum_value_arap", "sum_value_accr"]
-    b, a = before.alias("b"), after.alias("a")
-    joined = a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "left")
+    value_type = invoices.schema["value"].dataType
+    early = F.col("received_at") < history.utc_instant(cutoff)
+    names = [measures.RATING_MEASURE, *measures.STATUS_MEASURES.values()]
+    per_pair = invoices.groupBy("legal_entity", "counter_party").agg(
+        *measures.measure_columns(),
+        F.max(F.when(early, F.col("rating"))).alias("_b0"),
+        *[
+            F.sum(F.when(early, measures.status_value(status))).alias(f"_b{i}")
+            for i, status in enumerate(measures.STATUS_MEASURES, start=1)
+        ],
+        F.count_if(early).alias("_b_rows"),
+    )
+    enriched = lookup.attach_lowest_tier(per_pair, tiers)
+    rolled = subtotals.subtotals(
+        enriched,
+        "all",
+        aggregates=[
+            *measures.reaggregate_columns(),
+            F.max("_b0").alias("_b0"),
+            *[F.sum(f"_b{i}").alias(f"_b{i}") for i in range(1, len(names))],
+            F.sum("_b_rows").alias("_b_rows"),
+        ],
+    )
+    sums = list(measures.STATUS_MEASURES.values())
+    total = measures.total_type(value_type)
+    zero = F.lit(0).cast(total)
+    existed = F.col("_b_rows") > 0
+    before = {
+        names[0]: F.when(existed, F.col("_b0")),
+        **{n: F.when(existed, F.coalesce(F.col(f"_b{i}").cast(total), zero)) for i, n in enumerate(names) if i},
+    }
+    after = {names[0]: F.col(names[0]), **{n: F.coalesce(F.col(n).cast(total), zero) for n in sums}}
     changed = F.lit(False)
-    for m in measures_:
-        changed = changed | ~F.col(f"a.{m}").eqNullSafe(F.col(f"b.{m}"))
-    return joined.where(changed).select(
-        *[F.col(f"a.{k}").alias(k) for k in keys],
-        *[F.col(f"b.{m}").alias(f"{m}_before") for m in measures_],
-        *[F.col(f"a.{m}").alias(f"{m}_after") for m in measures_],
+    for n in names:
+        changed = changed | ~after[n].eqNullSafe(before[n])
+    keys = ["gid", "legal_entity", "counter_party", "tier"]
+    return rolled.where(~existed | changed).select(
+        *keys,
+        *[before[n].alias(f"{n}_before") for n in names],
+        *[after[n].alias(f"{n}_after") for n in names],
     )
 
 
