@@ -99,3 +99,35 @@ def test_keyed_table_compacts_after_enough_changes(spark):
         table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, v int"), compact_every=3)
     assert len(table.pending()) < 3
     assert rows(table.read()) == Counter({("a", 5): 1, **{(f"k{i}", i): 1 for i in range(1, 6)}})
+
+
+def test_windowed_sums_close_each_day_once_and_drop_too_late_rows(spark):
+    base = tempfile.mkdtemp(prefix="ledgerloom-windows-")
+    source, root = os.path.join(base, "source"), os.path.join(base, "state")
+    schema = "legal_entity string, status string, value decimal(18,2), issued_at timestamp"
+
+    # made-up invoice rows, delivered one file per micro-batch
+    def deliver(rows):
+        spark.createDataFrame(rows, "legal_entity string, status string, value decimal(18,2), d string").select(
+            "legal_entity", "status", "value", F.col("d").cast("timestamp").alias("issued_at")
+        ).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        jobs.start_windowed_sums_stream(stream, root, lateness="2 days").awaitTermination()
+
+    deliver([("L1", "ARAP", Decimal("5"), "2025-03-01T10:00:00Z"), ("L1", "ACCR", Decimal("2"), "2025-03-01T11:00:00Z")])
+    deliver([("L1", "ARAP", Decimal("1"), "2025-03-05T10:00:00Z")])
+    run()
+    deliver([("L1", "ARAP", Decimal("100"), "2025-03-01T12:00:00Z")])  # four days late: dropped
+    deliver([("L1", "ARAP", Decimal("3"), "2025-03-12T10:00:00Z")])
+    run()
+    got = {
+        (str(r["day_start"])[:10], r["legal_entity"]): (r["invoice_rows"], r["sum_value_arap"], r["sum_value_accr"])
+        for r in spark.read.parquet(os.path.join(root, "days")).collect()
+    }
+    assert got[("2025-03-01", "L1")] == (2, Decimal("5.00"), Decimal("2.00"))
+    assert got[("2025-03-05", "L1")] == (1, Decimal("1.00"), Decimal("0.00"))
+    assert ("2025-03-12", "L1") not in got  # still open: its day has not closed
+    rows = spark.read.parquet(os.path.join(root, "days")).count()
+    assert rows == len(got)
