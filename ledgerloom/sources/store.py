@@ -1,16 +1,27 @@
-"""Stored tables that grow by atomically committed batches or versions.
+"""Stored tables built from Parquet folders and one atomic directory rename.
 
-A batch is written to a staging folder by Spark's commit protocol and then
-published with one directory rename, so readers see all of a batch or none
-of it, and a job that dies before the rename leaves nothing visible. A
-versioned table is a sequence of complete snapshots; readers take the newest
-committed one, which gives in-place replacement without a table format.
+Everything is written to a staging folder by Spark's commit protocol and
+then published with one rename, so readers see all of a write or none of
+it, and a job that dies before the rename leaves nothing visible.
 
-Folder layout under a table root::
+* ``BatchTable``: a table that grows by batches, each holding named parts
+  (rows, a ledger of loaded files, quarantined records) published together.
+* ``VersionedTable``: a sequence of complete snapshots; the newest is current.
+* ``KeyedTable``: one row per key, kept as a snapshot plus numbered change
+  sets that hold only the keys a write touched; compaction folds change
+  sets into a new snapshot.
 
-    batches/<batch_id>/<part>/...   committed batches (one folder per part)
-    versions/<number>/...           committed snapshots, highest is current
+Folder layouts under a table root::
+
+    batches/<batch_id>/<part>/...   BatchTable: committed batches
+    versions/<number>/...           VersionedTable: snapshots, highest is current
+    snapshots/versions/<n>/...      KeyedTable: snapshot folding change sets below n
+    changes/<b>/...                 KeyedTable: change set b
     _staging/<id>/...               work in progress, never read
+
+File-system access (listing, rename) goes through Hadoop's ``FileSystem``,
+so the same code works on local disks and HDFS; on object stores a rename
+is a copy and loses its atomicity.
 """
 
 from __future__ import annotations
