@@ -2,6 +2,7 @@
 
     python -m ledgerloom.cli --invoices IN/invoices/ --tiers IN/tiers/ \\
         --output OUT/ [--levels all|requested|subtotals|by_tier|cube]
+        [--no-zero-fill] [--strict-lookup] [--drop-null-keys]
 
 or, on a cluster, ``spark-submit --py-files ledgerloom.zip ledgerloom/cli.py``
 with the same arguments.
@@ -27,10 +28,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tiers", required=True, help="folder or glob of tier CSV files")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--levels", default="all", choices=sorted(PRESETS), help="report levels")
+    parser.add_argument("--no-zero-fill", action="store_true", help="leave a sum with no contributing row empty")
+    parser.add_argument("--strict-lookup", action="store_true", help="fail when a counterparty lacks a single tier")
+    parser.add_argument("--drop-null-keys", action="store_true", help="leave out rows without entity or counterparty")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
-    run_file_report(spark, args.invoices, args.tiers, args.output, args.levels)
+    run_file_report(
+        spark,
+        args.invoices,
+        args.tiers,
+        args.output,
+        args.levels,
+        fill=not args.no_zero_fill,
+        strict_lookup=args.strict_lookup,
+        drop_null_keys=args.drop_null_keys,
+    )
     logging.getLogger(__name__).info("wrote %s/report", args.output)
 
 

@@ -329,13 +329,17 @@ def _file_contents(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def run_file_report(spark: SparkSession, invoice_files_in, tier_files_in, output: str, levels="all") -> DataFrame:
+def run_file_report(
+    spark: SparkSession, invoice_files_in, tier_files_in, output: str, levels="all", **options
+) -> DataFrame:
     """Report from delivered files to CSV.
 
     ``invoice_files_in`` and ``tier_files_in`` are folders (or globs) of CSV
     files, or frames of file contents; ``output`` receives ``report/`` (CSV
     with a header, six columns) and ``quarantine/`` (rejected records with
-    file, record number, reason and raw text). Returns the report with gid.
+    file, record number, reason and raw text). ``options`` go to
+    ``report.invoice_report`` (``fill``, ``strict_lookup``, ``drop_null_keys``).
+    Returns the report with gid.
     """
     inv_files = _file_contents(spark, invoice_files_in).withColumn("kind", F.lit(invoice_files.INVOICES))
     tier_files = _file_contents(spark, tier_files_in).withColumn("kind", F.lit(invoice_files.TIERS))
@@ -343,7 +347,7 @@ def run_file_report(spark: SparkSession, invoice_files_in, tier_files_in, output
     invoices = invoice_files.typed_invoices(records.where(F.col("kind") == invoice_files.INVOICES))
     tiers = invoice_files.typed_tiers(records.where(F.col("kind") == invoice_files.TIERS))
     invoice_files.quarantined(records).write.parquet(f"{output}/quarantine")
-    rows = report.invoice_report(invoices, tiers, levels).checkpoint(eager=True)
+    rows = report.invoice_report(invoices, tiers, levels, **options).checkpoint(eager=True)
     csv_io.write_csv(rows.select(*report.REPORT_COLUMNS), f"{output}/report")
     return rows
 

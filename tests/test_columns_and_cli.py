@@ -48,3 +48,17 @@ def test_cli_writes_report_from_csv_folders(spark):
     assert got == want
     quarantine = spark.read.parquet(f"{base}/out/quarantine").collect()
     assert [(q["record_no"], q["reason"]) for q in quarantine] == [(19, "rating")]
+
+
+def test_cli_strict_lookup_refuses_a_missing_tier(spark):
+    from ledgerloom.operators.lookup import TierLookupError
+
+    base = tempfile.mkdtemp(prefix="ledgerloom-cli-")
+    os.makedirs(f"{base}/inv")
+    os.makedirs(f"{base}/tiers")
+    with open(f"{base}/inv/a.csv", "w") as fh:
+        fh.write("invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,1,ARAP,10\n2,L1,C9,1,ARAP,5\n")
+    with open(f"{base}/tiers/t.csv", "w") as fh:
+        fh.write("counter_party,tier\nC1,1\n")
+    with pytest.raises(TierLookupError, match="C9"):
+        cli.main(["--invoices", f"{base}/inv", "--tiers", f"{base}/tiers", "--output", f"{base}/out", "--strict-lookup"])
