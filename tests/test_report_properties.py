@@ -50,3 +50,16 @@ def test_levels_reconcile_and_ignore_partitioning(spark, invoices, tiers):
         assert sum((r["sum_value_accr"] for r in level), Decimal(0)) == grand["sum_value_accr"]
         ratings = [r["max_rating_by_counterparty"] for r in level if r["max_rating_by_counterparty"] is not None]
         assert (max(ratings) if ratings else None) == grand["max_rating_by_counterparty"]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(invoice, max_size=25),
+    st.lists(tier_row, max_size=6),
+    st.lists(st.integers(0, 7), min_size=1, max_size=8),
+)
+def test_any_level_subset_equals_brute_force(spark, invoices, tiers, gids):
+    inv = spark.createDataFrame(invoices, INVOICE_SCHEMA)
+    tdf = spark.createDataFrame(tiers, TIER_SCHEMA)
+    got = report.invoice_report(inv, tdf, levels=gids).collect()
+    assert as_counter(got) == as_counter(brute_report.report(invoices, tiers, gids=tuple(dict.fromkeys(gids))))
