@@ -71,8 +71,10 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     whether the invoice table already holds it."""
     landing = read_landing_files(spark, data_dir)
     records = invoice_files.with_reason(invoice_files.file_records(landing, keep_header=True))
+    # one pass over the parsed records; a file's header is its record 0, so
+    # the list collected per file holds exactly one element
     per_file = records.groupBy("file_name").agg(
-        F.max(F.when(F.col("record_no") == 0, F.col("header"))).alias("header"),
+        F.get(F.collect_list(F.when(F.col("record_no") == 0, F.col("header"))), 0).alias("header"),
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.count_if((F.col("record_no") > 0) & F.col("reason").isNotNull()).alias("rejected"),
     )
