@@ -72,7 +72,17 @@ def read_csv_typed(spark: SparkSession, path: str, columns: dict[str, str]) -> D
     value is silently lost.
     """
     text = read_csv_text(spark, path, list(columns))
-    return text.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
+
+    def typed(name: str, dtype: str) -> Column:
+        raw = F.col(name)
+        if dtype == "string":
+            return raw.alias(name)
+        value = raw.try_cast(dtype)
+        failed = raw.isNotNull() & (raw != F.lit("")) & value.isNull()
+        message = F.concat(F.lit(f"cannot read column {name} as {dtype}: "), raw)
+        return F.when(failed, F.raise_error(message)).otherwise(value).cast(dtype).alias(name)
+
+    return text.select(*[typed(c, t) for c, t in columns.items()])
 
 
 def write_single_csv(

@@ -111,3 +111,32 @@ def test_report_plan_scans_once_expands_once_and_stays_in_the_jvm(spark, tmp_pat
     assert "Python" not in plan
     # every aggregation is split into a map-side partial step and a final step
     assert plan.count("partial_max") == 2 and plan.count("partial_sum") == 4
+
+
+def test_empty_report_writes_a_header_only_csv(spark, tmp_path):
+    import glob
+
+    from ledgerloom.sources import csv_io
+
+    empty = run(spark, [])
+    path = str(tmp_path / "out")
+    csv_io.write_csv(empty.select(*report.REPORT_COLUMNS), path)
+    lines = [ln for f in glob.glob(f"{path}/part-*.csv") for ln in open(f).read().splitlines()]
+    assert lines == [",".join(report.REPORT_COLUMNS)]
+
+
+def test_typed_csv_read_refuses_text_in_a_number_column(spark, tmp_path):
+    from ledgerloom.sources import csv_io
+
+    path = tmp_path / "inv"
+    path.mkdir()
+    # a made-up file whose value field holds text
+    (path / "a.csv").write_text("value,invoice_id\nabc,1\n")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception, match="value"):
+                csv_io.read_csv_typed(spark, str(path), {"invoice_id": "bigint", "value": "decimal(18,2)"}).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
