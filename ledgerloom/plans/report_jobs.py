@@ -108,10 +108,13 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full report per UTC month of issue, also written partitioned by month."""
     invoices, tiers = _inputs(spark, data_dir)
     dated = invoices.withColumn("issue_month", utc_month("issued_at"))
-    rows = report.invoice_report(dated, tiers, by=["issue_month"]).checkpoint(eager=True)
+    rows = report.invoice_report(dated, tiers, by=["issue_month"])
     out = fresh_dir(spark, "monthly_report")
     rows.write.partitionBy("issue_month").parquet(out)
-    return rows
+    # the written table is the result: one materialization, read back with
+    # the month restored from the folder names
+    written = spark.read.schema(rows.schema).parquet(out)
+    return written.select(*rows.columns)
 
 
 def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
