@@ -1,0 +1,36 @@
+"""The keyed table behaves like a dict under any sequence of writes and compactions."""
+
+import tempfile
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from ledgerloom.sources.store import KeyedTable
+
+keys = st.sampled_from(["a", "b", "c", None])
+change = st.tuples(keys, st.integers(0, 9), st.booleans())
+step = st.one_of(st.lists(change, min_size=0, max_size=4), st.just("compact"))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(step, min_size=1, max_size=6))
+def test_keyed_table_matches_a_dict(spark, steps):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="ledgerloom-model-"), ["k"])
+    table.initialize(spark.createDataFrame([("a", -1)], "k string, v int"))
+    model = {"a": -1}
+    last = -1
+    for s in steps:
+        if s == "compact":
+            if last >= 0:
+                table.compact(last)
+            continue
+        # one row per key within a change set, as writers produce
+        rows = list({k: (k, v, d) for k, v, d in s}.values())
+        last = table.upsert(spark.createDataFrame(rows, "k string, v int, _deleted boolean"), compact_every=1000)
+        for k, v, d in rows:
+            if d:
+                model.pop(k, None)
+            else:
+                model[k] = v
+    got = {r["k"]: r["v"] for r in table.read().collect()}
+    assert got == model
