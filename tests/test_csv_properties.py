@@ -42,3 +42,11 @@ def test_csv_line_matches_the_common_dialect(spark, rows):
         csv.writer(buf, lineterminator="").writerow([a, b, "" if c is None else c])
         want.append(buf.getvalue())
     assert got == want
+
+
+def test_split_text_falls_back_to_the_exact_scan():
+    # made-up texts that Python's csv reader cannot take as they are
+    big = "q" * 200_000
+    assert list(split_text(f'a,b\n"{big}",1\n2,3')) == [("a,b", ["a", "b"]), (f'"{big}",1', [big, "1"]), ("2,3", ["2", "3"])]
+    assert list(split_text('a,b\nc,"open\nend')) == [("a,b", ["a", "b"]), ('c,"open\nend', ["c", "open\nend"])]
+    assert list(split_text("x\ry,z\r\n1,2")) == [("x\ry,z", ["x\ry", "z"]), ("1,2", ["1", "2"])]
