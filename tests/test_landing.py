@@ -133,3 +133,19 @@ def test_parse_numbers_grammar(spark):
     assert [r["d"] for r in out] == [
         Decimal("12.00"), Decimal("7.00"), Decimal("7.00"), Decimal("7.50"), None, None, None, Decimal("0.50"), None, None,
     ]
+
+
+def test_tier_file_conflicts_are_written(spark, data_dir):
+    from ledgerloom.plans.landing_jobs import tier_conflicts_in_files
+
+    accepted = landing_jobs.load_tier_files(spark, data_dir)
+    got = {r["counter_party"]: list(r["tiers"]) for r in tier_conflicts_in_files(accepted).collect()}
+    per_cp = {}
+    for name, _, content in files(data_dir, "tiers"):
+        _, recs = ref.records(content)
+        for n, h, f in recs:
+            if ref.tier_reason(h, f) is None:
+                tier = ref.as_int(ref.bind(h, f, "tier"), 32)
+                if tier is not None:
+                    per_cp.setdefault(ref.bind(h, f, "counter_party"), set()).add(tier)
+    assert got == {cp: sorted(ts) for cp, ts in per_cp.items() if len(ts) >= 2}
