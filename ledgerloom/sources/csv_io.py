@@ -106,7 +106,9 @@ def write_single_csv(
     # reaches the writer comes from the same range sort; coalescing to one
     # partition then streams the sorted partitions in order, without a shuffle.
     ordered = rows.unionByName(head, allowMissingColumns=True).orderBy(F.col("_is_row"), *order)
-    ordered.select(F.col("_line").alias("value")).coalesce(1).write.option("lineSep", "\n").text(path)
+    # no _SUCCESS marker: the folder is to hold the one report file only
+    writer = ordered.select(F.col("_line").alias("value")).coalesce(1).write.option("lineSep", "\n")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
     # the job wrote one part file; give it the report's name
     (part,) = [f for f in list_files(spark, path) if f.rsplit("/", 1)[1].startswith("part-")]
     target = f"{path.rstrip('/')}/{file_name}"
