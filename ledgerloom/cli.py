@@ -17,17 +17,32 @@ from __future__ import annotations
 import argparse
 import logging
 
-from ledgerloom.operators.subtotals import PRESETS
+from ledgerloom.operators.subtotals import PRESETS, resolve_levels
 from ledgerloom.plans.landing_jobs import run_file_report
 from ledgerloom.session import build_session
 
 
+def _levels(text: str):
+    """A preset name, or comma-separated level ids (bitmask of rolled-up keys)."""
+    if text in PRESETS:
+        return text
+    try:
+        return resolve_levels(int(part) for part in text.split(","))
+    except ValueError as err:
+        raise argparse.ArgumentTypeError(f"not a preset or a list of level ids 0-7: {text}") from err
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--invoices", required=True, help="folder or glob of invoice CSV files")
     parser.add_argument("--tiers", required=True, help="folder or glob of tier CSV files")
     parser.add_argument("--output", required=True, help="output folder")
-    parser.add_argument("--levels", default="all", choices=sorted(PRESETS), help="report levels")
+    parser.add_argument(
+        "--levels",
+        default="all",
+        type=_levels,
+        help=f"a preset ({', '.join(sorted(PRESETS))}) or level ids such as 0,3,7",
+    )
     parser.add_argument("--no-zero-fill", action="store_true", help="leave a sum with no contributing row empty")
     parser.add_argument("--strict-lookup", action="store_true", help="fail when a counterparty lacks a single tier")
     parser.add_argument("--drop-null-keys", action="store_true", help="leave out rows without entity or counterparty")

@@ -62,3 +62,10 @@ def test_cli_strict_lookup_refuses_a_missing_tier(spark):
         fh.write("counter_party,tier\nC1,1\n")
     with pytest.raises(TierLookupError, match="C9"):
         cli.main(["--invoices", f"{base}/inv", "--tiers", f"{base}/tiers", "--output", f"{base}/out", "--strict-lookup"])
+
+
+def test_cli_levels_accept_presets_and_ids():
+    assert cli._levels("by_tier") == "by_tier"
+    assert cli._levels("0,3,3,7") == (0, 3, 7)
+    with pytest.raises(Exception):
+        cli._levels("9")
