@@ -27,9 +27,14 @@ REPORT_ROW_KEYS = ("gid", *REPORT_KEYS)
 SUMS = tuple(measures.STATUS_MEASURES.values())
 
 
+# Micro-batch interval of a continuously running stream; ``available_now``
+# runs instead process what has arrived and stop.
+TRIGGER_INTERVAL = "1 minute"
+
+
 def _start(stream: DataFrame, checkpoint: str, sink, mode: str, available_now: bool, name: str) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     return writer.queryName(name).start()
 
 
@@ -166,5 +171,5 @@ def start_windowed_sums_stream(invoices: DataFrame, root: str, lateness: str = "
         .option("path", f"{root}/days")
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=TRIGGER_INTERVAL)
     return query.queryName("windowed_daily_sums").start()
