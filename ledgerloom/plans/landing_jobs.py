@@ -10,6 +10,7 @@ the invoice table or in a committed batch.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ledgerloom.operators import history, measures
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources import csv_io, invoice_files
-from ledgerloom.sources.store import BatchTable, KeyedTable
+from ledgerloom.sources.store import BatchTable, KeyedTable, exists, publish
 from ledgerloom.sources.tables import (
     INVOICE_COLUMNS,
     INVOICE_FILE_COLUMNS,
@@ -141,11 +142,29 @@ class InvoiceStore:
         """Rows of one committed batch, with their record numbers."""
         return self.spark.read.schema(ROWS_SCHEMA).parquet(f"{self.batches.root}/batches/{batch_id}/rows")
 
+    def base_files(self) -> DataFrame:
+        """Distinct source files of the base table.
+
+        The base table is read in place and never changes, so the list is
+        derived once, stored next to the batches, and read from there by
+        every later load instead of scanning the base table again.
+        """
+        path = f"{self.batches.root}/base_files"
+        if not exists(self.spark, path):
+            names = (
+                self.base.select(F.col("source_file").alias("file_name"))
+                .where(F.col("file_name").isNotNull())
+                .distinct()
+            )
+            staged = f"{self.batches.root}/_staging/{uuid.uuid4().hex}"
+            names.write.parquet(staged)
+            publish(self.spark, staged, path)
+        return self.spark.read.schema("file_name string").parquet(path)
+
     def loaded_files(self) -> DataFrame:
         """Names of files whose rows the table holds or that a batch loaded."""
-        from_rows = self.base.select(F.col("source_file").alias("file_name")).where(F.col("file_name").isNotNull())
         from_batches = self.batches.read_part("files", LOADED_SCHEMA).select("file_name")
-        return from_rows.unionByName(from_batches).distinct()
+        return self.base_files().unionByName(from_batches).distinct()
 
     def new_files(self, landing: DataFrame) -> DataFrame:
         """Invoice files whose name is neither in the table nor in a committed batch.
