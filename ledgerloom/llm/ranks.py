@@ -11,7 +11,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its lo
 
 
 def rank_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
-    """Add ``name``: 0-based position of each row among the rows with its ``key``, sorted by ``order``.
+    """Add ``name``, replacing a column so named: 0-based position of each row among the rows with its ``key``, sorted by ``order``.
 
     Rows are range-sorted over all tasks, so a frequent key spans many of them.
     A row's number is its place within its task's share of the key plus the
@@ -31,4 +31,5 @@ def rank_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFra
         F.col(key).alias("_key"), F.col("_task").alias("_share"), "_first", F.coalesce(before, F.lit(0)).alias("_before")
     )
     joined = placed.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_task") == F.col("_share")))
-    return joined.select(*df.columns, (F.col("_before") + F.col("_at") - F.col("_first")).alias(name))
+    kept = [column for column in df.columns if column != name]
+    return joined.select(*kept, (F.col("_before") + F.col("_at") - F.col("_first")).alias(name))
