@@ -1,10 +1,8 @@
 """Sketch-based estimates over the whole invoice history.
 
-Distinct counterparties per entity come from a HyperLogLog++ sketch, merged
+Distinct counterparties per entity come from a HyperLogLog sketch, merged
 map-side so that only one small sketch per entity and partition is shuffled.
-Entities whose estimate is small are then counted exactly from their distinct
-(entity, counterparty) pairs, which are few by construction, so small counts
-carry no sketch error. Value quantiles come from Spark's approximate
+The sketch is exact while it holds few codes. Value quantiles come from Spark's approximate
 percentile sketch, again merged map-side.
 """
 
@@ -14,39 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENTITY, COUNTERPARTY = "legal_entity", "counter_party"
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate the count is recomputed exactly.
-EXACT_BELOW = 200
+# Base-2 logarithm of the distinct-count sketch's slots; the error is about 0.6 percent.
+DISTINCT_LG_SLOTS = 14
 # Accuracy of the percentile sketch: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_counterparties(invoices: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def distinct_counterparties(invoices: DataFrame, lg_slots: int = DISTINCT_LG_SLOTS) -> DataFrame:
     """Per entity: row count and estimated distinct non-null counterparties."""
-    # one small row per entity, materialised so the exact pass below reuses
-    # it instead of recomputing the sketch from the invoices
-    sketch = (
-        invoices.groupBy(ENTITY)
-        .agg(F.count("*").alias("invoice_rows"), F.approx_count_distinct(COUNTERPARTY, rsd).alias("_estimate"))
-        .checkpoint(eager=True)
-    )
-    small = sketch.where(F.col("_estimate") < exact_below).select(F.col(ENTITY).alias("_entity"))
-    pairs = (
-        invoices.where(F.col(COUNTERPARTY).isNotNull())
-        .join(small, invoices[ENTITY].eqNullSafe(small["_entity"]), "left_semi")
-        .select(ENTITY, COUNTERPARTY)
-        .distinct()
-    )
-    exact = pairs.groupBy(F.col(ENTITY).alias("_entity")).agg(F.count("*").alias("_exact"))
-    joined = sketch.join(exact, sketch[ENTITY].eqNullSafe(exact["_entity"]), "left")
-    return joined.select(
-        ENTITY,
-        "invoice_rows",
-        F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("double")
-        .alias("counterparties_estimate"),
+    # The sketch ignores empty strings, which are codes here; a prefix makes them count.
+    code = F.concat(F.lit("c"), F.col(COUNTERPARTY))
+    return invoices.groupBy(ENTITY).agg(
+        F.count("*").alias("invoice_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(code, lg_slots)).cast("double").alias("counterparties_estimate"),
     )
 
 

@@ -67,12 +67,15 @@ def asof_lookup(
     # carry-in is computed for every (partition, key) holding facts; facts
     # already filled within their partition ignore it
     fact_groups = merged.where((F.col("_kind") == 1) & F.col("_time").isNotNull()).select("_part", "_key").distinct()
+    marks = fact_groups.select("_part", "_key", F.lit(0).alias("_after")).unionByName(
+        tails.select(F.col("_tail_part").alias("_part"), "_key", F.lit(1).alias("_after"), "_tail"),
+        allowMissingColumns=True,
+    )
+    earlier = Window.partitionBy("_key").orderBy("_part", "_after").rowsBetween(Window.unboundedPreceding, 0)
     carried = (
-        fact_groups
-        .join(tails, "_key")
-        .where(F.col("_tail_part") < F.col("_part"))
-        .groupBy("_part", "_key")
-        .agg(F.max("_tail").alias("_carry"))
+        marks.withColumn("_carry", F.last("_tail", ignorenulls=True).over(earlier))
+        .where((F.col("_after") == 0) & F.col("_carry").isNotNull())
+        .select("_part", "_key", "_carry")
     )
     found = filled.where(F.col("_kind") == 1).join(carried, ["_part", "_key"], "left")
     resolved = F.when(F.col("_time").isNull(), F.lit(None).cast(state_type)).otherwise(

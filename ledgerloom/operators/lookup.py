@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import checkpoint_root
+
 KEY = "counter_party"
 TIER = "tier"
 
@@ -26,6 +28,16 @@ class TierLookupError(ValueError):
     """The lookup gives some invoice no tier, or more than one."""
 
 
+def _settled(lookup: DataFrame) -> DataFrame:
+    """The reduced lookup, checkpointed.
+
+    Spark splits a frequent key only when nothing but a shuffle lies between
+    the stored rows and the join, so the lookup's aggregate has to end first.
+    """
+    checkpoint_root(lookup.sparkSession)
+    return lookup.checkpoint(eager=True)
+
+
 def lowest_tier(tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
     """One row per counterparty with its lowest non-null tier (null if none)."""
     return tiers.groupBy(key).agg(F.min(tier).alias(tier))
@@ -40,7 +52,7 @@ def tier_profile(tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFram
 
 def attach_lowest_tier(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
     """Add the counterparty's lowest tier; never multiplies rows; null when none."""
-    return df.join(lowest_tier(tiers, key, tier), on=key, how="left")
+    return df.join(_settled(lowest_tier(tiers, key, tier)), on=key, how="left")
 
 
 def left_lookup(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
@@ -112,7 +124,7 @@ def cogroup_tiers(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = T
     The list is empty, not null, when the counterparty has no tier rows or is
     null. Lookup rows of unused counterparties produce nothing.
     """
-    lists = tier_lists(tiers, key, tier)
+    lists = _settled(tier_lists(tiers, key, tier))
     empty = F.array().cast("array<int>")
     return (
         df.join(lists, on=key, how="left")

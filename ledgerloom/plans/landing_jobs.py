@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import history, measures
@@ -169,12 +169,14 @@ class InvoiceStore:
     def new_files(self, landing: DataFrame) -> DataFrame:
         """Invoice files whose name is neither in the table nor in a committed batch.
 
-        Names are unique within one delivery of files; a later delivery of a
-        known name is caught by the ledger. The anti-join moves only names:
-        the ledger side is small and is broadcast when its measured size allows.
+        Of several files with one name the first to arrive counts. A name
+        loaded earlier is caught by the ledger.
         """
-        return landing.where(F.col("kind") == invoice_files.INVOICES).join(
-            self.loaded_files(), "file_name", "left_anti"
+        first = Window.partitionBy("file_name").orderBy("received_at", F.xxhash64("content"))
+        return (
+            landing.where(F.col("kind") == invoice_files.INVOICES)
+            .join(self.loaded_files(), "file_name", "left_anti")
+            .withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")
         )
 
     def load(self, landing: DataFrame) -> str | None:
@@ -223,21 +225,24 @@ def load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # Current-invoice table -------------------------------------------------------
 
 CURRENT_COLUMNS = ("invoice_id", "legal_entity", "counter_party", "rating", "status", "value", "received_at", "source_file")
+# Where a stored version came from decides ties with later files.
+STORED_COLUMNS = (*CURRENT_COLUMNS, "from_file", "record_no")
 _PAYLOAD = ("legal_entity", "counter_party", "rating", "status", "value")
 
 
 def upsert_current(current: DataFrame, loaded: DataFrame) -> DataFrame:
     """Merge freshly loaded rows into ``current`` by invoice number.
 
-    The latest ``received_at`` wins; on a tie a loaded row beats a stored
-    one, then the greater file name, then the greater record number.
+    The latest ``received_at`` wins; on a tie a row from a file beats one of
+    the base table, then the greater file name, then the greater record number.
+    ``current`` has the columns of ``STORED_COLUMNS``, as has the result;
     ``loaded`` has the current columns plus ``record_no``.
     """
-    stored = current.select(*CURRENT_COLUMNS, F.lit(0).alias("from_file"), F.lit(None).cast("int").alias("record_no"))
+    stored = current.select(*STORED_COLUMNS)
     fresh = loaded.select(*CURRENT_COLUMNS, F.lit(1).alias("from_file"), "record_no")
     winner = F.max(F.struct("received_at", "from_file", "source_file", "record_no", *_PAYLOAD)).alias("w")
     return stored.unionByName(fresh).groupBy("invoice_id").agg(winner).select(
-        "invoice_id", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS if c != "invoice_id"]
+        "invoice_id", *[F.col(f"w.{c}").alias(c) for c in STORED_COLUMNS if c != "invoice_id"]
     )
 
 
@@ -250,20 +255,28 @@ class CurrentInvoices:
         self.table = KeyedTable(spark, f"{root}/current", ["invoice_id"])
         self.invoices = invoices
 
+    def _stored(self) -> DataFrame:
+        first = history.latest_versions(self.invoices.base.select(*CURRENT_COLUMNS))
+        self.table.initialize(first.withColumns({"from_file": F.lit(0), "record_no": F.lit(None).cast("int")}))
+        return self.table.read().select(*STORED_COLUMNS)
+
+    def _fold(self) -> None:
+        """Take in every committed batch that the table lacks, so a run that stopped half-way is made good."""
+        stored = self._stored()
+        for batch in sorted(set(self.invoices.batches.batch_ids()) - self.table.included()):
+            loaded = self.invoices.read_batch(batch)
+            before = stored.join(loaded.select("invoice_id").distinct(), "invoice_id", "left_semi")
+            self.table.upsert(upsert_current(before, loaded), includes=[batch])
+            stored = self._stored()
+
     def read(self) -> DataFrame:
-        self.table.initialize(history.latest_versions(self.invoices.read().select(*CURRENT_COLUMNS)))
-        return self.table.read().select(*CURRENT_COLUMNS)
+        self._fold()
+        return self._stored().select(*CURRENT_COLUMNS)
 
     def refresh(self, landing: DataFrame) -> None:
         """Load new files into the invoice store, then fold their rows in."""
-        current = self.read()
-        batch = self.invoices.load(landing)
-        if batch is None:
-            return
-        loaded = self.invoices.read_batch(batch)
-        touched = loaded.select("invoice_id").distinct()
-        before = current.join(touched, "invoice_id", "left_semi")
-        self.table.upsert(upsert_current(before, loaded))
+        self.invoices.load(landing)
+        self._fold()
 
 
 def upsert_invoices_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,22 +321,29 @@ class StoredReport:
     def _report_from(self, summary: DataFrame) -> DataFrame:
         return report.report_from_summary(summary, self.tiers, self.levels, value_type=self.value_type)
 
+    def _fold(self) -> None:
+        """Take in every committed batch that the summary or the report lacks, also after a stop in between."""
+        batches = self.invoices.batches.batch_ids()
+        self.summary.initialize(report.pair_summary(self.invoices.read()), batches)
+        self.report.initialize(self._report_from(self.summary.read()), self.summary.included())
+        for batch in sorted(set(batches) - self.summary.included()):
+            new_pairs = report.pair_summary(self.invoices.read_batch(batch))
+            old, new = self.summary.read().alias("old"), new_pairs.select(*PAIR).alias("new")
+            touched_old = old.join(new, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in PAIR], "left_semi")
+            self.summary.upsert(measures.reaggregate(touched_old.unionByName(new_pairs), PAIR), includes=[batch])
+        if missing := self.summary.included() - self.report.included():
+            changed = changed_rows(self._report_from(self.summary.read()), self.report.read())
+            self.report.upsert(changed, includes=missing)
+
     def read(self) -> DataFrame:
-        self.summary.initialize(report.pair_summary(self.invoices.read()))
-        self.report.initialize(self._report_from(self.summary.read()))
+        self._fold()
         return self.report.read()
 
     def refresh(self, landing: DataFrame) -> None:
         """Fold files not loaded yet into the invoice table, the summary and the report."""
-        current = self.read()
-        batch = self.invoices.load(landing)
-        if batch is None:
-            return
-        new_pairs = report.pair_summary(self.invoices.read_batch(batch))
-        old, new = self.summary.read().alias("old"), new_pairs.select(*PAIR).alias("new")
-        touched_old = old.join(new, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in PAIR], "left_semi")
-        self.summary.upsert(measures.reaggregate(touched_old.unionByName(new_pairs), PAIR))
-        self.report.upsert(changed_rows(self._report_from(self.summary.read()), current))
+        self._fold()
+        if self.invoices.load(landing) is not None:
+            self._fold()
 
 
 def report_merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

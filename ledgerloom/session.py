@@ -1,8 +1,9 @@
 """Session settings and shared storage locations.
 
 Jobs that must cut lineage or persist intermediate tables write under the
-folder the cluster names in ``spark.checkpoint.dir``. The library reads that
-setting and never invents a machine-local folder of its own.
+folder the cluster names in ``spark.checkpoint.dir``. Only a local session,
+whose executors all run on this machine, gets a temporary folder when the
+setting is missing.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerloom/{name}-{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -92,7 +93,7 @@ def ship_package(spark: SparkSession) -> None:
     zip added with ``addPyFile``, once per SparkContext.
     """
     context = spark.sparkContext
-    if id(context) in _SHIPPED:
+    if context.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
@@ -104,4 +105,4 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
     context.addPyFile(archive)
-    _SHIPPED.add(id(context))
+    _SHIPPED.add(context.applicationId)

@@ -1,9 +1,9 @@
 """Writing and reading report CSV files with Spark's CSV source.
 
 ``write_csv`` writes part files in parallel, each starting with the header
-record. ``write_single_csv`` writes exactly one file in a given order: the
-rows are sorted by a distributed range sort and streamed, partition after
-partition, through one writer task, so only the final write is serial.
+record. ``write_single_csv`` writes exactly one file in a given order. One
+file has one writer, and that task sorts the rows itself, spilling to disk as
+needed: partitions sorted elsewhere may reach it in any order.
 Reads bind columns by header name, never by position.
 """
 
@@ -102,12 +102,9 @@ def write_single_csv(
     spark = df.sparkSession
     rows = df.withColumns({"_line": csv_line(columns), "_is_row": F.lit(1)})
     head = spark.createDataFrame([(csv_header(columns), 0)], "_line string, _is_row int")
-    # The header joins the sort as its first row, so every partition that
-    # reaches the writer comes from the same range sort; coalescing to one
-    # partition then streams the sorted partitions in order, without a shuffle.
-    ordered = rows.unionByName(head, allowMissingColumns=True).orderBy(F.col("_is_row"), *order)
+    ordered = rows.unionByName(head, allowMissingColumns=True).repartition(1).sortWithinPartitions("_is_row", *order)
     # no _SUCCESS marker: the folder is to hold the one report file only
-    writer = ordered.select(F.col("_line").alias("value")).coalesce(1).write.option("lineSep", "\n")
+    writer = ordered.select(F.col("_line").alias("value")).write.option("lineSep", "\n")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
     # the job wrote one part file; give it the report's name
     (part,) = [f for f in list_files(spark, path) if f.rsplit("/", 1)[1].startswith("part-")]

@@ -80,6 +80,7 @@ def _strip_line_end(raw: str) -> str:
     return raw[:-1] if raw.endswith("\n") else raw
 
 
+_LONGEST_FIELD = 2**31 - 1  # the C reader refuses fields over 128 KB unless told otherwise
 _LONE_CR = re.compile(r"\r(?!\n)")
 
 
@@ -88,8 +89,8 @@ def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
 
     Python's C ``csv`` reader does the splitting; the raw text of a record is
     rebuilt from the physical lines the reader consumed for it. A text with a
-    CR outside a CRLF pair, or one the reader rejects (an unterminated quote,
-    an oversized field), continues in the exact scanner from the record where
+    CR outside a CRLF pair, or one the reader rejects (an unterminated quote),
+    continues in the exact scanner from the record where
     the reader stopped.
     """
     if text.startswith(_BOM):
@@ -101,6 +102,7 @@ def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
     lines = [line + "\n" for line in parts[:-1]]
     if parts[-1]:
         lines.append(parts[-1])
+    csv.field_size_limit(_LONGEST_FIELD)
     reader = csv.reader(lines)
     consumed, offset = 0, 0
     try:
@@ -223,8 +225,8 @@ def bind_columns(records: DataFrame, names: Sequence[str], keep: Sequence[str] =
 
 
 # Field grammars. Surrounding spaces are ignored; digits are ASCII only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]{1,2})?|\.[0-9]{1,2})$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]{1,2})?|\.[0-9]{1,2})\z"
 
 
 def parse_integer(col: Column, dtype: str = "bigint") -> Column:

@@ -27,6 +27,7 @@ is a copy and loses its atomicity.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,14 +62,23 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> None:
-    """Move a staged folder to its final name in one rename."""
+    """Move a staged folder or file to its final name in one rename; refuses a name that is taken."""
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
+    if fs.exists(dst):  # a rename would put the folder inside the other one
+        raise FileExistsError(f"{final} exists already; {staged} was not published")
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {staged} as {final}")
 
 
+def note_batches(spark: SparkSession, folder: str, batches: Iterable[str]) -> None:
+    """Record in a staged table folder which batches its rows include. Readers of the rows skip the notes."""
+    for batch in batches:
+        fs, path = _fs(spark, f"{folder}/_includes/{batch}")
+        fs.mkdirs(path)
+
+
 class BatchTable:
     """A table made of committed batches, each holding named parts."""
 
@@ -117,7 +127,7 @@ class VersionedTable:
     def has_version(self, number: int) -> bool:
         return exists(self.spark, f"{self.root}/versions/{number:09d}")
 
-    def commit(self, df: DataFrame, number: int | None = None) -> str:
+    def commit(self, df: DataFrame, number: int | None = None, includes: Iterable[str] = ()) -> str:
         """Write ``df`` as a snapshot and make it current.
 
         ``number`` defaults to one past the newest version; a stream passes
@@ -128,6 +138,7 @@ class VersionedTable:
             number = (versions[-1] + 1) if versions else 1
         staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.parquet(staged)
+        note_batches(self.spark, staged, includes)
         final = f"{self.root}/versions/{number:09d}"
         publish(self.spark, staged, final)
         return final
@@ -155,12 +166,18 @@ class KeyedTable:
     def has_changes(self, batch: int) -> bool:
         return exists(self.spark, self._changes_dir(batch))
 
-    def initialize(self, df: DataFrame) -> None:
-        """Start from ``df`` unless the table already exists."""
+    def initialize(self, df: DataFrame, includes: Iterable[str] = ()) -> None:
+        """Start from ``df``, which includes the given source batches, unless the table already exists."""
         if self.snapshots.current_path() is None:
-            self.snapshots.commit(df, 0)
+            self.snapshots.commit(df, 0, includes)
+
+    def included(self) -> set[str]:
+        """Source batches whose rows this table has taken in."""
+        folders = [f"{self.snapshots.root}/versions/{n:09d}" for n in self.snapshots.versions()]
+        folders += [f"{self.root}/changes/{name}" for name in list_dirs(self.spark, f"{self.root}/changes")]
+        return {batch for folder in folders for batch in list_dirs(self.spark, f"{folder}/_includes")}
 
-    def write_changes(self, changes: DataFrame, batch: int) -> None:
+    def write_changes(self, changes: DataFrame, batch: int, includes: Iterable[str] = ()) -> None:
         """Record batch ``batch``: rows replace their keys, and rows whose
         boolean ``_deleted`` column is true remove their key. Published atomically."""
         from pyspark.sql import functions as F
@@ -171,6 +188,7 @@ class KeyedTable:
             changes = changes.withColumn("_deleted", F.lit(False))
         staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
         changes.write.parquet(staged)
+        note_batches(self.spark, staged, includes)
         publish(self.spark, staged, self._changes_dir(batch))
 
     def pending(self) -> list[int]:
@@ -211,11 +229,11 @@ class KeyedTable:
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
         return old.join(new, same, "left_anti").unionByName(fresh)
 
-    def upsert(self, rows: DataFrame, compact_every: int = 20) -> int:
+    def upsert(self, rows: DataFrame, compact_every: int = 20, includes: Iterable[str] = ()) -> int:
         """Write ``rows`` as the next change set and return its number; once
         ``compact_every`` change sets are pending, fold them into a snapshot."""
         batch = self.next_batch()
-        self.write_changes(rows, batch)
+        self.write_changes(rows, batch, includes)
         if len(self.pending()) >= compact_every:
             self.compact(batch)
         return batch

@@ -30,7 +30,8 @@ def test_change_report_scans_invoices_once(spark, sf_small, capsys):
 
 def test_tier_at_issue_report_fills_in_one_window(spark, sf_small, capsys):
     plan = plan_of(report_jobs.report_tier_at_issue(spark, sf_small), capsys)
-    assert plan.count("Window [") == 1
+    assert plan.count("Window [last(_state") == 1  # over the rows
+    assert plan.count("Window [") == 2  # and one over what each partition hands on
     assert plan.count("Expand") == 1
 
 
