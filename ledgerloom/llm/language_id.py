@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.subwords import LONGEST, SubwordClassifier, draw_sample, fit
+from ledgerloom.llm.subwords import LONGEST, SubwordClassifier, draw_sample, fit_sample
 from ledgerloom.llm.words import text_bytes
 from ledgerloom.session import ship_package
 
@@ -34,8 +34,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """Fit the classifier on about ``subwords.PER_LABEL`` rows of each language in ``docs``."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
     sample, counts = draw_sample(rows.where(f"label is not null and octet_length(text) <= {LONGEST}"))
-    found = sample.orderBy("id", "text").toPandas()
-    return fit(found["text"].tolist(), found["label"].tolist(), counts)
+    return fit_sample(sample, counts)
 
 
 def language(model: SubwordClassifier, text: str | Column = "text") -> Column:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.subwords import LONGEST, SubwordClassifier, draw_sample, fit
+from ledgerloom.llm.subwords import LONGEST, SubwordClassifier, draw_sample, fit_sample
 from ledgerloom.session import ship_package
 
 
@@ -20,8 +20,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
     sample, counts = draw_sample(rows.where("label is not null"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(f"octet_length(text) <= {LONGEST}")
     # The sample holds a stated number of ids, so it can always be broadcast.
-    found = texts.join(F.broadcast(sample), "id").orderBy("id", "text").toPandas()
-    return fit(found["text"].tolist(), found["label"].tolist(), counts, words=True)
+    return fit_sample(texts.join(F.broadcast(sample), "id"), counts, words=True)
 
 
 def quality_score(model: SubwordClassifier, text: str | Column = "text") -> Column:

@@ -10,6 +10,7 @@ a sum over the whole text, whatever its length.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import hash_words, text_bytes
+from ledgerloom.session import ship_package
 
 ROWS = 1 << 17
 ORDERS = (2, 3, 4)
@@ -81,10 +83,24 @@ def draw_sample(rows: DataFrame, per_label: int = PER_LABEL) -> tuple[DataFrame,
     The choice depends on the ids alone, so reruns agree.
     """
     counts = rows.groupBy("label").agg(F.count("*").alias("_of")).where("label is not null")
-    sample = rows.join(counts, "label").where(F.expr(f"pmod(xxhash64(id, 7), _of) < {per_label}")).drop("_of")
+    # One row per label, which the driver gets as well; joined without moving any text.
+    sample = rows.join(F.broadcast(counts), "label").where(F.expr(f"pmod(xxhash64(id, 7), _of) < {per_label}")).drop("_of")
     return sample, {row["label"]: row["_of"] for row in counts.collect()}
 
 
+def fit_sample(sample: DataFrame, counts: dict, words: bool = False) -> SubwordClassifier:
+    """:func:`fit` on ``sample (id, label, text)`` in one task; only the model comes back to the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(((r["id"], r["text"], r["label"]) for b in batches for r in b.to_pylist()), key=lambda r: r[:2])
+        model = fit([text for _, text, _ in rows], [label for _, _, label in rows], counts, words)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    ship_package(sample.sparkSession)
+    found = sample.select("id", "text", "label").repartition(1).mapInArrow(learn, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit([], [], {}, words)
+
+
 def fit(
     texts: list[str], labels: list, counts: dict, words: bool = False, epochs: int = 4, rate: float = 0.2, seed: int = 0
 ) -> SubwordClassifier:
