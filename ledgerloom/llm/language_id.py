@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.subwords import LONGEST, SubwordClassifier, draw_sample, fit_sample
-from ledgerloom.llm.words import text_bytes
+from ledgerloom.llm.words import text_bytes, text_slices
 from ledgerloom.session import ship_package
 
 UNDETERMINED = "und"
@@ -20,12 +20,16 @@ _LETTER[65:91] = _LETTER[97:123] = True
 
 def has_letter(column: pa.Array) -> np.ndarray:
     """Whether each text holds a letter of any script."""
-    raw, offsets = text_bytes(column)
-    before = np.concatenate(([0], np.cumsum(_LETTER[raw])))
-    found = before[offsets[1:]] > before[offsets[:-1]]
-    for i in np.flatnonzero(~found & (offsets[1:] > offsets[:-1])):
-        found[i] = any(map(str.isalpha, raw[offsets[i] : offsets[i + 1]].tobytes().decode(errors="replace")))
-    return found
+    parts = [np.zeros(0, bool)]
+    for part in text_slices(pa.RecordBatch.from_arrays([column], names=["text"]), "text"):
+        raw, offsets = text_bytes(part.column("text"))
+        before = np.concatenate(([0], np.cumsum(_LETTER[raw], dtype=np.int32)))
+        found = before[offsets[1:]] > before[offsets[:-1]]
+        for i in np.flatnonzero(~found & (offsets[1:] > offsets[:-1])):
+            text = raw[offsets[i] : offsets[i + 1]].tobytes().decode(errors="replace")
+            found[i] = any(map(str.isalpha, text))
+        parts.append(found)
+    return np.concatenate(parts)
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> (

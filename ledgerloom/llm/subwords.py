@@ -119,7 +119,7 @@ def fit(
     examples = []
     for text in texts:
         found = [row for _, row in _features(pa.array([text]), words)]
-        row, count = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.int64), return_counts=True)
+        row, count = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.int32), return_counts=True)
         examples.append((row, (count / max(1, count.sum())).astype(np.float32)))
     order = rng.permutation(len(texts))
     kept, learned = order[: len(order) // 5], order[len(order) // 5 :]
