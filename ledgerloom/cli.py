@@ -2,14 +2,15 @@
 
     python -m ledgerloom.cli --invoices IN/invoices/ --tiers IN/tiers/ \\
         --output OUT/ [--levels all|requested|subtotals|by_tier|cube]
-        [--no-zero-fill] [--strict-lookup] [--drop-null-keys]
+        [--single-file] [--no-zero-fill] [--strict-lookup] [--drop-null-keys]
 
 or, on a cluster, ``spark-submit --py-files ledgerloom.zip ledgerloom/cli.py``
 with the same arguments.
 
 Input folders (or globs) hold CSV files with a header line naming the
 columns in any order. Rejected records go to OUT/quarantine, the report (six
-columns, header line, part files) to OUT/report.
+columns, header line, part files) to OUT/report; with --single-file it is one
+ordered file, OUT/report/report.csv.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         type=_levels,
         help=f"a preset ({', '.join(sorted(PRESETS))}) or level ids such as 0,3,7",
     )
+    parser.add_argument("--single-file", action="store_true", help="write the report as one file in presentation order")
     parser.add_argument("--no-zero-fill", action="store_true", help="leave a sum with no contributing row empty")
     parser.add_argument("--strict-lookup", action="store_true", help="fail when a counterparty lacks a single tier")
     parser.add_argument("--drop-null-keys", action="store_true", help="leave out rows without entity or counterparty")
@@ -55,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         args.tiers,
         args.output,
         args.levels,
+        args.single_file,
         fill=not args.no_zero_fill,
         strict_lookup=args.strict_lookup,
         drop_null_keys=args.drop_null_keys,

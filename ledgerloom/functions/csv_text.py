@@ -1,8 +1,9 @@
 """CSV text built from column expressions, in the common quoting dialect.
 
-Fields are separated by commas. A field holding a comma, a double quote, CR
-or LF is enclosed in double quotes with each inner quote doubled; any other
-field is written bare, spaces kept. A null is an empty field. Numbers are
+Fields are separated by commas, or by another single character. A field
+holding the separator, a double quote, CR or LF is enclosed in double quotes
+with each inner quote doubled; any other field is written bare, spaces kept.
+A null is an empty field, or the text given for missing values. Numbers are
 rendered by casting to text: integers as digits, decimals in plain notation
 with all of their scale. Everything stays inside Spark's generated code.
 """
@@ -14,26 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NEEDS_QUOTES = '[,"\\r\\n]'
 
-
-def csv_field(col: Column | str) -> Column:
+def csv_field(col: Column | str, separator: str = ",", missing: str = "") -> Column:
     """One column as a CSV field."""
-    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    text = F.coalesce((F.col(col) if isinstance(col, str) else col).cast("string"), F.lit(missing))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text), F.lit(""))
+    return F.when(text.rlike('["\\r\\n]') | text.contains(separator), quoted).otherwise(text)
 
 
-def csv_line(columns: Sequence[Column | str]) -> Column:
+def csv_line(columns: Sequence[Column | str], separator: str = ",", missing: str = "") -> Column:
     """The columns as one CSV record, without a line terminator."""
-    return F.concat_ws(",", *[csv_field(c) for c in columns])
+    return F.concat_ws(separator, *[csv_field(c, separator, missing) for c in columns])
 
 
-def csv_header(names: Sequence[str]) -> str:
+def csv_header(names: Sequence[str], separator: str = ",") -> str:
     """Header record for ``names``, quoted by the same rules."""
     out = []
     for name in names:
-        if any(ch in name for ch in ',"\r\n'):
+        if any(ch in name for ch in (separator, '"', "\r", "\n")):
             name = '"' + name.replace('"', '""') + '"'
         out.append(name)
-    return ",".join(out)
+    return separator.join(out)

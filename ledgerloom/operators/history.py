@@ -25,8 +25,15 @@ ISSUED_AT = "issued_at"
 
 def duplicate_ids(invoices: DataFrame, key: str = INVOICE_ID) -> DataFrame:
     """Invoice numbers occurring in two or more rows, with their row count and
-    the number of distinct rows among them (null equal to null)."""
-    distinct_rows = invoices.groupBy(*invoices.columns).agg(F.count("*").alias("_n"))
+    the number of distinct rows among them (null equal to null).
+
+    Rows of one invoice number are told apart by a 128-bit hash of their other
+    columns, so the shuffle carries three numbers a row, whatever the columns.
+    """
+    # a hash passes over nulls, so each column goes in with its null flag
+    others = [part for c in invoices.columns if c != key for part in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *others).alias(f"_h{seed}") for seed in (1, 2)]
+    distinct_rows = invoices.select(key, *hashes).groupBy(key, "_h1", "_h2").agg(F.count("*").alias("_n"))
     return (
         distinct_rows.groupBy(key)
         .agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows"))

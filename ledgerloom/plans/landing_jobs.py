@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import history, measures
+from ledgerloom.operators import history, measures, subtotals
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources import csv_io, invoice_files
@@ -371,14 +371,15 @@ def _file_contents(spark: SparkSession, source) -> DataFrame:
 
 
 def run_file_report(
-    spark: SparkSession, invoice_files_in, tier_files_in, output: str, levels="all", **options
+    spark: SparkSession, invoice_files_in, tier_files_in, output: str, levels="all", single_file: bool = False, **options
 ) -> DataFrame:
     """Report from delivered files to CSV.
 
     ``invoice_files_in`` and ``tier_files_in`` are folders (or globs) of CSV
     files, or frames of file contents; ``output`` receives ``report/`` (CSV
     with a header, six columns) and ``quarantine/`` (rejected records with
-    file, record number, reason and raw text). ``options`` go to
+    file, record number, reason and raw text). With ``single_file`` the report
+    is one file, ``report/report.csv``, in presentation order. ``options`` go to
     ``report.invoice_report`` (``fill``, ``strict_lookup``, ``drop_null_keys``).
     Returns the report with gid.
     """
@@ -389,7 +390,10 @@ def run_file_report(
     tiers = invoice_files.typed_tiers(records.where(F.col("kind") == invoice_files.TIERS))
     invoice_files.quarantined(records).write.parquet(f"{output}/quarantine")
     rows = report.invoice_report(invoices, tiers, levels, **options).checkpoint(eager=True)
-    csv_io.write_csv(rows.select(*report.REPORT_COLUMNS), f"{output}/report")
+    if single_file:
+        csv_io.write_single_csv(rows, f"{output}/report", report.REPORT_COLUMNS, subtotals.presentation_order())
+    else:
+        csv_io.write_csv(rows.select(*report.REPORT_COLUMNS), f"{output}/report")
     return rows
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import utc_month
-from ledgerloom.functions.csv_text import csv_line
+from ledgerloom.functions.csv_text import csv_header, csv_line
 from ledgerloom.operators import history, lookup, measures, ordering, subtotals
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
@@ -110,7 +110,9 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = invoices.withColumn("issue_month", utc_month("issued_at"))
     rows = report.invoice_report(dated, tiers, by=["issue_month"])
     out = fresh_dir(spark, "monthly_report")
-    rows.write.partitionBy("issue_month").parquet(out)
+    # each month's rows meet in few tasks, so a month gets few files; a large month is split by size
+    by_month = spark.sql("SELECT /*+ REBALANCE(issue_month) */ * FROM {rows}", rows=rows)
+    by_month.write.partitionBy("issue_month").parquet(out)
     # the written table is the result: one materialization, read back with
     # the month restored from the folder names
     written = spark.read.schema(rows.schema).parquet(out)
@@ -147,26 +149,31 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full report once, observing flow metrics as rows pass by.
 
-    Metrics are gathered by taps on the invoice rows and on the finished
-    report during the same job that writes the report; they are logged and
-    returned as one row.
+    Metrics are gathered by taps on the summarised invoices and on the
+    finished report during the same job that writes the report; they are
+    logged and returned as one row.
     """
     from ledgerloom.operators.tap import logged, tap
 
     invoices, tiers = _inputs(spark, data_dir)
     value_type = measures.total_type(invoices.schema["value"].dataType)
-    tier_of = lookup.lowest_tier(tiers).select("counter_party", F.col("tier").alias("_tier"))
-    flagged = invoices.join(tier_of, "counter_party", "left")
+    # row counts travel with the per-pair summary, so only that is joined to the lookup
+    per_pair = invoices.groupBy("legal_entity", "counter_party").agg(
+        *measures.measure_columns(), F.count("*").alias("_rows")
+    )
+    arap, accr = (measures.STATUS_MEASURES[status] for status in (measures.ARAP, measures.ACCR))
+    null_key = F.col("legal_entity").isNull() | F.col("counter_party").isNull()
     seen, on_invoices = tap(
-        flagged,
+        lookup.attach_lowest_tier(per_pair, tiers),
         "invoices",
-        invoice_rows=F.count(F.lit(1)),
-        arap_total=F.sum(measures.status_value(measures.ARAP)).cast(value_type),
-        accr_total=F.sum(measures.status_value(measures.ACCR)).cast(value_type),
-        untiered_rows=F.count_if(F.col("_tier").isNull()),
-        null_key_rows=F.count_if(F.col("legal_entity").isNull() | F.col("counter_party").isNull()),
+        invoice_rows=F.sum("_rows"),
+        arap_total=F.sum(arap).cast(value_type),
+        accr_total=F.sum(accr).cast(value_type),
+        untiered_rows=F.sum(F.when(F.col("tier").isNull(), F.col("_rows"))),
+        null_key_rows=F.sum(F.when(null_key, F.col("_rows"))),
     )
-    rows, on_report = tap(report.invoice_report(seen.drop("_tier"), tiers), "report", report_rows=F.count(F.lit(1)))
+    totals = measures.fill_zero(subtotals.subtotals(seen, "all"), list(measures.STATUS_MEASURES.values()), value_type)
+    rows, on_report = tap(totals, "report", report_rows=F.count(F.lit(1)))
     write_report_csv(rows, fresh_dir(spark, "observed_report"))
     metrics = {**logged(on_invoices, "invoice rows read"), **logged(on_report, "report rows written")}
     vt = value_type.simpleString()
@@ -224,23 +231,13 @@ def tier_report_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _single_file_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the one CSV file under ``path``, numbered from 0 for the header."""
-    from ledgerloom.sources import landing
-
-    files = spark.read.text(path, wholetext=True).select(
-        F.lit(path).alias("file_name"), F.col("value").alias("content")
-    )
-    return landing.split_records(files, keep_header=True).select(
-        F.col("record_no").cast("bigint").alias("record_no"), F.col("raw").alias("record")
-    )
-
-
 def report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full report as one ordered CSV file and return its records."""
-    rows = report.invoice_report(*_inputs(spark, data_dir))
-    written = csv_io.write_single_csv(rows, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, subtotals.presentation_order())
-    return _single_file_records(spark, written)
+    """Write the full report as one ordered CSV file and return its records,
+    numbered by their place in the file from 0 for the header."""
+    numbered = report_ordered(spark, data_dir)
+    csv_io.write_single_csv(numbered, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, [F.col("row_no")])
+    head = spark.createDataFrame([(0, csv_header(REPORT_COLUMNS))], "record_no bigint, record string")
+    return head.unionByName(numbered.select(F.col("row_no").alias("record_no"), csv_line(REPORT_COLUMNS).alias("record")))
 
 
 def subtotal_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:

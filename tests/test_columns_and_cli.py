@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.functions.csv_text import csv_header, csv_line
 from ledgerloom.operators.columns import conform_to, promote_integer_columns
 from tests import sample
 from decimal import Decimal
@@ -50,6 +51,26 @@ def test_cli_writes_report_from_csv_folders(spark):
     assert [(q["record_no"], q["reason"]) for q in quarantine] == [(19, "rating")]
 
 
+def test_cli_writes_one_ordered_file(spark):
+    base = tempfile.mkdtemp(prefix="ledgerloom-cli-")
+    os.makedirs(f"{base}/inv")
+    os.makedirs(f"{base}/tiers")
+    with open(f"{base}/inv/a.csv", "w") as fh:
+        fh.write("invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,2,ARAP,10\n")
+    with open(f"{base}/tiers/t.csv", "w") as fh:
+        fh.write("counter_party,tier\nC1,1\n")
+    cli.main(["--invoices", f"{base}/inv", "--tiers", f"{base}/tiers", "--output", f"{base}/out", "--levels", "0,7", "--single-file"])
+    with open(f"{base}/out/report/report.csv") as fh:
+        assert fh.read().splitlines()[1:] == ["L1,C1,1,2,10.00,0.00", "Total,Total,Total,2,10.00,0.00"]
+
+
+def test_csv_line_with_another_separator_and_missing_value(spark):
+    df = spark.createDataFrame([("a;b", "c,d", None, "")], "w string, x string, y string, z string")
+    assert df.select(csv_line(df.columns, separator=";", missing="NA")).first()[0] == '"a;b";c,d;NA;'
+    assert df.select(csv_line(df.columns)).first()[0] == 'a;b,"c,d",,'
+    assert csv_header(["a;b", "c,d"], separator=";") == '"a;b";c,d'
+
+
 def test_cli_strict_lookup_refuses_a_missing_tier(spark):
     from ledgerloom.operators.lookup import TierLookupError
 

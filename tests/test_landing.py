@@ -135,6 +135,14 @@ def test_parse_numbers_grammar(spark):
     ]
 
 
+def test_numbers_followed_by_a_line_break_are_not_numbers(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("7\n",), ("7\r\n",), ("\n7",), ("7.5\n",)], "t string")
+    out = df.select(landing.parse_integer(F.col("t")), landing.parse_decimal(F.col("t"))).collect()
+    assert {tuple(r) for r in out} == {(None, None)}
+
+
 def test_tier_file_conflicts_are_written(spark, data_dir):
     from ledgerloom.plans.landing_jobs import tier_conflicts_in_files
 
