@@ -9,7 +9,7 @@ ordering columns, combined map-side) and one outer join with the start state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookup import KEY, TIER, lowest_tier
@@ -42,3 +42,39 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: str = KEY) -> DataF
 def tiers_after_changes(tiers: DataFrame, changes: DataFrame) -> DataFrame:
     """Start from the lowest tier per counterparty, then apply every change."""
     return apply_changes(lowest_tier(tiers), changes)
+
+
+def tier_states(changes: DataFrame) -> DataFrame:
+    """The lookup state each change instant leaves: per counterparty and
+    ``changed_at``, the change with the highest ``change_id`` decides."""
+    known = changes.where(F.col("op").isin(UPSERT, DELETE))
+    last = F.max(F.struct("change_id", "op", TIER)).alias("_c")
+    return known.groupBy(KEY, "changed_at").agg(last).select(
+        KEY,
+        "changed_at",
+        (F.col("_c.op") == DELETE).alias("deleted"),
+        F.col(f"_c.{TIER}").alias(TIER),
+    )
+
+
+def tier_periods(tiers: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(counter_party, tier, valid_from, valid_to)``: every period in which a counterparty held one tier.
+
+    ``valid_from`` is null for a tier held from the start, ``valid_to`` for one
+    still held. A deleted entry leaves a gap; a change to the tier already held
+    starts no new period. The windows hold the changes of one counterparty, of
+    which there are few, never its invoices.
+    """
+    start = lowest_tier(tiers).select(
+        KEY, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(False).alias("deleted"), TIER
+    )
+    in_turn = Window.partitionBy(KEY).orderBy(F.col("changed_at").asc_nulls_first())
+    held = F.struct("deleted", F.when(~F.col("deleted"), F.col(TIER)).alias(TIER))
+    turns = (
+        start.unionByName(tier_states(changes))
+        .withColumn("_held", held)
+        .withColumn("_before", F.lag("_held").over(in_turn))
+        .where(~F.col("_held").eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.lead("changed_at").over(in_turn))
+    )
+    return turns.where(~F.col("deleted")).select(KEY, TIER, F.col("changed_at").alias("valid_from"), "valid_to")

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.csv_text import csv_line
 from ledgerloom.operators import history, measures, subtotals
 from ledgerloom.plans import report
 from ledgerloom.session import fresh_dir
 from ledgerloom.sources import csv_io, invoice_files
+from ledgerloom.sources.landing import column_of, has_column, well_formed
 from ledgerloom.sources.store import BatchTable, KeyedTable, exists, publish
 from ledgerloom.sources.tables import (
     INVOICE_COLUMNS,
@@ -59,6 +62,27 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_files.conformed(_records(spark, data_dir))
 
 
+def export_csv_dialect(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = INVOICE_FILE_COLUMNS, separator: str = ";",
+    quote: str = '"', missing: str = "n/a", discard_extras: bool = True,
+) -> DataFrame:
+    """Well-formed invoice-file records as lines in another system's CSV dialect.
+
+    A column that the file lacks holds ``missing``; an empty field stays empty.
+    Columns outside ``columns`` are left out. With ``discard_extras`` off, a
+    file that has any, even without records, stops the job.
+    """
+    if not discard_extras:
+        headers = invoice_files.file_records(read_landing_files(spark, data_dir), invoice_files.INVOICES, keep_header=True)
+        extras = F.array_except("header", F.array(*[F.lit(c) for c in columns]))
+        if found := headers.where(F.size(extras) > 0).select("file_name", extras.alias("extras")).first():
+            raise ValueError(f"{found.file_name} has columns outside the export: {found.extras}")
+    fields = [F.when(has_column(c), column_of(c)).otherwise(F.lit(missing)) for c in columns]
+    return _records(spark, data_dir).where(well_formed()).select(
+        "file_name", "record_no", csv_line(fields, separator, quote=quote).alias("line")
+    )
+
+
 def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected invoice-file records with the first failed check; the records,
     raw text included, are also written to a quarantine folder."""

@@ -231,13 +231,17 @@ def tier_report_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_file_records(numbered: DataFrame) -> DataFrame:
+    """The records of the single report file, numbered by their place in it from 0 for the header."""
+    head = numbered.sparkSession.createDataFrame([(0, csv_header(REPORT_COLUMNS))], "record_no bigint, record string")
+    return head.unionByName(numbered.select(F.col("row_no").alias("record_no"), csv_line(REPORT_COLUMNS).alias("record")))
+
+
 def report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full report as one ordered CSV file and return its records,
-    numbered by their place in the file from 0 for the header."""
+    """Write the full report as one ordered CSV file and return its records."""
     numbered = report_ordered(spark, data_dir)
     csv_io.write_single_csv(numbered, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, [F.col("row_no")])
-    head = spark.createDataFrame([(0, csv_header(REPORT_COLUMNS))], "record_no bigint, record string")
-    return head.unionByName(numbered.select(F.col("row_no").alias("record_no"), csv_line(REPORT_COLUMNS).alias("record")))
+    return report_file_records(numbered)
 
 
 def subtotal_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,21 +333,6 @@ CURRENT_INVOICES_REPORT_SQL = report.report_sql(
 )
 
 
-def tier_states(changes: DataFrame) -> DataFrame:
-    """The lookup state each change instant leaves: per counterparty and
-    ``changed_at``, the change with the highest ``change_id`` decides."""
-    from ledgerloom.operators.tier_changes import DELETE, UPSERT
-
-    known = changes.where(F.col("op").isin(UPSERT, DELETE))
-    last = F.max(F.struct("change_id", "op", "tier")).alias("_c")
-    return known.groupBy("counter_party", "changed_at").agg(last).select(
-        "counter_party",
-        "changed_at",
-        (F.col("_c.op") == DELETE).alias("deleted"),
-        F.col("_c.tier").alias("tier"),
-    )
-
-
 def report_tier_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report where each invoice takes the tier its counterparty had
     when the invoice was issued.
@@ -362,7 +351,7 @@ def report_tier_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, tiers = _inputs(spark, data_dir)
     changes = read_tier_changes(spark, data_dir)
     value_type = invoices.schema["value"].dataType
-    states = tier_states(changes)
+    states = tier_changes.tier_states(changes)
     by_time = measures.summarize(invoices, ["legal_entity", "counter_party", "issued_at"])
     # only counterparties named in the change feed need the as-of lookup;
     # every other one keeps its starting tier at all times

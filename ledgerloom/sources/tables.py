@@ -31,6 +31,13 @@ TIER_CHANGE_COLUMNS = {
     "op": "string",
     "changed_at": "timestamp",
 }
+PAYMENT_COLUMNS = {
+    "payment_id": "bigint",
+    "counter_party": "string",
+    "invoice_id": "bigint",
+    "amount": "decimal(18,2)",
+    "paid_on": "date",
+}
 LANDING_COLUMNS = {
     "file_name": "string",
     "kind": "string",
@@ -60,5 +67,9 @@ def read_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tier_changes", TIER_CHANGE_COLUMNS)
 
 
+def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "payments", PAYMENT_COLUMNS)
+
+
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files", LANDING_COLUMNS)

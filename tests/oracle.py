@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("invoices", "tiers", "tier_changes", "landing_files", "orders", "customer", "lineitem", "supplier")
+TABLES = ("invoices", "tiers", "tier_changes", "landing_files", "payments", "orders", "customer", "lineitem", "supplier")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

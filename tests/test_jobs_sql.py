@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import history_jobs, lookup_jobs, report, report_jobs, summary_jobs
+from ledgerloom.plans import history_jobs, lookup_jobs, payment_jobs, report, report_jobs, summary_jobs
 from tests import oracle
 
 CASES = [
@@ -43,6 +43,9 @@ CASES = [
     (report_jobs.report_changes_since_cutoff, report_jobs.REPORT_CHANGES_SINCE_CUTOFF_SQL),
     (history_jobs.receivables_aging, history_jobs.RECEIVABLES_AGING_SQL),
     (report_jobs.report_tier_at_issue, report_jobs.REPORT_TIER_AT_ISSUE_SQL),
+    (lookup_jobs.tier_history, lookup_jobs.TIER_HISTORY_SQL),
+    (payment_jobs.counterparty_statement, payment_jobs.COUNTERPARTY_STATEMENT_SQL),
+    (payment_jobs.payment_allocation, payment_jobs.PAYMENT_ALLOCATION_SQL),
 ]
 
 

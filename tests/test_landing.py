@@ -1,3 +1,5 @@
+import csv
+import io
 from collections import Counter
 from decimal import Decimal
 
@@ -157,3 +159,21 @@ def test_tier_file_conflicts_are_written(spark, data_dir):
                 if tier is not None:
                     per_cp.setdefault(ref.bind(h, f, "counter_party"), set()).add(tier)
     assert got == {cp: sorted(ts) for cp, ts in per_cp.items() if len(ts) >= 2}
+
+
+def test_export_reads_back_in_its_dialect(spark, data_dir):
+    columns = ["value", "status", "comment", "counter_party", "rating"]
+    lines = landing_jobs.export_csv_dialect(spark, data_dir, columns, separator="|", quote="'", missing="it's n/a").collect()
+    got = {(r.file_name, r.record_no): next(csv.reader(io.StringIO(r.line, newline=""), delimiter="|", quotechar="'")) for r in lines}
+    want = {}
+    for name, _, content in files(data_dir, "invoices"):
+        _, recs = ref.records(content)
+        for n, h, f in recs:
+            if len(h) == len(f):
+                want[name, n] = [(ref.bind(h, f, c) or "") if c in h else "it's n/a" for c in columns]
+    assert got == want
+
+
+def test_export_refuses_columns_it_would_drop(spark, data_dir):
+    with pytest.raises(ValueError, match="comment"):
+        landing_jobs.export_csv_dialect(spark, data_dir, discard_extras=False)
