@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tables import keep
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node either links to one other node or is only linked to."""
+    up, down = (links.select(F.col(end).alias("node"), F.lit(n).alias("up")) for end, n in (("u", 1), ("v", 0)))
+    ends = up.unionByName(down).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return not ends.agg(F.bool_or(F.expr("up > 1 or (up = 1 and n > 1)"))).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; the smallest node names the component.
 
-    Alternates two steps until nothing changes: every node hands its larger
+    Alternates two steps until all links lead straight to the smallest node: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours too. The number
     of rounds grows with the logarithm of the longest path. Every step is an
     aggregate and a join, so a node with very many neighbours is split among tasks.
@@ -19,12 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = keep(
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         upward = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

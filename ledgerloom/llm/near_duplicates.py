@@ -285,7 +285,7 @@ def _link(nodes: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     )
     tiled = state.withColumn("tile", F.expr(f"pmod(xxhash64(node, 1), ceil(members / {TILE}))"))
     todo = state.select("node", "block", "members").withColumn("left", F.col("members"))
-    compared, edges = None, None
+    compared, groups = None, None
     while True:
         chosen = keep(todo.where(F.expr(f"pmod(xxhash64(node, 2), left) < {HUBS}")).select("node"), "hubs")
         hubs = state.join(chosen, "node").select(
@@ -298,8 +298,8 @@ def _link(nodes: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
             "links",
         )
         compared = chosen if compared is None else compared.unionByName(chosen)
-        edges = found if edges is None else edges.unionByName(found)
-        groups = keep(connected_components(edges), "groups")
+        known = found if groups is None else found.unionByName(groups.toDF("a", "b"))
+        groups = keep(connected_components(known), "groups")
         # Only blocks with more nodes than hubs can have pairs that were not compared.
         large = state.where(F.col("members") > HUBS).select("node", "block", "members").join(groups, "node", "left")
         large = large.withColumn("component", F.coalesce("component", "node"))
