@@ -1,14 +1,17 @@
 """Benchmark questions quoted in documents, also with other numbers, names or units.
 
-Both sides become templates: words lower-cased and without outer punctuation,
-numbers, names and units replaced by a placeholder of their type. Windows of
-template words are joined by hash. An item counts as quoted when enough of its
-windows occur in the document and the placeholders are filled consistently:
-a value that recurs in the item must be replaced by one value throughout.
+Words are compared lower-cased and without outer punctuation. Both sides also
+become templates, with numbers, names and units replaced by a placeholder of
+their type. Windows of plain words and windows of template words are joined by
+hash. An item counts as quoted when enough of its windows of either kind occur
+in the document and the placeholders are filled consistently: a value that
+recurs in the item must be replaced by one value throughout. Plain windows find
+copies in capitals or small letters, where names cannot be told from other words.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +35,7 @@ UNITS = (
     "minutes hour hours day days week weeks month months year years dollar dollars cent cents euro euros percent degrees"
 )
 
+_CAPITALS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if c != c.casefold()) + "]+")
 _CORE = np.zeros(256, bool)
 _CORE[48:58] = _CORE[65:91] = _CORE[97:123] = _CORE[128:] = True
 _SENTENCE_END = np.zeros(256, bool)
@@ -63,85 +67,126 @@ def _trim(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return first, end, kinds
 
 
+def _small_letters(column: pa.Array) -> pa.Array:
+    """Lower-case all letters but A-Z, which tell names and are lower-cased when words are hashed."""
+    texts = column.to_pylist()
+    return pa.array(
+        [t if t is None or t.isascii() else _CAPITALS.sub(lambda m: m[0].casefold(), t) for t in texts], pa.large_string()
+    )
+
+
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word offsets of each text, each word's hash, and the hash with typed words made alike."""
-    offsets, words, kinds = hash_trimmed_words(column, True, _trim)
+    offsets, words, kinds = hash_trimmed_words(_small_letters(column), True, _trim)
     kinds = np.where((kinds != NUMBER) & np.isin(words, _UNITS), UNIT, kinds)
     kinds = np.where(np.isin(words, _NUMBER_WORDS), NUMBER, kinds)
     return offsets, words, np.where(kinds > 0, kinds.astype(np.uint64), words)
 
 
 @dataclass
-class BenchmarkIndex:
-    """Template windows of some benchmark items, sorted by hash."""
+class Windows:
+    """Windows of one kind of some benchmark items, sorted by hash."""
 
-    ids: list
-    words: list[np.ndarray]
-    slots: list[np.ndarray]
     keys: np.ndarray
     items: np.ndarray
     places: np.ndarray
     counts: np.ndarray  # windows of each item
+
+    @classmethod
+    def build(cls, keys: list[np.ndarray], places: list[np.ndarray]) -> Windows:
+        """From the hashes and places of each item's windows."""
+        counts = np.array([len(x) for x in keys], int)
+        joined = np.concatenate([*keys, np.zeros(0, np.uint64)])
+        order = np.argsort(joined, kind="stable")
+        items = np.repeat(np.arange(len(keys)), counts)
+        return cls(joined[order], items[order], np.concatenate([*places, np.zeros(0, int)])[order], counts)
+
+    def occurring(self, offsets: np.ndarray, terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``terms`` windows of these ``lengths`` begin that are held here, and their hashes."""
+        marks = np.zeros(1 << 16, bool)  # most windows are told apart by 16 bits
+        marks[(self.keys >> np.uint64(48)).astype(int)] = True
+        hits, keys = [np.zeros(0, int)], [terms[:0]]
+        for n in lengths:
+            grams = hash_ngrams(terms, int(n))
+            maybe = np.flatnonzero(marks[(grams >> np.uint64(48)).astype(np.int64)])
+            maybe = maybe[np.isin(grams[maybe], self.keys)]
+            text = np.searchsorted(offsets, maybe, side="right") - 1
+            maybe = maybe[maybe + n <= offsets[text + 1]]
+            hits.append(maybe)
+            keys.append(grams[maybe])
+        hit, key = np.concatenate(hits), np.concatenate(keys)
+        order = np.argsort(hit, kind="stable")
+        return hit[order], key[order]
+
+
+@dataclass
+class BenchmarkIndex:
+    """The windows of some benchmark items, of plain words and of template words."""
+
+    ids: list
+    words: list[np.ndarray]
+    slots: list[np.ndarray]
     lengths: np.ndarray  # words of each item's windows
+    plain: Windows
+    typed: Windows
 
     @classmethod
     def build(cls, ids: list, texts: list[str], window: int = WINDOW) -> BenchmarkIndex:
-        """Windows made mostly of placeholders say little and are left out; an item of fewer words is one window."""
+        """An item of fewer words is one window. Windows made mostly of placeholders say little and are held as plain words only."""
         offsets, words, forms = templates(pa.array(texts, pa.string()))
-        keys, items, places = [], [], []
-        own, slots, counts, lengths = [], [], [], []
-        for k, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+        own, slots, lengths = [], [], []
+        plain, typed = ([], []), ([], [])
+        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
             n = int(min(window, end - start))
-            typed = forms[start:end] <= UNIT
+            slot = forms[start:end] <= UNIT
             own.append(words[start:end])
-            slots.append(typed)
+            slots.append(slot)
             lengths.append(n)
-            found = hash_ngrams(forms[start:end], n) if n else words[:0]
-            held = np.concatenate(([0], np.cumsum(typed)))
+            found = hash_ngrams(words[start:end], n) if n else words[:0]
+            plain[0].append(found)
+            plain[1].append(np.arange(len(found)))
+            held = np.concatenate(([0], np.cumsum(slot)))
             telling = np.flatnonzero(2 * (held[n:] - held[: len(held) - n]) <= n)[: len(found)] if n else np.zeros(0, int)
-            counts.append(len(telling))
-            keys.append(found[telling])
-            items.append(np.full(len(telling), k))
-            places.append(telling)
-        keys = np.concatenate([*keys, words[:0]])
-        order = np.argsort(keys, kind="stable")
-        joined = [np.concatenate([*x, np.zeros(0, int)])[order] for x in (items, places)]
-        return cls(ids, own, slots, keys[order], *joined, np.array(counts), np.array(lengths))
-
-    def quoted(self, words: np.ndarray, forms: np.ndarray, at: np.ndarray, key: np.ndarray) -> list[dict]:
-        """Items quoted by one document, given its windows that occur in the index."""
-        low, high = np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, side="right")
+            typed[0].append(hash_ngrams(forms[start:end], n)[telling] if n else found)
+            typed[1].append(telling)
+        return cls(ids, own, slots, np.array(lengths, int), Windows.build(*plain), Windows.build(*typed))
+
+    def quoted(self, words: np.ndarray, windows: Windows, at: np.ndarray, key: np.ndarray) -> dict[int, dict]:
+        """Items quoted by one document, given those of its windows that occur in ``windows``."""
+        low, high = np.searchsorted(windows.keys, key), np.searchsorted(windows.keys, key, side="right")
         spans = high - low
         hit = np.repeat(low - np.concatenate(([0], np.cumsum(spans)[:-1])), spans) + np.arange(spans.sum())
-        at, items, places = np.repeat(at, spans), self.items[hit], self.places[hit]
-        found = []
+        at, items, places = np.repeat(at, spans), windows.items[hit], windows.places[hit]
+        found = {}
         for item in np.unique(items):
             mine = items == item
             place, first = np.unique(places[mine], return_index=True)
-            share = len(place) / self.counts[item]
-            if share < LEAST_SHARE:
-                continue
-            here, n = at[mine][first], int(self.lengths[item])
-            inside = (place[:, None] + np.arange(n)).ravel(), (here[:, None] + np.arange(n)).ravel()
-            slot = self.slots[item][inside[0]]
-            pairs = {
-                (int(a), int(p)): int(b)
-                for a, p, b in zip(self.words[item][inside[0]][slot], inside[0][slot], words[inside[1]][slot], strict=True)
-            }
-            values: dict[int, list[int]] = {}
-            for (value, _), filled in pairs.items():
-                values.setdefault(value, []).append(filled)
-            recurring = [filled for filled in values.values() if len(filled) > 1]
-            agreeing = sum(max(map(filled.count, filled)) for filled in recurring)
-            if agreeing < LEAST_CONSISTENT * sum(map(len, recurring)):
-                continue
-            found.append({
-                "item_id": self.ids[item], "share": share, "first_word": int(here.min()),
-                "last_word": int(here.max()) + n - 1, "slots": len(pairs),
-                "changed_slots": sum(filled != value for (value, _), filled in pairs.items()),
-            })
+            share = len(place) / windows.counts[item]
+            if share >= LEAST_SHARE and (quote := self._quote(item, share, place, at[mine][first], words)):
+                found[item] = quote
         return found
 
+    def _quote(self, item: int, share: float, place: np.ndarray, here: np.ndarray, words: np.ndarray) -> dict | None:
+        """The quote whose windows stand at ``place`` in the item and ``here`` in the document, if it is consistent."""
+        n = int(self.lengths[item])
+        filled = np.zeros(len(self.words[item]), np.uint64)
+        seen = np.zeros(len(filled), bool)
+        inside = (place[:, None] + np.arange(n)).ravel()
+        filled[inside] = words[(here[:, None] + np.arange(n)).ravel()]
+        seen[inside] = True
+        slot = seen & self.slots[item]
+        values: dict[int, list[int]] = {}
+        for value, other in zip(self.words[item][slot].tolist(), filled[slot].tolist(), strict=True):
+            values.setdefault(value, []).append(other)
+        recurring = [others for others in values.values() if len(others) > 1]
+        agreeing = sum(max(map(others.count, others)) for others in recurring)
+        if agreeing < LEAST_CONSISTENT * sum(map(len, recurring)):
+            return None
+        return {
+            "item_id": self.ids[item], "share": share, "first_word": int(here.min()), "last_word": int(here.max()) + n - 1,
+            "slots": int(slot.sum()), "changed_slots": int((filled != self.words[item])[slot].sum()),
+        }
+
 
 QUOTES = (
     "array<struct<item_id: bigint, share: double, first_word: bigint, last_word: bigint, slots: int, changed_slots: int>>"
@@ -158,29 +203,20 @@ def quoted_items(index: BenchmarkIndex, text: str | Column = "text") -> Column:
     @F.arrow_udf(QUOTES)
     def find(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = []
-        marks = np.zeros(1 << 16, bool)  # most windows are told apart by 16 bits
-        marks[(index.keys >> np.uint64(48)).astype(int)] = True
+        lengths = np.unique(index.lengths[index.lengths > 0])
         for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
             offsets, words, forms = templates(part.column("text"))
-            hits, keys = [], []
-            for n in np.unique(index.lengths[index.lengths > 0]):
-                grams = hash_ngrams(forms, int(n))
-                maybe = np.flatnonzero(marks[(grams >> np.uint64(48)).astype(np.int64)])
-                maybe = maybe[np.isin(grams[maybe], index.keys)]
-                text = np.searchsorted(offsets, maybe, side="right") - 1
-                maybe = maybe[maybe + n <= offsets[text + 1]]
-                hits.append(maybe)
-                keys.append(grams[maybe])
-            hit, key = np.concatenate([*hits, np.zeros(0, int)]), np.concatenate([*keys, words[:0]])
-            order = np.argsort(hit, kind="stable")
-            hit, key = hit[order], key[order]
-            cuts = np.searchsorted(hit, offsets)
-            for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                span = slice(offsets[k], offsets[k + 1])
-                out.append(
-                    index.quoted(words[span], forms[span], hit[start:end] - offsets[k], key[start:end])
-                    if end > start else []
-                )
+            quotes: list[dict[int, dict]] = [{} for _ in range(len(part))]
+            for windows, terms in ((index.plain, words), (index.typed, forms)):
+                hit, key = windows.occurring(offsets, terms, lengths)
+                cuts = np.searchsorted(hit, offsets)
+                for k in np.flatnonzero(np.diff(cuts)):
+                    mine = slice(cuts[k], cuts[k + 1])
+                    found = index.quoted(words[offsets[k] : offsets[k + 1]], windows, hit[mine] - offsets[k], key[mine])
+                    for item, quote in found.items():
+                        if item not in quotes[k] or quote["share"] > quotes[k][item]["share"]:
+                            quotes[k][item] = quote
+            out.extend([found[item] for item in sorted(found)] for found in quotes)
         return pa.array(out, pa.list_(_QUOTE))
 
     return find(text)

@@ -63,6 +63,15 @@ def test_changed_questions_are_caught_when_consistent(spark):
     assert none.where("size(quotes) > 0").count() == 0
 
 
+def test_questions_are_caught_in_capitals_and_small_letters(spark):
+    # Made-up benchmark question.
+    asked = "On the way to École Été, Anna met Bob, Carla, Émile and Straße of the Lyon Chess Club near the old river port."
+    benchmark = spark.createDataFrame([(7, asked)], "item_id bigint, text string")
+    docs = documents(spark, [(1, asked), (2, "SO: " + asked.upper()), (3, asked.lower()), (4, "THE OLD RIVER PORT")])
+    found = decontamination.find_quotes(docs, benchmark).where("size(quotes) > 0")
+    assert {r["doc_id"]: r["quotes"][0]["share"] for r in found.collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_urls(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     cases = {

@@ -16,8 +16,8 @@ def test_stages_keep_clean_documents(spark, sf_dir):
     assert kept.columns == columns and kept.count() >= 0.99 * total
     single = corpus_pipeline.one_of_each_group(spark, docs, sf_dir)
     assert single.columns == columns and 0 < single.count() < total
-    benchmark = [r["text"] for r in spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")).collect()]
-    quoting = {r["doc_id"] for r in docs.select("doc_id", "text").collect() if any(b in r["text"] for b in benchmark)}
+    benchmark = [r["text"].lower() for r in spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")).collect()]
+    quoting = {r["doc_id"] for r in docs.select("doc_id", "text").collect() if any(b in r["text"].lower() for b in benchmark)}
     clean = corpus_pipeline.without_benchmarks(spark, docs, sf_dir)
     assert {r["doc_id"] for r in docs.select("doc_id").subtract(clean.select("doc_id")).collect()} == quoting
     final = corpus_pipeline.run(spark, sf_dir)
