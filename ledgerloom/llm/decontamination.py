@@ -11,7 +11,7 @@ copies in capitals or small letters, where names cannot be told from other words
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,6 @@ UNITS = (
     "minutes hour hours day days week weeks month months year years dollar dollars cent cents euro euros percent degrees"
 )
 
-_CAPITALS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if c != c.casefold()) + "]+")
 _CORE = np.zeros(256, bool)
 _CORE[48:58] = _CORE[65:91] = _CORE[97:123] = _CORE[128:] = True
 _SENTENCE_END = np.zeros(256, bool)
@@ -70,9 +69,12 @@ def _trim(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
 def _small_letters(column: pa.Array) -> pa.Array:
     """Lower-case all letters but A-Z, which tell names and are lower-cased when words are hashed."""
     texts = column.to_pylist()
-    return pa.array(
-        [t if t is None or t.isascii() else _CAPITALS.sub(lambda m: m[0].casefold(), t) for t in texts], pa.large_string()
-    )
+    for k, text in enumerate(texts):
+        if text and not text.isascii():
+            for letter in set(text):
+                if letter > "\x7f" and letter != letter.casefold():
+                    texts[k] = texts[k].replace(letter, letter.casefold())
+    return pa.array(texts, pa.large_string())
 
 
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,16 +158,49 @@ class BenchmarkIndex:
         low, high = np.searchsorted(windows.keys, key), np.searchsorted(windows.keys, key, side="right")
         spans = high - low
         hit = np.repeat(low - np.concatenate(([0], np.cumsum(spans)[:-1])), spans) + np.arange(spans.sum())
-        at, items, places = np.repeat(at, spans), windows.items[hit], windows.places[hit]
+        items = windows.items[hit]
+        order = np.argsort(items, kind="stable")
+        at, items, places = np.repeat(at, spans)[order], items[order], windows.places[hit][order]
+        cuts = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
         found = {}
-        for item in np.unique(items):
-            mine = items == item
-            place, first = np.unique(places[mine], return_index=True)
-            share = len(place) / windows.counts[item]
-            if share >= LEAST_SHARE and (quote := self._quote(item, share, place, at[mine][first], words)):
-                found[item] = quote
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            item = int(items[start])
+            least = LEAST_SHARE * windows.counts[item]
+            for place, here in self._copies(len(self.words[item]) // 2, places[start:end], at[start:end], least):
+                if quote := self._quote(item, len(place) / windows.counts[item], place, here, words):
+                    found[item] = quote
+                    break
         return found
 
+    @staticmethod
+    def _copies(reach: int, places: np.ndarray, at: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ways to lay an item on the document so that at least ``least`` windows match, as places in both.
+
+        A document may hold several texts that resemble the item, so each is
+        taken by itself: the windows found at one distance between item and
+        document, and for the others the nearest within ``reach`` words, as
+        words may be added or missing. The distances that most windows share
+        come first. The last way takes each window where it first occurs, for
+        items whose parts are scattered.
+        """
+        if len(np.unique(places)) < least:
+            return
+        shift = at - places
+        order = np.argsort(shift, kind="stable")
+        ordered = shift[order]
+        shifts, sizes = np.unique(ordered, return_counts=True)
+        low, high = np.searchsorted(ordered, shifts - reach), np.searchsorted(ordered, shifts + reach, side="right")
+        for k in np.argsort(-sizes, kind="stable"):
+            if high[k] - low[k] < least:
+                continue
+            near = order[low[k] : high[k]]
+            near = near[np.lexsort((np.abs(shift[near] - shifts[k]), places[near]))]
+            place, first = np.unique(places[near], return_index=True)
+            if len(place) >= least:
+                yield place, at[near[first]]
+        place, first = np.unique(places, return_index=True)
+        yield place, at[first]
+
     def _quote(self, item: int, share: float, place: np.ndarray, here: np.ndarray, words: np.ndarray) -> dict | None:
         """The quote whose windows stand at ``place`` in the item and ``here`` in the document, if it is consistent."""
         n = int(self.lengths[item])
@@ -214,7 +249,7 @@ def quoted_items(index: BenchmarkIndex, text: str | Column = "text") -> Column:
                     mine = slice(cuts[k], cuts[k + 1])
                     found = index.quoted(words[offsets[k] : offsets[k + 1]], windows, hit[mine] - offsets[k], key[mine])
                     for item, quote in found.items():
-                        if item not in quotes[k] or quote["share"] > quotes[k][item]["share"]:
+                        if item not in quotes[k] or quote["share"] > quotes[k][item]["share"]:  # else the plain one stays
                             quotes[k][item] = quote
             out.extend([found[item] for item in sorted(found)] for found in quotes)
         return pa.array(out, pa.list_(_QUOTE))

@@ -72,6 +72,22 @@ def test_questions_are_caught_in_capitals_and_small_letters(spark):
     assert {r["doc_id"]: r["quotes"][0]["share"] for r in found.collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
 
 
+def test_questions_are_caught_after_similar_ones(spark):
+    # Made-up benchmark question and variants of it.
+    asked = "Today Anna has {} apples and gives Bob {} of the {} apples she bought for 3 dollars today."
+    benchmark = spark.createDataFrame([(7, asked.format(12, 5, 12))], "item_id bigint, text string")
+    similar = "Today Anna has 40 apples and gives Bob 7 of the red ones. "
+    wrong = " ".join(asked.format(k, 5, k + 1) for k in range(40, 60)) + " "
+    docs = documents(spark, [
+        (1, similar + asked.format(12, 5, 12)), (2, similar + asked.format(30, 9, 30)),
+        (3, f"{wrong}{asked.format(30, 9, 30)} {wrong}"), (5, similar), (6, wrong),
+        (4, f"{wrong}{asked.format(30, 9, 30).replace('gives', 'then gives')} {wrong}"),
+    ])
+    found = decontamination.find_quotes(docs, benchmark).select("doc_id", F.explode("quotes").alias("q"))
+    got = {r["doc_id"]: (r["q"]["first_word"], r["q"]["changed_slots"]) for r in found.collect()}
+    assert got == {1: (13, 0), 2: (13, 3), 3: (380, 3), 4: (387, 2)}
+
+
 def test_urls(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     cases = {
