@@ -88,6 +88,15 @@ def test_questions_are_caught_after_similar_ones(spark):
     assert got == {1: (13, 0), 2: (13, 3), 3: (380, 3), 4: (387, 2)}
 
 
+def test_questions_of_names_and_numbers_alone_are_caught(spark):
+    # Made-up benchmark items.
+    items = ["Sort: 12 7 33 5 41 8 90 2 64 17 3 28", "Of Anna Berg Carl Dorn Emil Falk Gerd Hahn Ida Jung Karl Lenz"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = documents(spark, [(k, f"Some words. {text} And more.") for k, text in enumerate([*items, "Sort: 1 2 3 4 5 6 7 8 9 10 11 12"])])
+    found = decontamination.find_quotes(docs, benchmark).select("doc_id", F.explode("quotes.item_id").alias("item"))
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 1)]
+
+
 def test_urls(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     cases = {
