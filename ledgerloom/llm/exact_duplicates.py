@@ -32,9 +32,10 @@ class Leaf:
     def __init__(self, key: bytes):
         self.key, self.owner, self.copies, self.digest, self.members = key, None, 0, "", []
 
-    def add(self, owner: int, copies: int, largest: bool) -> None:
-        better = self.owner is None or (owner > self.owner if largest else owner < self.owner)
-        self.owner = owner if better else self.owner
+    def add(self, owner: int | None, copies: int, largest: bool) -> None:
+        if owner is not None:
+            better = self.owner is None or (owner > self.owner if largest else owner < self.owner)
+            self.owner = owner if better else self.owner
         self.copies += copies
 
 
@@ -178,8 +179,9 @@ def exact_duplicates(
 
     Texts are equal when they are identical after lower-casing A-Z; null counts
     as empty. Of equal texts the row with the largest id stays, or the smallest.
-    Rows that repeat both id and text are all marked as kept. Other columns of
-    ``docs`` are not read.
+    Rows that repeat both id and text are all marked as kept. A row without an id
+    stays only if no row of equal text has one. Other columns of ``docs`` are not
+    read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -198,5 +200,5 @@ def exact_duplicates(
     )
     members = rows.where("body is null").select("id", "text_sha256", "member")
     return members.join(owned, "member").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -25,6 +25,7 @@ from ledgerloom.session import ship_package
 
 WINDOW_WORDS = 50
 SLOTS = 1 << 20
+LAST_ID = (1 << 63) - 1
 
 
 def _windows(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,14 +128,19 @@ def remove_repeated_passages(
     than ASCII white space and are compared as they are. ``kept_text`` joins the
     remaining words by one space; it is null where nothing was removed. Null,
     blank and short texts lose nothing. Rows that repeat an id count as one
-    document. Other columns of ``docs`` are not read.
+    document. So do rows without an id, which come after all others: they lose
+    what any document with an id has, and take nothing from it. Other columns of
+    ``docs`` are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
     buckets = shuffle_width(spark)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    given = F.col(id_col).cast("bigint")
+    texts = docs.select(
+        F.coalesce(given, F.lit(LAST_ID)).alias("id"), given.isNull().alias("unnamed"), F.col(text_col).alias("text")
+    )
     repeated = keep(
-        texts.mapInArrow(partial(_post, n=window_words, buckets=buckets), postings.SCHEMA)
+        texts.select("id", "text").mapInArrow(partial(_post, n=window_words, buckets=buckets), postings.SCHEMA)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_settle, buckets=buckets), postings.SCHEMA)
         .repartitionById(buckets, "bucket")
@@ -150,7 +156,8 @@ def remove_repeated_passages(
     texts = texts.withColumn("slot", slot("id"))
     some = texts.join(touched, "slot", "left_semi").join(repeated, F.col("id") == F.col("owner"), "left")
     rest = texts.join(touched, "slot", "left_anti").withColumn("windows", F.lit(None).cast("binary"))
-    both = some.select("id", "text", "windows").unionByName(rest.select("id", "text", "windows"))
+    columns = ["id", "unnamed", "text", "windows"]
+    both = some.select(columns).unionByName(rest.select(columns))
     return both.withColumn("r", without_windows(F.col("text"), F.col("windows"), window_words)).select(
-        F.col("id").alias(id_col), "r.*"
+        F.when(~F.col("unnamed"), F.col("id")).alias(id_col), "r.*"
     )

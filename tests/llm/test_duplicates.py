@@ -114,3 +114,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
     assert sum(row[2] for row in want) > 300
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_rows_without_an_id_lose_to_rows_with_one(spark):
+    passage, other = " ".join(words(1, 60)), " ".join(words(2, 60))
+    big = 2**53 + 1
+    texts = [(None, passage), (big, passage), (big + 1, passage), (None, other), (None, other), (3, "short")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    left = remove_repeated_passages(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in left) == [(0, 0), (0, 0), (0, 60), (3, 0), (big, 0), (big + 1, 60)]
+    for largest in (True, False):
+        got = exact_duplicates(docs, keep_largest=largest).collect()
+        stays = big + largest
+        assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in got) == [
+            (0, 0, 2, True), (0, 0, 2, True), (0, stays, 3, False), (3, 3, 1, True),
+            (big, stays, 3, not largest), (big + 1, stays, 3, largest),
+        ]
