@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, exact_duplicates, language_id, mixing, near_duplicates, quality, repeated_passages, sharding, url_filter
+from ledgerloom.llm import (
+    decontamination, exact_duplicates, fingerprints, language_id, mixing, near_duplicates, quality, repeated_passages, sharding,
+    url_filter,
+)
 
 GOOD_QUALITY = 0.3
 SHARDS = 24
@@ -88,3 +91,8 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, by rule or by the model learned from the rules."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of documents with similar ones."""
+    return fingerprints.similar_fingerprints(_table(spark, data_dir, "documents"))
