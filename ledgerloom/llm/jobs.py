@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     decontamination, exact_duplicates, fingerprints, language_id, mixing, near_duplicates, quality, repeated_passages, sharding,
-    url_filter,
+    url_filter, whitening,
 )
 
 GOOD_QUALITY = 0.3
@@ -96,3 +96,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the group of documents with similar ones."""
     return fingerprints.similar_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the four leading components, scaled to unit variance, a row each."""
+    found, model, error = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]) if model else F.array().cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else None).cast("bigint").alias("n"),
+        F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"),
+    )
