@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    decontamination, exact_duplicates, fingerprints, language_id, mixing, near_duplicates, quality, repeated_passages, sharding,
-    url_filter, whitening,
+    decontamination, exact_duplicates, fingerprints, language_id, manifest, mixing, near_duplicates, quality, repeated_passages,
+    sharding, url_filter, whitening,
 )
 
 GOOD_QUALITY = 0.3
@@ -107,3 +109,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"),
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, also tried on a third of them with their texts' capitals lost."""
+    docs = _table(spark, data_dir, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lost = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    fields = ("doc_id", "source", "lang", "n_chars")
+    leaf, found = (manifest.row_digest(*fields, text) for text in ("text", F.when(lost, small).otherwise(F.col("text"))))
+    proved = manifest.build_manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "leaf", "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = manifest.fold(F.col("found"), F.col("proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
