@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.csv_text import csv_line
 from ledgerloom.operators import history, measures, subtotals
 from ledgerloom.plans import report
-from ledgerloom.session import fresh_dir
-from ledgerloom.sources import csv_io, invoice_files
+from ledgerloom.session import checkpoint_root, fresh_dir
+from ledgerloom.sources import csv_io, inference, invoice_files
+from ledgerloom.sources.csv_files import read_csv_records
 from ledgerloom.sources.landing import column_of, has_column, well_formed
 from ledgerloom.sources.store import BatchTable, KeyedTable, exists, publish
 from ledgerloom.sources.tables import (
@@ -38,8 +39,8 @@ INVOICE_SCHEMA = ", ".join(f"{c} {t}" for c, t in INVOICE_COLUMNS.items())
 LOADED_SCHEMA = "file_name string, received_at timestamp"
 
 
-def _records(spark: SparkSession, data_dir: str, kind: str | None = invoice_files.INVOICES) -> DataFrame:
-    return invoice_files.file_records(read_landing_files(spark, data_dir), kind)
+def _records(spark: SparkSession, data_dir: str, kind: str | None = invoice_files.INVOICES, keep_header: bool = False) -> DataFrame:
+    return invoice_files.file_records(read_landing_files(spark, data_dir), kind, keep_header)
 
 
 def raw_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,21 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every delivered file, found from its fields.
+
+    Each kind's records are also loaded into one table, typed to fit all files of the kind.
+    """
+    checkpoint_root(spark)
+    records = _records(spark, data_dir, kind=None, keep_header=True).drop("raw").checkpoint(eager=True)
+    types = inference.column_types(records, by=("kind", "file_name")).checkpoint(eager=True)
+    out = fresh_dir(spark, "typed_files")
+    for row in types.select("kind").distinct().collect():
+        of_kind = F.col("kind") == row["kind"]
+        inference.typed_records(records.where(of_kind), types.where(of_kind)).write.parquet(f"{out}/{row['kind']}")
+    return types.select("file_name", "column_no", "column_name", "filled_fields", "inferred_type")
+
+
 def tier_conflicts_in_files(accepted: DataFrame) -> DataFrame:
     """Counterparties given two or more different non-null tiers across tier records."""
     per_value = accepted.where(F.col("tier").isNotNull()).groupBy("counter_party", "tier").agg(F.count("*").alias("records"))
@@ -382,16 +398,17 @@ def report_merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # End-to-end job from files --------------------------------------------------
 
 
-def _file_contents(spark: SparkSession, source) -> DataFrame:
-    """Files as (file_name, received_at, content): a DataFrame passes through;
-    a path or glob is read one whole file per row."""
+def _records_from(spark: SparkSession, source: DataFrame | str, kind: str) -> DataFrame:
+    """Numbered records of ``source``, a frame of file contents or a folder or glob of CSV files.
+
+    Only rejected records keep their raw text.
+    """
     if isinstance(source, DataFrame):
-        return source.select("file_name", "received_at", "content")
-    return spark.read.text(source, wholetext=True).select(
-        F.input_file_name().alias("file_name"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.col("value").alias("content"),
-    )
+        records = invoice_files.file_records(source.withColumn("kind", F.lit(kind))).drop("received_at")
+    else:
+        records = read_csv_records(spark, source).withColumn("kind", F.lit(kind))
+    judged = invoice_files.with_reason(records)
+    return judged.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).drop("reason")
 
 
 def run_file_report(
@@ -407,9 +424,10 @@ def run_file_report(
     ``report.invoice_report`` (``fill``, ``strict_lookup``, ``drop_null_keys``).
     Returns the report with gid.
     """
-    inv_files = _file_contents(spark, invoice_files_in).withColumn("kind", F.lit(invoice_files.INVOICES))
-    tier_files = _file_contents(spark, tier_files_in).withColumn("kind", F.lit(invoice_files.TIERS))
-    records = invoice_files.file_records(inv_files.unionByName(tier_files)).checkpoint(eager=True)
+    checkpoint_root(spark)
+    records = _records_from(spark, invoice_files_in, invoice_files.INVOICES).unionByName(
+        _records_from(spark, tier_files_in, invoice_files.TIERS)
+    ).checkpoint(eager=True)
     invoices = invoice_files.typed_invoices(records.where(F.col("kind") == invoice_files.INVOICES))
     tiers = invoice_files.typed_tiers(records.where(F.col("kind") == invoice_files.TIERS))
     invoice_files.quarantined(records).write.parquet(f"{output}/quarantine")

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.csv_text import csv_header, csv_line
+from ledgerloom.sources.csv_files import read_csv_records
+from ledgerloom.sources.landing import column_of, well_formed
 
-# Options that make Spark's writer and reader agree with the common dialect:
-# quotes escaped by doubling, padding kept, a null written as an empty field
-# and an empty string as a quoted empty field (""), so the two stay apart,
-# and quoted line breaks read as part of the field.
+# Options that make Spark's writer keep to the common dialect: quotes escaped by
+# doubling, padding kept, a null written as an empty field and an empty string
+# as a quoted empty field (""), so the two stay apart.
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,21 +32,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
-READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "inferSchema": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    "emptyValue": "\u0000empty\u0000",
-}
-# The reader marks a quoted empty field with this text; it is turned back
-# into the empty string after reading, while an unquoted empty field is null.
-_EMPTY_MARK = READ_OPTIONS["emptyValue"]
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -55,14 +41,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read CSV files with headers, binding ``columns`` by header name as text."""
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    missing = [c for c in columns if c not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV files under {path} lack columns {missing}")
-    return raw.select(
-        *[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
+    """Read CSV files, binding ``columns`` as text by each file's own header line.
+
+    Files may order their columns differently and hold others. A file that
+    lacks one of ``columns``, or a record with another number of fields than its
+    header, raises.
+    """
+    records = read_csv_records(spark, path, keep_empty=True)
+    lacking = F.array_except(F.array(*[F.lit(c) for c in columns]), "header")
+    problem = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks columns "), F.array_join(lacking, ", "))).when(
+        ~well_formed(), F.concat(F.lit("has another number of fields than its header in record "), F.col("record_no"))
     )
+    failed = F.raise_error(F.concat("file_name", F.lit(" "), problem))
+    checked = records.withColumn("fields", F.when(problem.isNotNull(), failed).otherwise(F.col("fields")))
+    return checked.select(*[column_of(c).alias(c) for c in columns])
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

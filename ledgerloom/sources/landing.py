@@ -6,9 +6,9 @@ inside stands for one quote; records end at LF or CRLF outside quotes; one
 leading U+FEFF is ignored. The first record is the header. Blank records and
 records repeating the header are skipped, and the rest are numbered from 1.
 
-Splitting one file's text into records needs a scan that tracks quoting, so
-it runs in Python inside ``mapInArrow`` (a file is one row, hence one task);
-everything after it -- binding columns by header name, parsing numbers,
+Splitting a text into records needs a scan that tracks quoting, so it runs in
+Python inside ``mapInArrow``, one text per row; files on disk that are too large
+for one row are cut up first (see ``csv_files``). Everything after it -- binding columns by header name, parsing numbers,
 validation, counting -- is built from column expressions on the JVM side.
 """
 
@@ -32,7 +32,7 @@ _BOM = "\ufeff"
 _BATCH = 10_000
 
 
-def _quoted_record(text: str, pos: int) -> tuple[list[str], int]:
+def _quoted_record(text: str, pos: int) -> tuple[list[str | None], int]:
     """Fields of the record starting at ``pos`` and the position where it ends
     (at its line end or at the end of the text), honouring quotes."""
     n, fields = len(text), []
@@ -47,7 +47,7 @@ def _quoted_record(text: str, pos: int) -> tuple[list[str], int]:
             value, pos = value + rest.group(0), rest.end()
         else:
             bare = _BARE.match(text, pos)
-            value, pos = bare.group(0), bare.end()
+            value, pos = bare.group(0) or None, bare.end()
         fields.append(value)
         if pos < n and text[pos] == ",":
             pos += 1
@@ -55,7 +55,7 @@ def _quoted_record(text: str, pos: int) -> tuple[list[str], int]:
         return fields, pos
 
 
-def _split_exact(text: str, pos: int = 0) -> Iterator[tuple[str, list[str]]]:
+def _split_exact(text: str, pos: int = 0) -> Iterator[tuple[str, list[str | None]]]:
     """The dialect scanned character by character from ``pos``: quote-free
     lines are split with string operations, quoted ones by ``_quoted_record``."""
     n = len(text)
@@ -65,7 +65,7 @@ def _split_exact(text: str, pos: int = 0) -> Iterator[tuple[str, list[str]]]:
         if text.find('"', pos, stop) < 0:
             end = stop - 1 if line_end >= 0 and stop > pos and text[stop - 1] == "\r" else stop
             raw = text[pos:end]
-            yield raw, raw.split(",")
+            yield raw, [field or None for field in raw.split(",")]
             pos = stop + 1
             continue
         fields, end = _quoted_record(text, pos)
@@ -84,9 +84,11 @@ _LONGEST_FIELD = 2**31 - 1  # the C reader refuses fields over 128 KB unless tol
 _LONE_CR = re.compile(r"\r(?!\n)")
 
 
-def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
+def split_text(text: str) -> Iterator[tuple[str, list[str | None]]]:
     """Yield ``(raw_text, fields)`` for every record of a CSV text, blank ones included.
 
+    An empty field is None, a quoted empty field an empty string.
+
     Python's C ``csv`` reader does the splitting; the raw text of a record is
     rebuilt from the physical lines the reader consumed for it. A text with a
     CR outside a CRLF pair, or one the reader rejects (an unterminated quote),
@@ -103,7 +105,7 @@ def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
     if parts[-1]:
         lines.append(parts[-1])
     csv.field_size_limit(_LONGEST_FIELD)
-    reader = csv.reader(lines)
+    reader = csv.reader(lines, quoting=csv.QUOTE_NOTNULL)
     consumed, offset = 0, 0
     try:
         for fields in reader:
@@ -111,31 +113,33 @@ def split_text(text: str) -> Iterator[tuple[str, list[str]]]:
             raw = lines[consumed] if line_num == consumed + 1 else "".join(lines[consumed:line_num])
             consumed = line_num
             offset += len(raw)
-            yield _strip_line_end(raw), fields or [""]
+            yield _strip_line_end(raw), fields or [None]
     except csv.Error:
         yield from _split_exact(text, offset)
 
 
-def number_records(text: str, keep_header: bool = False) -> Iterator[tuple[int, list[str], list, str]]:
+def number_records(
+    text: str, keep_header: bool = False, header: list[str] | None = None, keep_empty: bool = False
+) -> Iterator[tuple[int, list[str], list, str]]:
     """Yield ``(record_no, header, fields, raw)`` for the numbered records of a file.
 
-    The header is yielded as record 0 when ``keep_header`` is set. Empty fields
-    become ``None``; header names keep their exact text.
+    The header is yielded as record 0 when ``keep_header`` is set; it is given
+    for a text that continues another one. Empty fields become ``None``, quoted
+    ones too unless ``keep_empty`` is set; header names keep their exact text.
     """
-    header: list[str] | None = None
     number = 0
     for raw, fields in split_text(text or ""):
         if raw == "":
             continue
         if header is None:
-            header = fields
+            header = [f or "" for f in fields]
             if keep_header:
-                yield 0, header, list(fields), raw
+                yield 0, header, list(header), raw
             continue
-        if fields == header:
+        if (fields[0] or "") == header[0] and [f or "" for f in fields] == header:
             continue
         number += 1
-        yield number, header, [f or None for f in fields], raw
+        yield number, header, fields if keep_empty else [f or None for f in fields], raw
 
 
 RECORD_FIELDS = [
@@ -151,10 +155,13 @@ def split_records(
     files: DataFrame,
     content: str = "content",
     keep_header: bool = False,
+    header: str | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One row per numbered record of each file in ``files``.
 
-    Every column of ``files`` except ``content`` is carried onto its records.
+    Every column of ``files`` except ``content`` and ``header`` is carried onto
+    its records; ``header`` names a column with the header of texts that lack one.
     Output adds ``record_no``, ``header``, ``fields`` (empty fields null),
     ``field_count`` and ``raw`` (the record's exact text, no terminator).
     Runs as ``mapInArrow``: carried columns are gathered from the input batch
@@ -163,7 +170,7 @@ def split_records(
     from ledgerloom.session import ship_package
 
     ship_package(files.sparkSession)
-    carried = [f for f in files.schema.fields if f.name != content]
+    carried = [f for f in files.schema.fields if f.name not in (content, header)]
     schema = T.StructType([*carried, *RECORD_FIELDS])
     names = [f.name for f in carried]
 
@@ -186,11 +193,11 @@ def split_records(
         for batch in batches:
             texts = batch.column(content).to_pylist()
             # one header per file, gathered onto its records by row index
-            file_headers: list = [None] * len(texts)
+            file_headers: list = batch.column(header).to_pylist() if header else [None] * len(texts)
             rows, numbers, offsets, values, raws = [], [], [0], [], []
             for i, text in enumerate(texts):
-                for record_no, header, record, raw in number_records(text or "", keep_header):
-                    file_headers[i] = header
+                for record_no, names_found, record, raw in number_records(text or "", keep_header, file_headers[i], keep_empty):
+                    file_headers[i] = names_found
                     rows.append(i)
                     numbers.append(record_no)
                     values.extend(record)

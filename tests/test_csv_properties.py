@@ -26,7 +26,7 @@ def test_split_text_reads_what_csv_writes(rows, line_end, trailing):
     text = encode(rows, line_end)
     if not trailing:
         text = text[: -len(line_end)]
-    got = [fields for raw, fields in split_text(text) if raw != ""]
+    got = [[f or "" for f in fields] for raw, fields in split_text(text) if raw != ""]
     want = [w for w in csv.reader(io.StringIO(text, newline="")) if w != []]
     assert got == want
 
