@@ -24,10 +24,6 @@ KEY = "counter_party"
 TIER = "tier"
 
 
-class TierLookupError(ValueError):
-    """The lookup gives some invoice no tier, or more than one."""
-
-
 def _settled(lookup: DataFrame) -> DataFrame:
     """The reduced lookup, checkpointed.
 
@@ -50,9 +46,14 @@ def tier_profile(tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFram
     )
 
 
-def attach_lowest_tier(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
-    """Add the counterparty's lowest tier; never multiplies rows; null when none."""
-    return df.join(_settled(lowest_tier(tiers, key, tier)), on=key, how="left")
+def attach_lowest_tier(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER, summary: bool = False) -> DataFrame:
+    """Add the counterparty's lowest tier; never multiplies rows; null when none.
+
+    ``summary`` says that ``df`` is aggregated, so that no counterparty can fill
+    it: the lookup then joins as it is, without a job of its own.
+    """
+    lowest = lowest_tier(tiers, key, tier)
+    return df.join(lowest if summary else _settled(lowest), on=key, how="left")
 
 
 def left_lookup(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
@@ -61,44 +62,22 @@ def left_lookup(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIE
     return df.join(tiers.select(key, tier), on=key, how="left")
 
 
-def lookup_violations(keys: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
-    """Counterparties in ``keys`` that have no usable tier or conflicting tiers.
-
-    ``keys`` is any frame with the counterparty column; it is reduced to its
-    distinct codes first so that the check costs one small join.
-    """
-    used = keys.select(key).distinct()
-    return (
-        used.join(tier_profile(tiers, key, tier), on=key, how="left")
-        .where(F.col(tier).isNull() | (F.col("distinct_tiers") > 1))
-        .select(
-            key,
-            F.when(F.col(tier).isNull(), F.lit("no tier")).otherwise(F.lit("conflicting tiers")).alias("problem"),
-        )
-    )
-
-
-def check_lookup(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> None:
-    """Raise ``TierLookupError`` naming a counterparty that lacks a single tier.
-
-    Runs one small job that stops at the first violation found.
-    """
-    found = lookup_violations(df, tiers, key, tier).limit(1).collect()
-    if found:
-        code, problem = found[0][key], found[0]["problem"]
-        shown = "null" if code is None else repr(code)
-        raise TierLookupError(f"counterparty {shown} has {problem} in the tier lookup")
-
-
-def attach_single_tier(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:
-    """Add the one tier of each row's counterparty after checking the whole lookup.
+def attach_single_tier(df: DataFrame, tiers: DataFrame, key: str = KEY, tier: str = TIER, summary: bool = False) -> DataFrame:
+    """Add the one tier of each row's counterparty; any row without one fails the job that reads the result.
 
-    Fails before returning if any row's counterparty (a null one included)
-    has no non-null tier or two different ones. Identical repeated lookup rows
-    and lookup rows no invoice uses are accepted.
+    A counterparty (a null one included) must have a non-null tier and no two
+    different ones; the error names one that does not. Identical repeated lookup
+    rows and lookup rows no invoice uses are accepted. ``summary`` is as for
+    :func:`attach_lowest_tier`.
     """
-    check_lookup(df, tiers, key, tier)
-    return attach_lowest_tier(df, tiers, key, tier)
+    profile = tier_profile(tiers, key, tier)
+    found = df.join(profile if summary else _settled(profile), on=key, how="left")
+    problem = F.when(F.col(tier).isNull(), F.lit("no tier")).otherwise(F.lit("conflicting tiers"))
+    shown = F.coalesce(F.concat(F.lit("'"), F.col(key), F.lit("'")), F.lit("null"))
+    message = F.concat(F.lit("counterparty "), shown, F.lit(" has "), problem, F.lit(" in the tier lookup"))
+    single = F.coalesce(F.col("distinct_tiers") == 1, F.lit(False))
+    # A filter, since an unused column would be pruned, and the check with it.
+    return found.where(F.assert_true(single, message).isNull()).drop("distinct_tiers")
 
 
 def tier_lists(tiers: DataFrame, key: str = KEY, tier: str = TIER) -> DataFrame:

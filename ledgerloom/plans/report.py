@@ -41,9 +41,11 @@ def report_from_summary(
     value_type=None,
     label: str = subtotals.TOTAL_LABEL,
     by: Sequence[str] = (),
+    strict_lookup: bool = False,
 ) -> DataFrame:
     """Subtotal rows from a per-pair summary and a tier lookup."""
-    enriched = lookup.attach_lowest_tier(summary, tiers)
+    attach = lookup.attach_single_tier if strict_lookup else lookup.attach_lowest_tier
+    enriched = attach(summary, tiers, summary=True)
     rows = subtotals.subtotals(enriched, levels, REPORT_KEYS, label=label, by=by)
     sums = list(measures.STATUS_MEASURES.values())
     value_type = value_type or summary.schema[sums[0]].dataType
@@ -66,17 +68,15 @@ def invoice_report(
 
     ``levels`` is a preset name (``all``, ``requested``, ``subtotals``,
     ``by_tier``, ``cube``) or a list of gids. ``fill=False`` keeps a sum null
-    when no row contributes to it. ``strict_lookup`` fails, before any report
-    row is computed, when an invoice's counterparty has no tier or several.
+    when no row contributes to it. With ``strict_lookup``, reading the report fails
+    before its first row if an invoice's counterparty has no tier or several.
     ``drop_null_keys`` leaves out rows lacking an entity or a counterparty.
     ``by`` names columns kept at every level, giving one report per value.
     """
     if drop_null_keys:
         invoices = invoices.where(F.col(ENTITY).isNotNull() & F.col(COUNTERPARTY).isNotNull())
-    if strict_lookup:
-        lookup.check_lookup(invoices, tiers)
     value_type = invoices.schema["value"].dataType
-    return report_from_summary(pair_summary(invoices, by), tiers, levels, fill, value_type, label, by)
+    return report_from_summary(pair_summary(invoices, by), tiers, levels, fill, value_type, label, by, strict_lookup)
 
 
 def order_report(report: DataFrame) -> DataFrame:

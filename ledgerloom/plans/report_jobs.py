@@ -164,7 +164,7 @@ def observed_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     arap, accr = (measures.STATUS_MEASURES[status] for status in (measures.ARAP, measures.ACCR))
     null_key = F.col("legal_entity").isNull() | F.col("counter_party").isNull()
     seen, on_invoices = tap(
-        lookup.attach_lowest_tier(per_pair, tiers),
+        lookup.attach_lowest_tier(per_pair, tiers, summary=True),
         "invoices",
         invoice_rows=F.sum("_rows"),
         arap_total=F.sum(arap).cast(value_type),
@@ -240,7 +240,7 @@ def report_file_records(numbered: DataFrame) -> DataFrame:
 def report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full report as one ordered CSV file and return its records."""
     numbered = report_ordered(spark, data_dir)
-    csv_io.write_single_csv(numbered, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, [F.col("row_no")])
+    csv_io.write_single_csv(numbered, fresh_dir(spark, "report_single_csv"), REPORT_COLUMNS, "row_no")
     return report_file_records(numbered)
 
 
@@ -249,10 +249,18 @@ def subtotal_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame
     carry their position in the file."""
     rows = report.invoice_report(*_inputs(spark, data_dir), levels="subtotals")
     numbered = ordering.number_rows(rows, subtotals.presentation_order())
-    csv_io.write_single_csv(numbered, fresh_dir(spark, "subtotal_report"), REPORT_COLUMNS, [F.col("row_no")])
+    csv_io.write_single_csv(numbered, fresh_dir(spark, "subtotal_report"), REPORT_COLUMNS, "row_no")
     return numbered
 
 
+def entity_report_files(spark: SparkSession, data_dir: str, prefix: str = "output") -> DataFrame:
+    """One ordered CSV file per legal entity with its own rows of the report, and the files' records."""
+    rows = report.invoice_report(*_inputs(spark, data_dir), levels=(0, 1, 2, 3))
+    return csv_io.write_files_by(
+        rows, fresh_dir(spark, "entity_reports"), REPORT_COLUMNS, subtotals.ENTITY, subtotals.presentation_order(), prefix
+    )
+
+
 def report_changes_since_cutoff(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Report rows that rows loaded at or after ``cutoff`` changed: each row of
     the full report whose measures differ from the report as of the cutoff,
@@ -276,7 +284,7 @@ def report_changes_since_cutoff(spark: SparkSession, data_dir: str, cutoff=DEFAU
         ],
         F.count_if(early).alias("_b_rows"),
     )
-    enriched = lookup.attach_lowest_tier(per_pair, tiers)
+    enriched = lookup.attach_lowest_tier(per_pair, tiers, summary=True)
     rolled = subtotals.subtotals(
         enriched,
         "all",

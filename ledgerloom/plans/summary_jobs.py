@@ -51,7 +51,7 @@ def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lowest tier (null for untiered invoices), from the per-counterparty summary."""
     inv = read_invoices(spark, data_dir)
     per_cp = measures.summarize(inv, ["counter_party"])
-    tiered = lookup.attach_lowest_tier(per_cp, read_tiers(spark, data_dir))
+    tiered = lookup.attach_lowest_tier(per_cp, read_tiers(spark, data_dir), summary=True)
     totals = measures.reaggregate(tiered, ["tier"])
     return measures.fill_zero(totals, SUMS, inv.schema["value"].dataType)
 
@@ -92,7 +92,7 @@ def union_detail_and_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows and entity total rows stacked by column name."""
     inv = read_invoices(spark, data_dir)
     value_type = inv.schema["value"].dataType
-    pairs = lookup.attach_lowest_tier(measures.summarize(inv, PAIR), read_tiers(spark, data_dir))
+    pairs = lookup.attach_lowest_tier(measures.summarize(inv, PAIR), read_tiers(spark, data_dir), summary=True)
     detail = measures.fill_zero(pairs, SUMS, value_type).select(
         F.lit("detail").alias("level"),
         "legal_entity",

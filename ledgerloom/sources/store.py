@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
-def publish(spark: SparkSession, staged: str, final: str) -> None:
+def publish(spark: SparkSession, staged: str, final: str) -> str:
     """Move a staged folder or file to its final name in one rename; refuses a name that is taken."""
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
@@ -70,6 +70,13 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {staged} as {final}")
+    return final
+
+
+def drop_staging(spark: SparkSession, staged: str) -> None:
+    """Delete a staging folder that the caller made for this one write."""
+    fs, path = _fs(spark, staged)
+    fs.delete(path, True)
 
 
 def note_batches(spark: SparkSession, folder: str, batches: Iterable[str]) -> None:

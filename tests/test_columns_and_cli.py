@@ -72,8 +72,6 @@ def test_csv_line_with_another_separator_and_missing_value(spark):
 
 
 def test_cli_strict_lookup_refuses_a_missing_tier(spark):
-    from ledgerloom.operators.lookup import TierLookupError
-
     base = tempfile.mkdtemp(prefix="ledgerloom-cli-")
     os.makedirs(f"{base}/inv")
     os.makedirs(f"{base}/tiers")
@@ -81,7 +79,7 @@ def test_cli_strict_lookup_refuses_a_missing_tier(spark):
         fh.write("invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,1,ARAP,10\n2,L1,C9,1,ARAP,5\n")
     with open(f"{base}/tiers/t.csv", "w") as fh:
         fh.write("counter_party,tier\nC1,1\n")
-    with pytest.raises(TierLookupError, match="C9"):
+    with pytest.raises(Exception, match="counterparty 'C9' has no tier"):
         cli.main(["--invoices", f"{base}/inv", "--tiers", f"{base}/tiers", "--output", f"{base}/out", "--strict-lookup"])
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import landing_jobs, report_jobs
+from ledgerloom.plans import landing_jobs, lookup_jobs, report_jobs
 
 
 def plan_of(df, capsys):
@@ -40,3 +40,8 @@ def test_report_jobs_push_no_python_into_the_report(spark, sf_small, capsys):
         plan = plan_of(job(spark, sf_small), capsys)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert plan.count("invoices.parquet") == 1
+
+
+def test_strict_lookups_scan_invoices_once(spark, sf_small, capsys):
+    for job in (report_jobs.report_strict_lookup, lookup_jobs.tier_lookup_strict):
+        assert plan_of(job(spark, sf_small), capsys).count("invoices.parquet") == 1

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.operators import lookup, subtotals
+from ledgerloom.operators import subtotals
 from ledgerloom.plans import report
 from tests import sample
 
@@ -30,13 +30,13 @@ def changed(index, **fields):
 def test_conflicting_tier_uses_lowest_or_fails_when_strict(spark):
     tiers = sample.SAMPLE_TIERS + [("C1", 2)]
     assert run(spark, tiers=tiers).count() == 40
-    with pytest.raises(lookup.TierLookupError):
-        run(spark, tiers=tiers, strict_lookup=True)
+    with pytest.raises(Exception, match="counterparty 'C1' has conflicting tiers"):
+        run(spark, tiers=tiers, strict_lookup=True).collect()
 
 
 def test_missing_tier_fails_when_strict(spark):
-    with pytest.raises(lookup.TierLookupError, match="C3"):
-        run(spark, tiers=[t for t in sample.SAMPLE_TIERS if t[0] != "C3"], strict_lookup=True)
+    with pytest.raises(Exception, match="counterparty 'C3' has no tier"):
+        run(spark, tiers=[t for t in sample.SAMPLE_TIERS if t[0] != "C3"], strict_lookup=True).collect()
 
 
 def test_repeated_and_unused_tier_rows_change_nothing(spark):
