@@ -9,6 +9,7 @@ the invoice table or in a committed batch.
 
 from __future__ import annotations
 
+import functools
 import logging
 import uuid
 from collections.abc import Sequence
@@ -23,7 +24,7 @@ from ledgerloom.session import checkpoint_root, fresh_dir
 from ledgerloom.sources import csv_io, inference, invoice_files
 from ledgerloom.sources.csv_files import read_csv_records
 from ledgerloom.sources.landing import column_of, has_column, well_formed
-from ledgerloom.sources.store import BatchTable, KeyedTable, exists, publish
+from ledgerloom.sources.store import BatchTable, StoredTable, exists, publish
 from ledgerloom.sources.tables import (
     INVOICE_COLUMNS,
     INVOICE_FILE_COLUMNS,
@@ -212,12 +213,16 @@ class InvoiceStore:
         Of several files with one name the first to arrive counts. A name
         loaded earlier is caught by the ledger.
         """
+        new = landing.where(F.col("kind") == invoice_files.INVOICES).join(self.loaded_files(), "file_name", "left_anti")
+        names = new.groupBy("file_name").agg(F.count("*").alias("n")).where("n > 1").select("file_name")
+        checkpoint_root(self.spark)
+        repeated = names.checkpoint(eager=True)
+        if repeated.isEmpty():
+            return new
+        # Only files that share a name are compared, so the contents of all others stay where they are.
         first = Window.partitionBy("file_name").orderBy("received_at", F.xxhash64("content"))
-        return (
-            landing.where(F.col("kind") == invoice_files.INVOICES)
-            .join(self.loaded_files(), "file_name", "left_anti")
-            .withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")
-        )
+        ranked = new.join(repeated, "file_name", "left_semi").withColumn("_nth", F.row_number().over(first))
+        return new.join(repeated, "file_name", "left_anti").unionByName(ranked.where("_nth = 1").drop("_nth"))
 
     def load(self, landing: DataFrame) -> str | None:
         """Append the accepted records of every new file as one committed batch.
@@ -287,31 +292,26 @@ def upsert_current(current: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 class CurrentInvoices:
-    """A stored table with one current row per invoice number, kept in step
-    with an ``InvoiceStore``. Each refresh writes only the invoice numbers
-    its new files touched."""
+    """A stored table with one current row per invoice number, kept in step with an ``InvoiceStore``."""
 
     def __init__(self, spark: SparkSession, root: str, invoices: InvoiceStore):
-        self.table = KeyedTable(spark, f"{root}/current", ["invoice_id"])
+        self.table = StoredTable(spark, f"{root}/current", ["invoice_id"])
         self.invoices = invoices
 
-    def _stored(self) -> DataFrame:
-        first = history.latest_versions(self.invoices.base.select(*CURRENT_COLUMNS))
-        self.table.initialize(first.withColumns({"from_file": F.lit(0), "record_no": F.lit(None).cast("int")}))
-        return self.table.read().select(*STORED_COLUMNS)
-
     def _fold(self) -> None:
         """Take in every committed batch that the table lacks, so a run that stopped half-way is made good."""
-        stored = self._stored()
-        for batch in sorted(set(self.invoices.batches.batch_ids()) - self.table.included()):
-            loaded = self.invoices.read_batch(batch)
-            before = stored.join(loaded.select("invoice_id").distinct(), "invoice_id", "left_semi")
-            self.table.upsert(upsert_current(before, loaded), includes=[batch])
-            stored = self._stored()
+        stored = self.table.read()
+        if stored is None:
+            first = history.latest_versions(self.invoices.base.select(*CURRENT_COLUMNS))
+            self.table.write(first.withColumns({"from_file": F.lit(0), "record_no": F.lit(None).cast("int")}))
+            stored = self.table.read()
+        if missing := set(self.invoices.batches.batch_ids()) - self.table.included():
+            loaded = functools.reduce(DataFrame.unionByName, map(self.invoices.read_batch, sorted(missing)))
+            self.table.write(upsert_current(stored, loaded), includes=missing)
 
     def read(self) -> DataFrame:
         self._fold()
-        return self._stored().select(*CURRENT_COLUMNS)
+        return self.table.read().select(*CURRENT_COLUMNS)
 
     def refresh(self, landing: DataFrame) -> None:
         """Load new files into the invoice store, then fold their rows in."""
@@ -333,47 +333,33 @@ def upsert_invoices_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR = ("legal_entity", "counter_party")
 
 
-REPORT_KEYS = ["gid", "legal_entity", "counter_party", "tier"]
-
-
-def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Rows of ``new`` that ``old`` does not hold identically (null equals null)."""
-    n, o = new.alias("n"), old.select(*new.columns).alias("o")
-    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in new.columns]
-    return n.join(o, same, "left_anti")
-
-
 class StoredReport:
     """The full report kept with its per-pair summary, so new invoice files
     update the summary and the report without rescanning the invoice table.
 
-    A refresh re-aggregates only the pairs its files touched, recomputes the
-    report from the (much smaller) summary, and writes only the report rows
-    whose values changed or that are new.
+    A refresh adds its files' own summary to the stored one and recomputes the
+    report from that, which holds one row per pair.
     """
 
     def __init__(self, spark: SparkSession, root: str, invoices: InvoiceStore, tiers: DataFrame, levels="all"):
-        self.summary = KeyedTable(spark, f"{root}/pairs", list(PAIR))
-        self.report = KeyedTable(spark, f"{root}/report", REPORT_KEYS)
+        self.summary = StoredTable(spark, f"{root}/pairs", PAIR)
+        self.report = StoredTable(spark, f"{root}/report", ("gid", *subtotals.REPORT_KEYS))
         self.invoices, self.tiers, self.levels = invoices, tiers, levels
         self.value_type = invoices.base.schema["value"].dataType
 
-    def _report_from(self, summary: DataFrame) -> DataFrame:
-        return report.report_from_summary(summary, self.tiers, self.levels, value_type=self.value_type)
-
     def _fold(self) -> None:
         """Take in every committed batch that the summary or the report lacks, also after a stop in between."""
-        batches = self.invoices.batches.batch_ids()
-        self.summary.initialize(report.pair_summary(self.invoices.read()), batches)
-        self.report.initialize(self._report_from(self.summary.read()), self.summary.included())
-        for batch in sorted(set(batches) - self.summary.included()):
-            new_pairs = report.pair_summary(self.invoices.read_batch(batch))
-            old, new = self.summary.read().alias("old"), new_pairs.select(*PAIR).alias("new")
-            touched_old = old.join(new, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in PAIR], "left_semi")
-            self.summary.upsert(measures.reaggregate(touched_old.unionByName(new_pairs), PAIR), includes=[batch])
-        if missing := self.summary.included() - self.report.included():
-            changed = changed_rows(self._report_from(self.summary.read()), self.report.read())
-            self.report.upsert(changed, includes=missing)
+        batches = set(self.invoices.batches.batch_ids())
+        summary = self.summary.read()
+        if summary is None:
+            self.summary.write(report.pair_summary(self.invoices.read()), includes=batches)
+        elif missing := batches - self.summary.included():
+            loaded = functools.reduce(DataFrame.unionByName, map(self.invoices.read_batch, sorted(missing)))
+            both = summary.unionByName(report.pair_summary(loaded))
+            self.summary.write(measures.reaggregate(both, PAIR), includes=missing)
+        if self.report.read() is None or self.summary.included() - self.report.included():
+            rows = report.report_from_summary(self.summary.read(), self.tiers, self.levels, value_type=self.value_type)
+            self.report.write(rows, includes=self.summary.included())
 
     def read(self) -> DataFrame:
         self._fold()

@@ -6,18 +6,8 @@ it, and a job that dies before the rename leaves nothing visible.
 
 * ``BatchTable``: a table that grows by batches, each holding named parts
   (rows, a ledger of loaded files, quarantined records) published together.
-* ``VersionedTable``: a sequence of complete snapshots; the newest is current.
-* ``KeyedTable``: one row per key, kept as a snapshot plus numbered change
-  sets that hold only the keys a write touched; compaction folds change
-  sets into a new snapshot.
-
-Folder layouts under a table root::
-
-    batches/<batch_id>/<part>/...   BatchTable: committed batches
-    versions/<number>/...           VersionedTable: snapshots, highest is current
-    snapshots/versions/<n>/...      KeyedTable: snapshot folding change sets below n
-    changes/<b>/...                 KeyedTable: change set b
-    _staging/<id>/...               work in progress, never read
+* ``StoredTable``: a table that every refresh writes anew as a whole; the
+  newest complete folder is current.
 
 File-system access (listing, rename) goes through Hadoop's ``FileSystem``,
 so the same code works on local disks and HDFS; on object stores a rename
@@ -27,9 +17,10 @@ is a copy and loses its atomicity.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -111,143 +102,47 @@ class BatchTable:
         return batch_id
 
 
-class VersionedTable:
-    """A table replaced as a whole: each commit is a new complete snapshot."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        return sorted(int(v) for v in list_dirs(self.spark, f"{self.root}/versions") if v.isdigit())
-
-    def current_path(self) -> str | None:
-        versions = self.versions()
-        return f"{self.root}/versions/{versions[-1]:09d}" if versions else None
-
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        path = self.current_path()
-        if path is None:
-            return None
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(path)
-
-    def has_version(self, number: int) -> bool:
-        return exists(self.spark, f"{self.root}/versions/{number:09d}")
-
-    def commit(self, df: DataFrame, number: int | None = None, includes: Iterable[str] = ()) -> str:
-        """Write ``df`` as a snapshot and make it current.
-
-        ``number`` defaults to one past the newest version; a stream passes
-        its batch number so that a replayed batch finds its version written.
-        """
-        versions = self.versions()
-        if number is None:
-            number = (versions[-1] + 1) if versions else 1
-        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.parquet(staged)
-        note_batches(self.spark, staged, includes)
-        final = f"{self.root}/versions/{number:09d}"
-        publish(self.spark, staged, final)
-        return final
-
+class StoredTable:
+    """A table with one row per key, written as a complete Parquet folder by every refresh.
 
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot plus change sets.
-
-    Change set ``b`` holds the new rows (or deletions) of the keys that batch
-    ``b`` changed, so a batch writes what it touched, not the whole table.
-    Snapshot ``n`` folds in every change set below ``n``. Reading takes the
-    newest snapshot and, per key, the row of the latest later change set.
-    ``compact`` writes a new snapshot; change sets are kept.
-
-    Layout under the root: ``snapshots/<n>`` and ``changes/<b>``.
+    Refreshes are numbered, so one that is repeated after a stop finds its
+    result in place. Earlier results stay until they are cleared.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
-        self.snapshots = VersionedTable(spark, f"{self.root}/snapshots")
-
-    def _changes_dir(self, batch: int) -> str:
-        return f"{self.root}/changes/{batch:09d}"
 
-    def has_changes(self, batch: int) -> bool:
-        return exists(self.spark, self._changes_dir(batch))
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in list_dirs(self.spark, self.root) if name.isdigit()]
 
-    def initialize(self, df: DataFrame, includes: Iterable[str] = ()) -> None:
-        """Start from ``df``, which includes the given source batches, unless the table already exists."""
-        if self.snapshots.current_path() is None:
-            self.snapshots.commit(df, 0, includes)
+    def read(self) -> DataFrame | None:
+        """The rows of the latest refresh, or None before the first."""
+        numbers = self._numbers()
+        return self.spark.read.parquet(f"{self.root}/{max(numbers):09d}") if numbers else None
 
     def included(self) -> set[str]:
-        """Source batches whose rows this table has taken in."""
-        folders = [f"{self.snapshots.root}/versions/{n:09d}" for n in self.snapshots.versions()]
-        folders += [f"{self.root}/changes/{name}" for name in list_dirs(self.spark, f"{self.root}/changes")]
-        return {batch for folder in folders for batch in list_dirs(self.spark, f"{folder}/_includes")}
-
-    def write_changes(self, changes: DataFrame, batch: int, includes: Iterable[str] = ()) -> None:
-        """Record batch ``batch``: rows replace their keys, and rows whose
-        boolean ``_deleted`` column is true remove their key. Published atomically."""
-        from pyspark.sql import functions as F
-
-        if "_deleted" in changes.columns:
-            changes = changes.withColumn("_deleted", F.coalesce(F.col("_deleted"), F.lit(False)))
-        else:
-            changes = changes.withColumn("_deleted", F.lit(False))
+        """Source batches that refreshes have taken in."""
+        return {batch for n in self._numbers() for batch in list_dirs(self.spark, f"{self.root}/{n:09d}/_includes")}
+
+    def write(self, df: DataFrame, number: int | None = None, includes: Iterable[str] = ()) -> None:
+        """Make ``df``, which includes the given source batches, the table's rows; a number written before is skipped."""
+        numbers = self._numbers()
+        number = max(numbers, default=-1) + 1 if number is None else number
+        if number in numbers:
+            return
         staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        changes.write.parquet(staged)
+        df.write.parquet(staged)
         note_batches(self.spark, staged, includes)
-        publish(self.spark, staged, self._changes_dir(batch))
-
-    def pending(self) -> list[int]:
-        """Change sets not yet folded into the newest snapshot."""
-        versions = self.snapshots.versions()
-        base_version = versions[-1] if versions else 0
-        return [int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit() and int(b) >= base_version]
-
-    def next_batch(self) -> int:
-        """Number for the next change set written outside a stream."""
-        numbers = [int(b) for b in list_dirs(self.spark, f"{self.root}/changes") if b.isdigit()]
-        versions = self.snapshots.versions()
-        return max([*numbers, (versions[-1] - 1) if versions else -1]) + 1
-
-    def read(self) -> DataFrame | None:
-        """Current rows: the snapshot without the changed keys, plus each
-        changed key's latest row. Only change rows are aggregated; the
-        snapshot is filtered by an anti-join on the changed keys, which are
-        few and are broadcast when their measured size allows."""
-        from pyspark.sql import functions as F
-
-        snapshot = self.snapshots.read()
-        pending = self.pending()
-        if not pending:
-            return snapshot
-        changes = None
-        for b in pending:
-            part = self.spark.read.parquet(self._changes_dir(b)).withColumn("_order", F.lit(b))
-            changes = part if changes is None else changes.unionByName(part)
-        columns = [c for c in changes.columns if c not in ("_deleted", "_order")]
-        others = [c for c in columns if c not in self.keys]
-        latest = changes.groupBy(*self.keys).agg(F.max(F.struct("_order", "_deleted", *others)).alias("_l"))
-        latest = latest.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in ("_deleted", *others)])
-        fresh = latest.where(~F.col("_deleted")).select(*columns)
-        if snapshot is None:
-            return fresh
-        old, new = snapshot.select(*columns).alias("old"), latest.select(*self.keys).alias("new")
-        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
-        return old.join(new, same, "left_anti").unionByName(fresh)
-
-    def upsert(self, rows: DataFrame, compact_every: int = 20, includes: Iterable[str] = ()) -> int:
-        """Write ``rows`` as the next change set and return its number; once
-        ``compact_every`` change sets are pending, fold them into a snapshot."""
-        batch = self.next_batch()
-        self.write_changes(rows, batch, includes)
-        if len(self.pending()) >= compact_every:
-            self.compact(batch)
-        return batch
-
-    def compact(self, batch: int) -> None:
-        """Fold every change set up to ``batch`` into a new snapshot."""
-        if not self.snapshots.has_version(batch + 1):
-            current = self.read()
-            if current is not None:
-                self.snapshots.commit(current, batch + 1)
+        publish(self.spark, staged, f"{self.root}/{number:09d}")
+
+    def merge(self, rows: DataFrame, number: int | None = None) -> None:
+        """Replace the keys of ``rows``, one row each; those with a true ``_deleted`` go."""
+        old = self.read()
+        gone = F.coalesce(F.col("_deleted"), F.lit(False)) if "_deleted" in rows.columns else F.lit(False)
+        both = rows.withColumns({"_deleted": gone, "_new": F.lit(True)})
+        if old is not None:
+            both = both.unionByName(old.withColumns({"_deleted": F.lit(False), "_new": F.lit(False)}))
+        values = [c for c in both.columns if c not in (*self.keys, "_new", "_deleted")]
+        latest = both.groupBy(*self.keys).agg(F.max(F.struct("_new", "_deleted", *values)).alias("_row"))
+        kept = latest.where(~F.col("_row._deleted"))
+        self.write(kept.select(*[F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != "_deleted"]), number)

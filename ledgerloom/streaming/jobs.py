@@ -19,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.calendar import utc_date
 from ledgerloom.operators import lookup, measures, subtotals
 from ledgerloom.operators.subtotals import REPORT_KEYS
+from ledgerloom.operators.tap import tap_stream
 from ledgerloom.operators.tier_changes import DELETE, UPSERT
-from ledgerloom.sources.store import KeyedTable
+from ledgerloom.sources.store import StoredTable
 from ledgerloom.streaming.sinks import upsert_sink
 
 REPORT_ROW_KEYS = ("gid", *REPORT_KEYS)
@@ -38,6 +39,12 @@ def _start(stream: DataFrame, checkpoint: str, sink, mode: str, available_now: b
     return writer.queryName(name).start()
 
 
+def observed(invoices: DataFrame, name: str) -> DataFrame:
+    """Arriving invoice rows, with the row count and status sums of each micro-batch observed under ``name``."""
+    sums = {total: F.sum(measures.status_value(status)) for status, total in measures.STATUS_MEASURES.items()}
+    return tap_stream(invoices, name, invoice_rows=F.count("*"), **sums)
+
+
 def report_updates(invoices: DataFrame, tiers: DataFrame, levels: str | Iterable[int] = "all") -> DataFrame:
     """Streaming report rows: each micro-batch emits the new totals of every
     report row its invoices changed."""
@@ -55,12 +62,11 @@ def start_report_stream(
     root: str,
     available_now: bool = True,
     levels="all",
-    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep the report under ``root/report`` current as invoice rows stream in."""
     table = report_table(invoices.sparkSession, root)
-    sink = upsert_sink(table, compact_every=compact_every)
-    return _start(report_updates(invoices, tiers, levels), f"{root}/checkpoint", sink, "update", available_now, "invoice_report")
+    sink = upsert_sink(table)
+    return _start(report_updates(observed(invoices, "report_arrivals"), tiers, levels), f"{root}/checkpoint", sink, "update", available_now, "invoice_report")
 
 
 def daily_updates(invoices: DataFrame) -> DataFrame:
@@ -74,9 +80,9 @@ def daily_updates(invoices: DataFrame) -> DataFrame:
 
 
 def start_daily_sums_stream(invoices: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    table = KeyedTable(invoices.sparkSession, f"{root}/daily", ("issue_date", "legal_entity"))
+    table = StoredTable(invoices.sparkSession, f"{root}/daily", ("issue_date", "legal_entity"))
     sink = upsert_sink(table)
-    return _start(daily_updates(invoices), f"{root}/checkpoint", sink, "update", available_now, "daily_status_sums")
+    return _start(daily_updates(observed(invoices, "daily_arrivals")), f"{root}/checkpoint", sink, "update", available_now, "daily_status_sums")
 
 
 def last_change_updates(changes: DataFrame) -> DataFrame:
@@ -99,26 +105,26 @@ def start_tier_changes_stream(
     The lookup starts as the lowest tier per counterparty of ``tiers``.
     """
     table = tier_table(changes.sparkSession, root)
-    table.initialize(lookup.lowest_tier(tiers))
+    table.write(lookup.lowest_tier(tiers), number=0)
     sink = upsert_sink(
         table, transform=lambda b: b.select("counter_party", "tier", (F.col("op") == DELETE).alias("_deleted"))
     )
     return _start(last_change_updates(changes), f"{root}/checkpoint", sink, "update", available_now, "tier_changes")
 
 
-def report_table(spark: SparkSession, root: str) -> KeyedTable:
+def report_table(spark: SparkSession, root: str) -> StoredTable:
     """The stored report kept by ``start_report_stream``."""
-    return KeyedTable(spark, f"{root}/report", REPORT_ROW_KEYS)
+    return StoredTable(spark, f"{root}/report", REPORT_ROW_KEYS)
 
 
-def daily_table(spark: SparkSession, root: str) -> KeyedTable:
+def daily_table(spark: SparkSession, root: str) -> StoredTable:
     """The stored daily sums kept by ``start_daily_sums_stream``."""
-    return KeyedTable(spark, f"{root}/daily", ("issue_date", "legal_entity"))
+    return StoredTable(spark, f"{root}/daily", ("issue_date", "legal_entity"))
 
 
-def tier_table(spark: SparkSession, root: str) -> KeyedTable:
+def tier_table(spark: SparkSession, root: str) -> StoredTable:
     """The stored tier lookup kept by ``start_tier_changes_stream``."""
-    return KeyedTable(spark, f"{root}/tiers", ("counter_party",))
+    return StoredTable(spark, f"{root}/tiers", ("counter_party",))
 
 
 def read_tiers_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Micro-batch sinks that keep a stored table current, exactly once.
+"""A micro-batch sink that keeps a stored table current, exactly once.
 
 Streaming aggregations in update mode emit, per micro-batch, the full new
-value of every changed key. ``upsert_sink`` records those rows as the
-batch's change set of a ``KeyedTable``: a batch writes only the keys it
-touched, and every ``compact_every`` batches the changes are folded into a
-snapshot. A batch replayed after a failure finds its change set already
-published and is skipped; replacing keys by their full new value is
-idempotent in any case, so nothing is lost or counted twice across stops
-and restarts.
+value of every changed key. The sink merges those rows into the stored table,
+whose rows are totals and not the stream's own, and publishes the whole table.
+Refreshes are numbered by micro-batch: one replayed after a failure finds its
+result in place and is skipped, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -16,25 +13,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.store import KeyedTable
+from ledgerloom.sources.store import StoredTable
 
 
 def upsert_sink(
-    table: KeyedTable,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
-    compact_every: int = 20,
+    table: StoredTable, transform: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function recording each batch's changed keys in ``table``.
+    """A ``foreachBatch`` function merging each batch's changed keys into ``table``.
 
     ``transform`` shapes the batch rows first; it may add a boolean
     ``_deleted`` column marking keys to remove rather than replace.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_changes(batch_id):
-            rows = transform(batch) if transform else batch
-            table.write_changes(rows, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table.compact(batch_id)
+        # Number 0 is what the table started from.
+        table.merge(transform(batch) if transform else batch, batch_id + 1)
 
     return write

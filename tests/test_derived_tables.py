@@ -49,7 +49,7 @@ def test_report_catches_up_when_only_its_summary_was_updated(tables, monkeypatch
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(stored.report, "upsert", stop)
+        patch.setattr(stored.report, "write", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             stored.refresh(landing)
     stored.refresh(landing)

@@ -2,13 +2,15 @@
 
 import os
 import tempfile
+import time
 from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.tap import BatchMetrics
 from ledgerloom.plans import report
-from ledgerloom.sources.store import KeyedTable
+from ledgerloom.sources.store import StoredTable
 from ledgerloom.streaming import jobs
 from tests import sample
 from tests.oracle import norm
@@ -22,20 +24,21 @@ def rows(df):
     return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
-def test_keyed_table_replaces_deletes_and_compacts(spark):
+def test_stored_table_replaces_and_deletes_and_skips_repeats(spark):
     # small made-up rows keyed by letters
     root = tempfile.mkdtemp(prefix="ledgerloom-keyed-")
-    table = KeyedTable(spark, root, ["k"])
-    table.initialize(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"))
-    table.write_changes(spark.createDataFrame([("a", 10, False), ("b", None, True)], "k string, v int, _deleted boolean"), 0)
-    table.write_changes(spark.createDataFrame([("c", 5), (None, 30)], "k string, v int"), 1)
+    table = StoredTable(spark, root, ["k"])
+    assert table.read() is None
+    table.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), 0, includes=["x"])
+    table.merge(spark.createDataFrame([("a", 10, False), ("b", None, True)], "k string, v int, _deleted boolean"), 1)
+    table.merge(spark.createDataFrame([("c", 5), (None, 30)], "k string, v int"), 2)
     want = Counter({("a", 10): 1, ("c", 5): 1, (None, 30): 1})
     assert rows(table.read()) == want
-    table.compact(1)
+    table.merge(spark.createDataFrame([("a", 99)], "k string, v int"), 2)  # a repeated refresh
     assert rows(table.read()) == want
-    table.write_changes(spark.createDataFrame([("a", 11)], "k string, v int"), 2)
+    table.merge(spark.createDataFrame([("a", 11)], "k string, v int"))
     assert rows(table.read()) == Counter({("a", 11): 1, ("c", 5): 1, (None, 30): 1})
-    assert table.has_changes(2) and not table.has_changes(3)
+    assert table.included() == {"x"}
 
 
 def test_report_stream_survives_restart_and_equals_batch_report(spark):
@@ -44,13 +47,22 @@ def test_report_stream_survives_restart_and_equals_batch_report(spark):
     invoices = sample.invoices_df(spark)
     tiers = sample.tiers_df(spark)
     chunks = [sample.SAMPLE_INVOICES[i::6] for i in range(6)]
+    metrics = BatchMetrics("report_arrivals")
+    spark.streams.addListener(metrics)
     for round_ in (chunks[:3], chunks[3:]):
         for i, chunk in enumerate(round_):
             sample.invoices_df(spark, chunk).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(invoices.schema).option("maxFilesPerTrigger", 1).parquet(source)
-        jobs.start_report_stream(stream, tiers, root, compact_every=2).awaitTermination()
+        jobs.start_report_stream(stream, tiers, root).awaitTermination()
     got = jobs.report_table(spark, root).read()
     assert rows(got) == rows(report.invoice_report(invoices, tiers).select(*got.columns))
+    waited = time.time()
+    while sum(m["invoice_rows"] for _, m in metrics.batches) < len(sample.SAMPLE_INVOICES) and time.time() < waited + 30:
+        time.sleep(0.2)
+    spark.streams.removeListener(metrics)
+    arap = sum(value for *_, status, value in sample.SAMPLE_INVOICES if status == "ARAP")
+    assert sum(m["invoice_rows"] for _, m in metrics.batches) == len(sample.SAMPLE_INVOICES)
+    assert sum(m["sum_value_arap"] or 0 for _, m in metrics.batches) == arap
 
 
 def test_tier_change_stream_keeps_effective_order(spark):
@@ -91,16 +103,6 @@ def test_daily_sums_stream_counts_late_rows(spark):
     assert got == {("2025-03-01", "L1"): (2, Decimal("6.00"), Decimal("0.00")), ("2024-03-01", "L1"): (1, Decimal("0.00"), Decimal("7.00"))}
 
 
-def test_keyed_table_compacts_after_enough_changes(spark):
-    root = tempfile.mkdtemp(prefix="ledgerloom-keyed-")
-    table = KeyedTable(spark, root, ["k"])
-    table.initialize(spark.createDataFrame([("a", 0)], "k string, v int"))
-    for i in range(1, 6):
-        table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, v int"), compact_every=3)
-    assert len(table.pending()) < 3
-    assert rows(table.read()) == Counter({("a", 5): 1, **{(f"k{i}", i): 1 for i in range(1, 6)}})
-
-
 def test_windowed_sums_close_each_day_once_and_drop_too_late_rows(spark):
     base = tempfile.mkdtemp(prefix="ledgerloom-windows-")
     source, root = os.path.join(base, "source"), os.path.join(base, "state")
