@@ -62,6 +62,30 @@ def test_weights_can_be_given(spark):
     assert taken["s1"] == pytest.approx(taken["s2"], rel=0.05)
 
 
+def test_small_sources_come_as_near_as_any_offset_allows(spark):
+    texts = [(k, " ".join(words(k, 10 + 97 * k % 800))) for k in range(1, 61)]
+    docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 20))
+    rows = mix_sources(docs).collect()
+    for source in {row["source"] for row in rows}:
+        mine = sorted((row["size"] for row in rows if row["source"] == source))
+        target, size = next((row["target"], row["source_size"]) for row in rows if row["source"] == source)
+        taken = sum(row["taken"] for row in rows if row["source"] == source)
+        rate, tried = target / size, []
+        for offset in np.arange(0, 1, 1 / 500):
+            edges = np.floor(np.arange(len(mine) + 1) * rate + offset)
+            tried.append(abs(sum(np.diff(edges) * mine) - target))
+        # Between two tried offsets at most a sliver of all offsets can do better.
+        assert abs(taken - target) <= np.quantile(tried, 0.04) + 1e-6
+
+
+def test_sources_without_weight_take_nothing_beside_large_weights(spark):
+    docs = documents(spark, [(k, "a b c d") for k in range(1, 400)])
+    weights = spark.createDataFrame([("s1", 30_000.0), ("s2", 70_000.0)], "source string, weight double")
+    taken = {r[0]: (r[1], r[2]) for r in mix_sources(docs, weights).groupBy("source").agg(F.sum("taken"), F.max("target")).collect()}
+    assert taken["s0"][0] == taken[None][0] == 0
+    assert all(taken[s][0] == pytest.approx(taken[s][1], abs=4) for s in ("s1", "s2"))
+
+
 def test_cuts_are_minimax():
     rng = np.random.default_rng(2)
     for _ in range(200):
