@@ -21,16 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until all links lead straight to the smallest node: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours too. The number
     of rounds grows with the logarithm of the longest path. Every step is an
-    aggregate and a join, so a node with very many neighbours is split among tasks.
+    aggregate and a join. The aggregate is stored first, since Spark splits a
+    node with very many neighbours among tasks only where stored rows are joined.
     """
     links = keep(
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
     while not _settled(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = keep(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "least")
         upward = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = upward.groupBy("u").agg(F.min("v").alias("m"))
+        upward = keep(upward, "upward")
+        lowest = keep(upward.groupBy("u").agg(F.min("v").alias("m")), "lowest")
         down = upward.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = keep(down.unionByName(lowest.withColumnRenamed("m", "v")).distinct(), "edges")
     roots = links.select(F.col("v").alias("node")).distinct()

@@ -10,7 +10,11 @@ connected groups are reported. No link is missed and none is guessed:
   shingles are indexed singly. Frequent ones would bring together everything
   that quotes the same passage, so they are dealt into classes and indexed as
   pairs within a class, over a prefix that is longer by one shingle a class.
-* Nodes that share an index entry form blocks. Inside a block, overlaps are
+* Sharing an entry makes a pair possible, not likely: documents put together from
+  common sentences share many. So each set carries a short parity sketch, whose
+  differing bits are a lower bound of the sets' differing shingles, and pairs that
+  this bound rules out are dropped where they meet.
+* The pairs left form blocks. Inside a block, overlaps are
   counted exactly against up to ``HUBS`` nodes at a time, until every node
   outside the block's largest group has been compared with all others. A group
   of copies therefore costs its size times a few hubs, not its square.
@@ -40,6 +44,9 @@ RARE = 32  # shingles in at most so many distinct sets are indexed singly
 CLASS_SIZE = 16  # one class of frequent shingles for so many shingles of a set
 HUBS = 256
 TILE = 512
+SKETCH_WORDS = 16  # 64-bit words of a set's parity sketch
+LOCAL_MEETING = 32  # entries that so many sets of one batch share are not met pair by pair
+MEETING = 256  # nor are entries that so many sets share in all
 COMMON_SHARE = 64  # shingles in more than a 64th of the sets skip the count by bucket
 _COMMON_FREQ = np.iinfo(np.int32).max
 
@@ -204,51 +211,99 @@ def _node_batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _least_owner(owner: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by token; for each posting the smallest owner of its token, and where tokens begin."""
-    order = np.lexsort((owner, token))
-    owner, token = owner[order], token[order]
-    cuts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1]))) if len(token) else np.zeros(0, int)
-    return owner, np.repeat(owner[cuts], np.diff(np.append(cuts, len(token)))), cuts
-
-
 def _edge_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _local_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links every node to the smallest node of its batch with the same index entry."""
-    for batch in batches:
-        owner, token = _entries(batch)
-        owner, least, _ = _least_owner(owner, token)
-        yield _edge_batch(owner, least)
+def parity_sketch(shared: np.ndarray) -> np.ndarray:
+    """Bits that tell, for each bucket of shingles, whether the set has an odd number of them."""
+    buckets = mix(shared ^ np.uint64(SKETCH_WORDS)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(buckets.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    lists = [np.frombuffer(x, np.uint64) for x in batch.column("entries").to_pylist()]
-    nodes = np.array(batch.column("node").to_pylist(), np.int64)
-    return np.repeat(nodes, [len(x) for x in lists]), np.concatenate([*lists, np.zeros(0, np.uint64)])
+def _runs(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal tokens starts, and its length."""
+    cuts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1]))) if len(token) else np.zeros(0, int)
+    return cuts, np.diff(np.append(cuts, len(token)))
 
 
 def _deal_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """One posting for each index entry of a batch, held by the batch's smallest node with it."""
+    """Index entries by bucket, with their sets' sketches and spare differences.
+
+    Of an entry that very many sets of the batch share, the smallest set stands for all: the others
+    link to it, in rows that are already edges (``done``).
+    """
     for batch in batches:
-        owner, token = _entries(batch)
-        order = np.lexsort((owner, token))
-        _, least, cuts = _least_owner(owner, token)
-        token, least = token[order][cuts], least[cuts]
-        ids, index = np.unique(least, return_inverse=True)
-        order = np.argsort(index, kind="stable")
-        yield from postings.deal(
-            (token[order] % np.uint64(buckets)).astype(np.int32), index[order], token[order], ids, np.zeros(len(ids))
-        )
+        lists = [np.frombuffer(x, np.uint64) for x in batch.column("entries").to_pylist()]
+        shared = [np.frombuffer(x, np.uint64) for x in batch.column("shingles").to_pylist()]
+        ids = np.array(batch.column("node").to_pylist(), np.int64)
+        if not len(ids):
+            continue
+        sketches = np.stack([parity_sketch(x) for x in shared])
+        # What a set holds alone is a difference to any other set.
+        sizes = np.array(batch.column("size").to_pylist(), np.int64)
+        alone = sizes - [len(x) for x in shared]
+        notes = np.column_stack([sketches, alone.astype(np.uint64)])
+        owner, token = np.repeat(np.arange(len(ids)), [len(x) for x in lists]), np.concatenate(lists)
+        order = np.lexsort((ids[owner], token))
+        owner, token = owner[order], token[order]
+        cuts, lengths = _runs(token)
+        crowded, first = np.repeat(lengths > LOCAL_MEETING, lengths), np.repeat(owner[cuts], lengths)
+        stays = ~crowded
+        stays[cuts] = True
+        if not stays.all():
+            pairs = np.unique(np.stack([owner[~stays], first[~stays]], axis=1), axis=0)
+            yield from postings.deal(
+                (ids[pairs[:, 0]] % buckets).astype(np.int32), np.arange(len(pairs)), ids[pairs[:, 1]].view(np.uint64),
+                ids[pairs[:, 0]], np.zeros(len(pairs)), done=True,
+            )
+        owner, token, freq = owner[stays], token[stays], crowded[stays].astype(np.int32)
+        order = np.argsort(owner, kind="stable")
+        owner, token, freq = owner[order], token[order], freq[order]
+        yield from postings.deal((token % np.uint64(buckets)).astype(np.int32), owner, token, ids, sizes, freq, notes=notes)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, _, owner, token, _ = postings.gather(batches)
-    owner, least, _ = _least_owner(owner, token)
-    yield _edge_batch(ids[owner], ids[least])
+def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets that share an entry and may overlap enough; entries of very many sets link them in a star."""
+    waiting = []
+    for batch in batches:
+        done = np.array(batch.column("done").to_pylist(), bool)
+        if done.any():
+            ids, _, owner, other, _ = postings.gather([batch.filter(pa.array(done))])
+            yield _edge_batch(ids[owner], other.view(np.int64))
+        waiting.append(batch.filter(pa.array(~done)))
+    ids, sizes, owner, token, crowded, notes = postings.gather_noted(waiting, SKETCH_WORDS + 1)
+    sketches, alone = notes[:, :-1], notes[:, -1].astype(np.int64)
+    order = np.lexsort((owner, token))
+    owner, token, crowded = owner[order], token[order], crowded[order]
+    cuts, lengths = _runs(token)
+    if not len(cuts):
+        return
+    star = np.repeat((lengths > MEETING) | (np.maximum.reduceat(crowded, cuts) > 0), lengths)
+    yield _edge_batch(ids[owner[star]], ids[np.repeat(owner[cuts], lengths)[star]])
+    owner, token = owner[~star], token[~star]
+    for step in range(1, MEETING):  # pairs at this distance within an entry
+        at = np.flatnonzero(token[step:] == token[:-step])
+        if not len(at):
+            break
+        pairs = np.unique(np.stack([owner[at], owner[at + step]], axis=1), axis=0)
+        for start in range(0, len(pairs), 1 << 16):
+            a, b = pairs[start : start + (1 << 16)].T
+            differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64) + alone[a] + alone[b]
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[a].astype(np.int64) + sizes[b])
+            if near.any():
+                yield _edge_batch(ids[a[near]], ids[b[near]])
+
+
+def candidate_blocks(nodes: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """``(node, component)``: sets that may be linked, directly or through others, share a component."""
+    edges = (
+        nodes.mapInArrow(partial(_deal_entries, buckets=buckets), postings.SCHEMA)
+        .repartitionById(buckets, "bucket").mapInArrow(partial(_meet, percent=percent), "a bigint, b bigint")
+    )
+    return connected_components(edges)
 
 
 def _compare(nodes: pa.Table, hubs: pa.Table, percent: int) -> pa.Table:
@@ -328,6 +383,7 @@ def near_duplicates(
     shingle. Null, empty and blank texts have no shingle, link with nothing and
     name themselves as component. Rows that repeat an id each get a row.
     ``component_id`` is the smallest id that links lead to, its own included.
+    Rows without an id take part, but a group of nothing else has no ``component_id``.
     Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
@@ -356,18 +412,14 @@ def near_duplicates(
         .mapInArrow(partial(_index, percent=percent), "node bigint, size int, shingles binary, entries binary"),
         "nodes",
     )
-    entries = nodes.select("node", "entries")
-    edges = entries.mapInArrow(_local_edges, "a bigint, b bigint").unionByName(
-        entries.mapInArrow(partial(_deal_entries, buckets=buckets), postings.SCHEMA)
-        .repartitionById(buckets, "bucket").mapInArrow(_meet, "a bigint, b bigint")
-    )
-    groups = _link(nodes, connected_components(edges), percent)
+    groups = _link(nodes, candidate_blocks(nodes, percent, buckets), percent)
     owners = (
         described.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("first_id"))
         .join(groups, F.col("set_id") == F.col("node"), "left")
         .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     )
-    smallest = owners.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Stored before it is joined, so that the join may split a component with very many sets.
+    smallest = keep(owners.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest")
     named = keep(owners.join(smallest, "component").select("set_id", "component_id"), "components")
     return described.join(named, "set_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")

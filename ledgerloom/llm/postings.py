@@ -12,18 +12,18 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SCHEMA = "bucket int, done boolean, owners binary, sizes binary, counts binary, tokens binary, freqs binary"
+SCHEMA = "bucket int, done boolean, owners binary, sizes binary, counts binary, tokens binary, freqs binary, notes binary"
 _ARROW = pa.schema(
     [("bucket", pa.int32()), ("done", pa.bool_())]
-    + [(name, pa.binary()) for name in ("owners", "sizes", "counts", "tokens", "freqs")]
+    + [(name, pa.binary()) for name in ("owners", "sizes", "counts", "tokens", "freqs", "notes")]
 )
 
 
 def deal(
     bucket: np.ndarray, owner: np.ndarray, token: np.ndarray, ids: np.ndarray, sizes: np.ndarray,
-    freq: np.ndarray | None = None, done: bool = False,
+    freq: np.ndarray | None = None, done: bool = False, notes: np.ndarray | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Pack postings by ``bucket``; ``owner`` indexes ``ids`` and ``sizes`` and must not fall within a bucket."""
+    """Pack postings by ``bucket``; ``owner`` indexes ``ids``, ``sizes`` and ``notes`` and must not fall within a bucket."""
     if not len(bucket):
         return
     order = np.argsort(bucket, kind="stable")
@@ -37,7 +37,7 @@ def deal(
         rows.append((
             int(bucket[start]), done, ids[who].tobytes(), sizes[who].astype(np.int32).tobytes(),
             np.diff(np.append(first, end - start)).astype(np.int32).tobytes(),
-            token[start:end].tobytes(), freq[start:end].tobytes(),
+            token[start:end].tobytes(), freq[start:end].tobytes(), b"" if notes is None else notes[who].tobytes(),
         ))
     yield pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), _ARROW, strict=True)],
@@ -50,11 +50,17 @@ def gather(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
 
     An owner may arrive in many rows; its postings then share one index.
     """
-    parts: dict[str, list[bytes]] = {name: [] for name in ("owners", "sizes", "counts", "tokens", "freqs")}
+    return gather_noted(batches, 0)[:5]
+
+
+def gather_noted(batches: Iterable[pa.RecordBatch], width: int) -> tuple[np.ndarray, ...]:
+    """As :func:`gather`, and each owner's ``width`` noted numbers."""
+    parts: dict[str, list[bytes]] = {name: [] for name in ("owners", "sizes", "counts", "tokens", "freqs", "notes")}
     for batch in batches:
         for name, values in parts.items():
             values.extend(batch.column(name).to_pylist())
-    kinds = {"owners": np.int64, "sizes": np.int32, "counts": np.int32, "tokens": np.uint64, "freqs": np.int32}
+    kinds = {"owners": np.int64, "sizes": np.int32, "counts": np.int32, "tokens": np.uint64, "freqs": np.int32, "notes": np.uint64}
     read = {name: np.frombuffer(b"".join(values), kinds[name]) for name, values in parts.items()}
     ids, first, index = np.unique(read["owners"], return_index=True, return_inverse=True)
-    return ids, read["sizes"][first], np.repeat(index, read["counts"]), read["tokens"], read["freqs"]
+    notes = read["notes"].reshape(-1, width)[first] if width else read["notes"]
+    return ids, read["sizes"][first], np.repeat(index, read["counts"]), read["tokens"], read["freqs"], notes

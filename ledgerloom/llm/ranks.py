@@ -18,18 +18,21 @@ def rank_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFra
     sizes of the earlier shares; only those sizes are summed per key.
     ``order`` must tell rows apart, up to equal rows.
     """
+    # Names that no column of the caller has.
+    mark = "_" * (1 + max(map(len, df.columns)))
+    at, task = F.col(f"{mark}at"), F.col(f"{mark}task")
     placed = keep(
         df.repartitionByRange(shuffle_width(df.sparkSession), key, *order)
         .sortWithinPartitions(key, *order)
-        .withColumn("_at", F.monotonically_increasing_id())
-        .withColumn("_task", F.shiftright("_at", _POSITION_BITS)),
+        .withColumn(f"{mark}at", F.monotonically_increasing_id())
+        .withColumn(f"{mark}task", F.shiftright(at, _POSITION_BITS)),
         "ranked",
     )
-    shares = placed.groupBy(key, "_task").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
-    before = F.sum("_n").over(Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    starts = shares.select(
-        F.col(key).alias("_key"), F.col("_task").alias("_share"), "_first", F.coalesce(before, F.lit(0)).alias("_before")
+    shares = placed.groupBy(F.col(key).alias(f"{mark}key"), task.alias(f"{mark}share")).agg(
+        F.count("*").alias("n"), F.min(at).alias(f"{mark}first")
     )
-    joined = placed.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_task") == F.col("_share")))
+    before = F.sum("n").over(Window.partitionBy(f"{mark}key").orderBy(f"{mark}share").rowsBetween(Window.unboundedPreceding, -1))
+    starts = shares.withColumn(f"{mark}before", F.coalesce(before, F.lit(0))).drop("n")
+    joined = placed.join(starts, F.col(key).eqNullSafe(F.col(f"{mark}key")) & (task == F.col(f"{mark}share")))
     kept = [column for column in df.columns if column != name]
-    return joined.select(*kept, (F.col("_before") + F.col("_at") - F.col("_first")).alias(name))
+    return joined.select(*kept, (F.col(f"{mark}before") + at - F.col(f"{mark}first")).alias(name))

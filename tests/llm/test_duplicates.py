@@ -9,7 +9,8 @@ import pytest
 
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.exact_duplicates import PatriciaTrie, exact_duplicates
-from ledgerloom.llm.near_duplicates import near_duplicates, prefix_signatures
+from ledgerloom.llm import near_duplicates as module
+from ledgerloom.llm.near_duplicates import near_duplicates, parity_sketch, prefix_signatures
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import documents, odd_texts, words
 
@@ -64,6 +65,37 @@ def test_linked_sets_share_an_index_entry():
             assert len(np.intersect1d(*entries)), (size, lost)
 
 
+def from_common_sentences(count):
+    """Documents without near copies, each put together from twelve sentences that about 28 documents share."""
+    rng = random.Random(count)
+    sentences = [" ".join(words(10_000 + k, 14)) for k in range(count * 12 // 28)]
+    return [(k, " ".join(rng.sample(sentences, 12))) for k in range(count)]
+
+
+def test_common_sentences_do_not_join_documents_to_large_blocks(spark, monkeypatch):
+    largest, link = [], module._link
+
+    def watched(nodes, blocks, percent):
+        largest.append(blocks.groupBy("component").count().agg({"count": "max"}).first()[0] or 0)
+        return link(nodes, blocks, percent)
+
+    monkeypatch.setattr(module, "_link", watched)
+    for count in (300, 1200):
+        docs = documents(spark, from_common_sentences(count) + [(5000 + k, " ".join(words(9, 60)) + f" end{k}") for k in range(3)])
+        groups = near_duplicates(docs).groupBy("component_id").count()
+        assert groups.where("count > 1").collect() == [(5000, 3)]
+    assert max(largest) < 20  # and not nearly all documents
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 10, 500, 5000):
+        tokens = rng.integers(0, 2**63, 2 * size).astype(np.uint64)
+        for shift in (0, 1, size // 9, size):
+            a, b = tokens[:size], tokens[shift : shift + size]
+            assert np.bitwise_count(parity_sketch(a) ^ parity_sketch(b)).sum() <= 2 * shift
+
+
 def test_components_follow_long_paths(spark):
     path = [(k, k + 1) for k in range(10, 40)] + [(1, 2), (5, 5)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(path, "a bigint, b bigint")).collect()))
@@ -123,6 +155,8 @@ def test_rows_without_an_id_lose_to_rows_with_one(spark):
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
     left = remove_repeated_passages(docs).collect()
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in left) == [(0, 0), (0, 0), (0, 60), (3, 0), (big, 0), (big + 1, 60)]
+    near = near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near) == [(0, 0), (0, 0), (0, big), (3, 3), (big, big), (big + 1, big)]
     for largest in (True, False):
         got = exact_duplicates(docs, keep_largest=largest).collect()
         stays = big + largest

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.ranks import rank_within
 from ledgerloom.llm.sharding import assign_shards, minimax_cuts, number_slots
 from tests.llm.texts import documents, odd_texts, words
 
@@ -111,3 +112,9 @@ def test_shards_keep_texts_whole(spark):
     assert all(len(shards) == 1 for shards in by_text.values())
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
     assert assign_shards(documents(spark, []), 4).collect() == []
+
+
+def test_ranks_leave_columns_of_any_name_alone(spark):
+    rows = spark.createDataFrame([(k % 3, k, "x", "y") for k in range(30)], "key int, place int, _at string, _task string")
+    got = rank_within(rows, "key", ["place"], "rank").collect()
+    assert sorted(map(tuple, got)) == sorted((k % 3, k, "x", "y", k // 3) for k in range(30))
