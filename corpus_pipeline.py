@@ -25,10 +25,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id; of rows that repeat an id, one."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
+    """Of each group of near duplicates the document with the smallest id; of rows that repeat an id, one.
+
+    Documents without an id can't be told apart by it, so all of them stay.
+    """
+    named = docs.where("doc_id is not null")
+    groups = near_duplicates.near_duplicates(named.select("doc_id", "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +42,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, so some repeat and some are left out."""
+    """Each document as often as the mix of sources takes it, so some repeat and some are left out.
+
+    Documents without an id are all taken as often as the most frequent of them.
+    """
     mixed = mixing.mix_sources(docs.select("doc_id", "text", "source"))
     copies = mixed.groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"] == F.col("_mixed_id"))
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_mixed_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
