@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import keep
 
 
+def group_links(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group`` holds the first member of each point's group; joins the groups of ``a`` and ``b``, pair by pair."""
+    while len(a):
+        a, b = group[a], group[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group != group[group]).any():
+            group = group[group]
+    return group
+
+
 def _settled(links: DataFrame) -> bool:
     """Whether every node either links to one other node or is only linked to."""
     up, down = (links.select(F.col(end).alias("node"), F.lit(n).alias("up")) for end, n in (("u", 1), ("v", 0)))

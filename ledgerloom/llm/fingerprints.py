@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.components import connected_components, group_links
 from ledgerloom.llm.tables import keep, shuffle_width
 from ledgerloom.session import ship_package
 
@@ -130,18 +130,6 @@ def _route(batches: Iterator[pa.RecordBatch], tree: Tree, bits: int) -> Iterator
             todo += [(node[2], points[inside]), (node[3], points[outside])]
 
 
-def group_links(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``group`` holds the first member of each point's group; joins the groups of ``a`` and ``b``, pair by pair."""
-    while len(a):
-        a, b = group[a], group[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
-        while (group != group[group]).any():
-            group = group[group]
-    return group
-
-
 def near_points(points: np.ndarray, bits: int) -> np.ndarray:
     """For each point the first of its group; points within ``bits`` of each other share a group."""
     rng, group, todo = np.random.default_rng(SEED), np.arange(len(points)), [np.arange(len(points))]

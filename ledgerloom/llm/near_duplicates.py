@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import postings
-from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.components import connected_components, group_links
 from ledgerloom.llm.tables import keep, shuffle_width
 from ledgerloom.llm.words import hash_ngrams, hash_words, mix, text_slices
 from ledgerloom.session import ship_package
@@ -44,7 +44,7 @@ RARE = 32  # shingles in at most so many distinct sets are indexed singly
 CLASS_SIZE = 16  # one class of frequent shingles for so many shingles of a set
 HUBS = 256
 TILE = 512
-SKETCH_WORDS = 16  # 64-bit words of a set's parity sketch
+SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
 LOCAL_MEETING = 32  # entries that so many sets of one batch share are not met pair by pair
 MEETING = 256  # nor are entries that so many sets share in all
 COMMON_SHARE = 64  # shingles in more than a 64th of the sets skip the count by bucket
@@ -266,7 +266,7 @@ def _deal_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
 
 
 def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that share an entry and may overlap enough; entries of very many sets link them in a star."""
+    """Connects the sets that share an entry and may overlap enough, or that share it with very many, by the fewest edges."""
     waiting = []
     for batch in batches:
         done = np.array(batch.column("done").to_pylist(), bool)
@@ -282,19 +282,20 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
     if not len(cuts):
         return
     star = np.repeat((lengths > MEETING) | (np.maximum.reduceat(crowded, cuts) > 0), lengths)
-    yield _edge_batch(ids[owner[star]], ids[np.repeat(owner[cuts], lengths)[star]])
+    group = group_links(np.arange(len(ids)), owner[star], np.repeat(owner[cuts], lengths)[star])
     owner, token = owner[~star], token[~star]
     for step in range(1, MEETING):  # pairs at this distance within an entry
         at = np.flatnonzero(token[step:] == token[:-step])
         if not len(at):
             break
         pairs = np.unique(np.stack([owner[at], owner[at + step]], axis=1), axis=0)
+        pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
         for start in range(0, len(pairs), 1 << 16):
             a, b = pairs[start : start + (1 << 16)].T
             differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64) + alone[a] + alone[b]
             near = (100 + percent) * differ <= (100 - percent) * (sizes[a].astype(np.int64) + sizes[b])
-            if near.any():
-                yield _edge_batch(ids[a[near]], ids[b[near]])
+            group = group_links(group, a[near], b[near])
+    yield _edge_batch(ids, ids[group])
 
 
 def candidate_blocks(nodes: DataFrame, percent: int, buckets: int) -> DataFrame:

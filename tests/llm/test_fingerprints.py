@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from ledgerloom.llm import fingerprints
+from ledgerloom.llm.components import group_links
 from tests.llm.texts import documents, odd_texts, words
 
 
@@ -88,5 +89,5 @@ def test_no_pair_is_lost_between_parts():
         group = fingerprints.near_points(shard, 2)
         links += zip(np.searchsorted(points, shard), np.searchsorted(points, shard[group]), strict=True)
     near = np.nonzero(np.bitwise_count(points[:, None] ^ points[None]) <= 2)
-    got, want = (fingerprints.group_links(np.arange(len(points)), *pairs) for pairs in (np.array(links).T, near))
+    got, want = (group_links(np.arange(len(points)), *pairs) for pairs in (np.array(links).T, near))
     assert (got == want).all() and len(np.unique(want)) < len(points)
