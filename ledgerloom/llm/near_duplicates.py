@@ -336,9 +336,8 @@ def _link(nodes: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """The exact groups within each block, as ``(node, component)``."""
     members = blocks.select("node", F.col("component").alias("block"))
     sizes = members.groupBy("block").agg(F.count("*").alias("members"))
-    state = keep(
-        nodes.select("node", "size", "shingles").join(members, "node").join(sizes, "block"), "blocks"
-    )
+    # Sizes join the members first, so that the shingles are moved only once.
+    state = keep(nodes.select("node", "size", "shingles").join(members.join(sizes, "block"), "node"), "blocks")
     tiled = state.withColumn("tile", F.expr(f"pmod(xxhash64(node, 1), ceil(members / {TILE}))"))
     todo = state.select("node", "block", "members").withColumn("left", F.col("members"))
     compared, groups = None, None
