@@ -124,7 +124,11 @@ def fit_transcripts(labelled: DataFrame) -> TranscriptModel:
 
 
 def parse(model: TranscriptModel, transcript: str) -> list[dict[str, str]]:
-    """The turns of a transcript; blank text has none."""
+    """The turns ``(role, marker, text)`` of a transcript; blank text has none.
+
+    Only a marker that names the role found for the turn is taken off its text.
+    The turns' markers and texts, joined by line breaks, are the whole transcript.
+    """
     if not transcript.strip():
         return []
     turns: list[dict] = []
@@ -132,32 +136,42 @@ def parse(model: TranscriptModel, transcript: str) -> list[dict[str, str]]:
     for line, state in zip(lines, model.roles(lines), strict=True):
         role, opens = STATES[state]
         if opens or not turns:
-            turns.append({"role": role, "text": [marker(line)[1]]})
+            named, text = marker(line)
+            text = text if named == role else line
+            turns.append({"role": role, "marker": line[: len(line) - len(text)], "text": [text]})
         else:
             turns[-1]["text"].append(line)
-    return [{"role": turn["role"], "text": "\n".join(turn["text"]).strip()} for turn in turns]
+    return [turn | {"text": "\n".join(turn["text"])} for turn in turns]
 
 
 def render(turns: list[dict[str, str]]) -> str:
-    """Turns in the canonical form; markers within a text are escaped, so that the form can be read back."""
-    return "".join(f"<|{t['role']}|>\n{t['text'].replace('<|', '<\\|')}\n<|end|>\n" for t in turns)
+    """Turns in the canonical form, which :func:`read_back` reads; backslashes and ``<|`` within a text are escaped."""
+    return "".join(
+        f"<|{t['role']}|>\n{t['text'].replace('\\', '\\\\').replace('<|', '<\\|')}\n<|end|>\n" for t in turns
+    )
+
+
+def read_back(chat: str) -> list[tuple[str, str]]:
+    """``(role, text)`` of every turn in the canonical form."""
+    found = re.findall(r"<\|(\w+)\|>\n(.*?)\n<\|end\|>\n", chat, re.DOTALL)
+    return [(role, re.sub(r"\\([\\|])", r"\1", text)) for role, text in found]
 
 
 def format_transcripts(docs: DataFrame, model: TranscriptModel, text_col: str = "transcript") -> DataFrame:
     """``docs`` with ``turns`` and ``chat``, replacing columns so named.
 
-    ``turns`` is an array of ``(role, text)``, ``chat`` their canonical
-    rendering. A null or blank transcript has no turns and an empty chat.
+    ``turns`` is an array of ``(role, marker, text)``, ``chat`` the canonical
+    rendering of roles and texts. A null or blank transcript has no turns and an empty chat.
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, chat: string>")
+    @F.arrow_udf("struct<turns: array<struct<role: string, marker: string, text: string>>, chat: string>")
     def convert(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             turns = parse(model, text.as_py() or "")
             rows.append({"turns": turns, "chat": render(turns)})
-        turn = pa.struct([("role", pa.string()), ("text", pa.string())])
+        turn = pa.struct([("role", pa.string()), ("marker", pa.string()), ("text", pa.string())])
         return pa.array(rows, pa.struct([("turns", pa.list_(turn)), ("chat", pa.string())]))
 
     found: Column = F.col("_parsed")

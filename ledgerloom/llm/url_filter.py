@@ -1,4 +1,9 @@
-"""Block or allow URLs: by rule where one fits, else by boosted trees learned from the URLs that rules decide."""
+"""Block or allow URLs: by rule where one fits, else by boosted trees learned from the URLs that rules decide.
+
+Half of the decided URLs tell how often a host suffix or a site section is
+blocked; the trees learn from the other half what these shares are worth next to
+a URL's length, depth, digits, entropy and parameters.
+"""
 
 from __future__ import annotations
 
@@ -10,14 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import keep
+
 BLOCK, ALLOW = "block", "allow"
 SAMPLE_URLS = 20_000
-SUFFIX_SLOTS = 1024
+SLOTS = 1024  # host suffixes, and as many site sections, are hashed into so many
 TREES, DEPTH = 15, 4
 
 FEATURES = [
     "url_length", "host_length", "host_labels", "path_depth", "digit_ratio", "entropy", "parameters", "has_fragment",
-    "secure", "suffix_blocked",
+    "secure", "suffix_blocked", "section_blocked",
 ]
 
 
@@ -57,17 +64,24 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
 
 
-def _suffix_slot(host: Column) -> Column:
-    return F.pmod(F.xxhash64(F.substring_index(host, ".", -1)), F.lit(SUFFIX_SLOTS))
+def _slots() -> dict[str, Column]:
+    """Where a URL's host suffix, and the first folder of its path, stand in the table of shares."""
+    section = F.regexp_extract("path", "^/([^/]+)/", 1)
+    return {
+        "suffix_blocked": F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SLOTS)),
+        "section_blocked": F.pmod(F.xxhash64(section), F.lit(SLOTS)) + SLOTS,
+    }
 
 
-def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add the model's features to ``urls (url, host, path)``."""
+def lexical_features(urls: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add the model's features to ``urls (url, host, path)``; ``shares (slot, share)`` has a row for each slot at most."""
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
+    for name, slot in _slots().items():
+        share = F.broadcast(shares.select(F.col("slot").alias("_slot"), F.col("share").alias(name)))
+        urls = urls.withColumn("_slot", slot).join(share, "_slot", "left").drop("_slot")
     return (
-        urls.withColumn("_slot", _suffix_slot(F.col("host"))).join(F.broadcast(suffixes), "_slot", "left").drop("_slot")
-        .withColumns({
+        urls.withColumns({
             "url_length": length.cast("double"),
             "host_length": F.length("host").cast("double"),
             "host_labels": F.size(F.split("host", r"\.")).cast("double"),
@@ -77,50 +91,56 @@ def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
             "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double"),
             "has_fragment": url.contains("#").cast("double"),
             "secure": url.startswith("https:").cast("double"),
-            "suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
+            **{name: F.coalesce(name, F.lit(0.5)) for name in _slots()},
         })
     )
 
 
-def suffix_shares(labelled: DataFrame) -> DataFrame:
-    """How often URLs of a host suffix are blocked, over all labelled URLs; suffixes are hashed into a fixed table."""
-    return labelled.groupBy(_suffix_slot(F.col("host")).alias("_slot")).agg(
-        ((F.count_if(F.col("verdict") == BLOCK) + 1) / (F.count("*") + 2)).alias("suffix_blocked")
+def count_verdicts(labelled: DataFrame) -> DataFrame:
+    """``(slot, fitted, blocked, n)``: how many labelled URLs of each slot and half there are, and how many are blocked."""
+    return (
+        labelled.select(F.explode(F.array(*_slots().values())).alias("slot"), "fitted", "verdict")
+        .groupBy("slot", "fitted").agg(F.count_if(F.col("verdict") == BLOCK).alias("blocked"), F.count("*").alias("n"))
     )
 
 
-def learn(featured: DataFrame, total: int) -> GBTClassificationModel:
-    """Fit on about ``SAMPLE_URLS`` of ``total`` labelled URLs, chosen by their hash."""
-    sample = featured.where(F.pmod(F.xxhash64("url", F.lit(3)), F.lit(total)) < SAMPLE_URLS)
+def learn(labelled: DataFrame, shares: DataFrame) -> GBTClassificationModel:
+    """Fit on about ``SAMPLE_URLS`` different URLs of ``labelled``, chosen by their hash."""
+    total = labelled.agg(F.approx_count_distinct("url")).first()[0]
+    chosen = labelled.where(F.pmod(F.xxhash64("url", F.lit(3)), F.lit(max(1, total))) < SAMPLE_URLS)
+    # Stored, since every level of every tree reads it again.
+    sample = keep(lexical_features(chosen.select("url", "host", "path", "verdict").distinct(), shares), "url-sample")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         sample.withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
     )
-    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(rows.select("features", "label").coalesce(4))
+    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(rows.select("features", "label"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``(id, host, path, rule, verdict, blocked_score)`` for every row of ``pages``.
 
     ``rule`` is null where no rule fits; the verdict is then the model's, and
-    ``blocked_score`` its probability of blocking. If the rules decide no URL,
-    all are allowed; if they all decide alike, the others are judged the same.
+    ``blocked_score`` its probability of blocking. Where the rules decide too few
+    URLs, or all alike, the score is the share of decided URLs that are blocked.
+    If they decide none, all are allowed. ``pages`` is read four times.
     """
     host, path = url_parts(url_col)
     urls = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = urls.withColumns({"rule": name, "verdict": verdict})
-    labelled = urls.where("rule is not null")
-    counts = {row["verdict"]: row["count"] for row in labelled.groupBy("verdict").count().collect()}
-    featured = lexical_features(urls, suffix_shares(labelled))
-    if len(counts) == 2:
-        model = learn(featured.where("rule is not null"), sum(counts.values()))
-        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured)
+    labelled = urls.where("rule is not null").withColumn("fitted", F.pmod(F.xxhash64("url", F.lit(5)), F.lit(2)) == 1)
+    counted = keep(count_verdicts(labelled), "url-verdicts")
+    halves = counted.where(F.col("slot") < SLOTS).groupBy("fitted").agg(F.sum("blocked"), F.sum("n")).collect()
+    blocked, total = (sum(row[k] for row in halves) for k in (1, 2))
+    if any(row["fitted"] and 0 < row[1] < row[2] for row in halves):
+        shares = counted.where("not fitted").select("slot", ((F.col("blocked") + 1) / (F.col("n") + 2)).alias("share"))
+        model = learn(labelled.where("fitted"), shares)
+        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lexical_features(urls, shares))
         judged = model.transform(rows).withColumn("blocked_score", F.element_at(vector_to_array("probability"), 2))
     else:
-        judged = urls.withColumn("blocked_score", F.lit(1.0 if BLOCK in counts else 0.0))
+        judged = urls.withColumn("blocked_score", F.lit(blocked / total if total else 0.0))
     return judged.select(
         F.col("_id").alias(id_col), "host", "path", "rule",
         F.coalesce("verdict", F.when(F.col("blocked_score") > 0.5, BLOCK).otherwise(ALLOW)).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("blocked_score")).alias("blocked_score"),
     )
-

@@ -46,6 +46,17 @@ def test_quality_of_unseen_documents(spark, labelled):
     assert {r["quality_score"] for r in quality.score_quality(docs, nothing).collect()} == {0.0}
 
 
+def test_repeated_words_count_as_bad_quality(spark, labelled):
+    # Every eighth text, made bad for the test, says each word several times; no such word was seen before.
+    repeated = F.array_join(F.transform(F.split("text", " "), lambda word: F.repeat(F.concat(word, F.lit(" ")), 9)), "")
+    docs = labelled.withColumn("text", F.when(F.col("doc_id") % 8 == 0, repeated).otherwise(F.col("text")))
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 != 0).cast("int").alias("quality"))
+    model = quality.learn_quality(docs, labels.where("doc_id < 400"))
+    rows = quality.score_quality(docs.where("doc_id >= 400"), model).collect()
+    assert all(r["quality_score"] >= 0.3 for r in rows if r["doc_id"] % 8)
+    assert sum(r["quality_score"] < 0.3 for r in rows if r["doc_id"] % 8 == 0) >= 23  # of 25
+
+
 def test_changed_questions_are_caught_when_consistent(spark):
     # Made-up benchmark question and variants of it.
     asked = "Today Anna has {} apples and gives Bob {} of the {} apples she bought for 3 dollars today."
@@ -120,6 +131,22 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.where("false"), rules).collect() == []
 
 
+def test_unseen_urls_are_judged_by_more_than_their_suffix(spark):
+    # Made-up sites: German sections are blocked everywhere but on org, English ones are allowed.
+    def url(k):
+        site, section = ["com", "net", "org"][k % 3], ["de", "en"][k // 3 % 2]
+        return site, section, f"http://h{k % 41}.{site}/{section}/{k}"
+
+    blocked = {k for k in range(1200) if url(k)[1] == "de" and url(k)[0] != "org"}
+    known = [(f"h{n}.{site}/{section}/", "block" if section == "de" and site != "org" else "allow")
+             for n in range(0, 41, 3) for site in ("com", "net", "org") for section in ("de", "en")]
+    pages = spark.createDataFrame([(k, url(k)[2]) for k in range(1200)], "page_id bigint, url string")
+    unseen = [r for r in url_filter.judge_urls(pages, known).collect() if r["rule"] is None]
+    right = sum((r["verdict"] == "block") == (r["page_id"] in blocked) for r in unseen)
+    # By suffix alone, half of the com and net pages would be wrong.
+    assert len(unseen) > 700 and right >= 0.95 * len(unseen)
+
+
 def test_transcripts_are_parsed_back(spark):
     # Made-up chat turns.
     def chat(k):
@@ -139,6 +166,15 @@ def test_transcripts_are_parsed_back(spark):
     for row in transcripts.format_transcripts(texts.withColumnRenamed("turns", "given"), model).collect():
         right += [t["role"] for t in row["turns"]] == [t["role"] for t in row["given"]]
         assert row["chat"].count("<|end|>") == len(row["turns"])
+        # Only speaker markers go; everything else can be put together again.
+        assert "\n".join(t["marker"] + t["text"] for t in row["turns"]) == row["transcript"]
+        assert transcripts.read_back(row["chat"]) == [(t["role"], t["text"]) for t in row["turns"]]
     assert right >= 95
+    # A made-up turn that starts with a word that can also be a marker, and made-up text that looks like the canonical form.
+    tricky = [(1, "User: What is 4?\nContext: the moon is far."), (2, "Q: Is <|end|> or <\\|end|> or \\ a word?\nAI: \n It is \\<|")]
+    found = transcripts.format_transcripts(spark.createDataFrame(tricky, "id bigint, transcript string"), model).collect()
+    for row in found:
+        assert "\n".join(t["marker"] + t["text"] for t in row["turns"]) == row["transcript"]
+        assert transcripts.read_back(row["chat"]) == [(t["role"], t["text"]) for t in row["turns"]]
     odd = spark.createDataFrame([(1, None), (2, " \n")], "id bigint, transcript string")
     assert [(r["turns"], r["chat"]) for r in transcripts.format_transcripts(odd, model).collect()] == [([], "")] * 2
