@@ -20,10 +20,12 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its lo
 
 
 def running(
-    df: DataFrame, key: str, order: Sequence[Column], sums: Sequence[str] = (), lasts: Sequence[str] = ()
+    df: DataFrame, key: str, order: Sequence[Column], sums: Sequence[str] = (), lasts: Sequence[str] = (),
+    before: bool = False,
 ) -> DataFrame:
     """``df`` with each column of ``sums`` replaced by its sum, and each of ``lasts`` by its
-    last value that is not null, over the rows of the same ``key`` up to and including this one.
+    last value that is not null, over the rows of the same ``key`` up to and including this one,
+    or with ``before`` over those before it.
 
     ``order`` must be a total order within a key for the result to be fully
     determined. ``key`` must not be null.
@@ -46,7 +48,7 @@ def running(
         *[F.sum(f"_sum_{c}").over(earlier).alias(f"_sum_{c}") for c in sums],
         *[F.last(f"_last_{c}", ignorenulls=True).over(earlier)[c].alias(f"_last_{c}") for c in lasts],
     ).where("_before > 0")
-    here = Window.partitionBy("_part", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    here = Window.partitionBy("_part", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     within = placed.withColumns(
         {c: F.sum(c).over(here) for c in sums} | {c: F.last(c, ignorenulls=True).over(here) for c in lasts}
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import utc_date
@@ -75,10 +75,10 @@ def allocate_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     checkpoint_root(invoices.sparkSession)
     due = receivables(invoices).where("value > 0")
     paid = payments.where("amount > 0").select("payment_id", "counter_party", "invoice_id", "paid_on", "amount")
-    earlier = Window.partitionBy("invoice_id").orderBy("paid_on", "payment_id").rowsBetween(Window.unboundedPreceding, -1)
-    unpaid = F.col("value") - F.coalesce(F.sum("amount").over(earlier), F.lit(0))
+    matched = paid.join(due, ["invoice_id", "counter_party"]).withColumn("before", F.col("amount").cast(MONEY))
+    unpaid = F.col("value") - F.coalesce("before", F.lit(0))
     named = (
-        paid.join(due, ["invoice_id", "counter_party"])
+        running(matched, "invoice_id", [F.col("paid_on"), F.col("payment_id")], sums=["before"], before=True)
         .select("payment_id", "invoice_id", F.least("amount", unpaid).cast(MONEY).alias("amount"))
         .where("amount > 0")
         .checkpoint(eager=True)
@@ -118,3 +118,24 @@ def allocate_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         (F.col("payment").isNotNull() & F.col("invoice").isNotNull()).alias("both"),
     )
     return named.unionByName(rest.where("both and amount > 0").drop("both"))
+
+
+def repeated_payments(payments: DataFrame, days: int = 14) -> DataFrame:
+    """Payments that repeat an earlier one, each with the last payment it repeats.
+
+    A repeat has the counterparty and amount of a payment at most ``days`` days
+    earlier, and does not name another invoice than that one. Refunds take no part.
+    """
+    entry = F.struct("paid_on", "payment_id")
+    order = [F.col("paid_on"), F.col("payment_id")]
+    paid = payments.where("amount > 0").select(
+        "payment_id", "invoice_id", "counter_party", "amount", "paid_on", F.struct("counter_party", "amount").alias("alike"),
+        entry.alias("latest"), F.when(F.col("invoice_id").isNull(), entry).alias("unnamed"), entry.alias("same_invoice"),
+    )
+    paid = running(paid, "alike", order, lasts=["latest", "unnamed"], before=True)
+    paid = paid.withColumn("alike", F.struct("counter_party", "amount", F.coalesce("invoice_id", F.lit(-1)).alias("invoice_id")))
+    paid = running(paid, "alike", order, lasts=["same_invoice"], before=True)
+    earlier = F.when(F.col("invoice_id").isNull(), F.col("latest")).otherwise(F.greatest("unnamed", "same_invoice"))
+    return paid.withColumn("earlier", earlier).where(F.date_diff("paid_on", "earlier.paid_on") <= days).select(
+        "payment_id", F.col("earlier.payment_id").alias("earlier_payment_id"), "counter_party", "amount", "paid_on"
+    )

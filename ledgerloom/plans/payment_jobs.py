@@ -20,6 +20,11 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.allocate_payments(read_invoices(spark, data_dir), read_payments(spark, data_dir))
 
 
+def double_payments(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Payments that were probably made twice, to be returned or set off."""
+    return settlement.repeated_payments(read_payments(spark, data_dir), days)
+
+
 # Reference SQL ---------------------------------------------------------------
 
 _RECEIVABLES = """receivables AS (
@@ -81,3 +86,12 @@ SELECT m.payment_id, NULL, m.rest - coalesce(s.moved, 0) FROM money m
 LEFT JOIN (SELECT payment_id, sum(amount) AS moved FROM spent GROUP BY payment_id) s USING (payment_id)
 WHERE m.rest > coalesce(s.moved, 0)
 """
+
+DOUBLE_PAYMENTS_SQL = """
+SELECT p.payment_id, e.payment_id AS earlier_payment_id, p.counter_party, p.amount, p.paid_on
+FROM payments p JOIN payments e
+  ON p.counter_party = e.counter_party AND p.amount = e.amount AND p.amount > 0
+ AND (e.paid_on, e.payment_id) < (p.paid_on, p.payment_id) AND p.paid_on - e.paid_on <= 14
+ AND (p.invoice_id = e.invoice_id OR p.invoice_id IS NULL OR e.invoice_id IS NULL)
+QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY e.paid_on DESC, e.payment_id DESC) = 1
+"""

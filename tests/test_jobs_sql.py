@@ -46,6 +46,7 @@ CASES = [
     (lookup_jobs.tier_history, lookup_jobs.TIER_HISTORY_SQL),
     (payment_jobs.counterparty_statement, payment_jobs.COUNTERPARTY_STATEMENT_SQL),
     (payment_jobs.payment_allocation, payment_jobs.PAYMENT_ALLOCATION_SQL),
+    (payment_jobs.double_payments, payment_jobs.DOUBLE_PAYMENTS_SQL),
 ]
 
 
