@@ -5,6 +5,7 @@ linked when their sets overlap by at least 75 percent of their union, and the
 connected groups are reported. No link is missed and none is guessed:
 
 * Equal sets collapse to one node, so copies never meet each other.
+* Sets with too many shingles that no other set holds are left out first (``lone_shingles``).
 * Shingles are ordered from rare to frequent. Linked sets share at least one
   shingle, or a pair of shingles, within short prefixes of that order. Rare
   shingles are indexed singly. Frequent ones would bring together everything
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import postings
 from ledgerloom.llm.components import connected_components, group_links
+from ledgerloom.llm.lone_shingles import possible_partners
 from ledgerloom.llm.tables import keep, shuffle_width
 from ledgerloom.llm.words import hash_ngrams, hash_words, mix, text_slices
 from ledgerloom.session import ship_package
@@ -404,8 +406,13 @@ def near_duplicates(
         .where(F.col("n") > max(least, 16)).select("token").toPandas()["token"].to_numpy(np.int64)
     )
     common = np.sort(common.view(np.uint64))
+    possible = keep(
+        possible_partners(texts, partial(shingle_sets, n=shingle_words), _set_id, percent, buckets)
+        .withColumnRenamed("id", "possible_id"),
+        "possible",
+    )
     nodes = keep(
-        texts.mapInArrow(partial(_post, n=shingle_words, buckets=buckets, common=common), postings.SCHEMA)
+        texts.join(possible, F.col("id").eqNullSafe(F.col("possible_id")), "left_semi").mapInArrow(partial(_post, n=shingle_words, buckets=buckets, common=common), postings.SCHEMA)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_count, buckets=buckets), postings.SCHEMA)
         .repartitionById(buckets, "bucket")

@@ -65,6 +65,16 @@ def test_linked_sets_share_an_index_entry():
             assert len(np.intersect1d(*entries)), (size, lost)
 
 
+def test_only_sets_that_may_have_a_partner_are_compared(spark):
+    texts = [(k, " ".join(words(k, 80))) for k in range(200)]
+    near = [(300 + k, " ".join(words(7, 80)[: 80 - 3 * k])) for k in range(1, 4)]
+    copies = [(400, texts[9][1]), (401, texts[9][1])]
+    docs = documents(spark, texts + near + copies).selectExpr("doc_id as id", "text").repartition(5)
+    found = module.possible_partners(docs, lambda column: module.shingle_sets(column, 5), module._set_id, 75, 8)
+    ids = {row["id"] for row in found.collect()}
+    assert {7, 301, 302, 303} <= ids <= {7, 301, 302, 303, 9}
+
+
 def from_common_sentences(count):
     """Documents without near copies, each put together from twelve sentences that about 28 documents share."""
     rng = random.Random(count)
