@@ -93,7 +93,8 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def whole_records(parts: DataFrame) -> DataFrame:
     """The parts of each file, ``(file_name, nth, text)``, cut anew so that none begins or ends inside a record.
 
-    Only the parts' findings are put in order, not their texts.
+    Only the parts' findings are put in order, not their texts. One small row a part, they are sent to
+    the tasks that hold the texts; only a part whose last record goes on in later parts is moved.
     """
     order = Window.partitionBy("file_name").orderBy("start", "part")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,9 +108,10 @@ def whole_records(parts: DataFrame) -> DataFrame:
         .withColumn("begun", F.lag("open", 1, False).over(order))
         .withColumn("has_start", ~F.col("begun") | F.col("ends_at").isNotNull())
         .withColumn("nth", F.sum(F.col("has_start").cast("int")).over(so_far))
-        .select("file_name", "start", "part", "begun", "has_start", "nth")
+        .withColumn("goes_on", F.lead("begun", 1, False).over(order))
+        .select("file_name", "start", "part", "begun", "has_start", "nth", "goes_on")
     )
-    placed = parts.join(marks, ["file_name", "start", "part"])
+    placed = parts.join(F.broadcast(marks), ["file_name", "start", "part"])
     end = F.coalesce("ends_at", F.length("text"))
     pieces = (
         placed.where("begun")
@@ -117,9 +119,10 @@ def whole_records(parts: DataFrame) -> DataFrame:
         .groupBy("file_name", "nth").agg(F.array_sort(F.collect_list(F.struct("start", "part", "piece")))["piece"].alias("rest"))
     )
     own = F.when(F.col("begun"), F.substring("text", end + 2, F.length("text"))).otherwise(F.col("text"))
-    return placed.where("has_start").join(pieces, ["file_name", "nth"], "left").select(
-        "file_name", "nth", F.concat(F.concat_ws("\n", own, "rest"), F.lit("\n")).alias("text")
-    )
+    begins = placed.where("has_start").withColumn("own", own).select("file_name", "nth", "own", "goes_on")
+    joined = begins.where("goes_on").join(pieces, ["file_name", "nth"]).select("file_name", "nth", F.concat_ws("\n", "own", "rest").alias("text"))
+    whole = begins.where("not goes_on").select("file_name", "nth", F.col("own").alias("text"))
+    return whole.unionByName(joined).withColumn("text", F.concat("text", F.lit("\n")))
 
 
 def _large_file_records(lines: DataFrame, part_chars: int, keep_header: bool, keep_empty: bool) -> DataFrame:
@@ -128,14 +131,14 @@ def _large_file_records(lines: DataFrame, part_chars: int, keep_header: bool, ke
     filled = texts.where(F.col("text").rlike(r"[^\r\n]"))
     first = filled.groupBy("file_name").agg(F.min("nth").alias("nth"))
     headers = _stored(
-        filled.join(first, ["file_name", "nth"]).select("file_name", "text").mapInArrow(_first_record, "file_name string, header array<string>"),
+        filled.join(F.broadcast(first), ["file_name", "nth"]).select("file_name", "text").mapInArrow(_first_record, "file_name string, header array<string>"),
         "csv_headers",
     )
-    records = _stored(split_records(texts.join(headers, "file_name"), "text", header="header", keep_empty=keep_empty), "csv_records")
+    records = _stored(split_records(texts.join(F.broadcast(headers), "file_name"), "text", header="header", keep_empty=keep_empty), "csv_records")
     counts = records.groupBy("file_name", "nth").agg(F.max("record_no").alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("file_name", "nth", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = records.join(before, ["file_name", "nth"]).withColumn("record_no", (F.col("record_no") + F.col("before")).cast("int"))
+    numbered = records.join(F.broadcast(before), ["file_name", "nth"]).withColumn("record_no", (F.col("record_no") + F.col("before")).cast("int"))
     if not keep_header:
         return numbered
     fields = {"record_no": F.lit(0), "fields": F.col("header"), "field_count": F.size("header"), "raw": F.lit(None).cast("string")}

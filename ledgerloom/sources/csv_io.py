@@ -23,6 +23,7 @@ from ledgerloom.sources.landing import column_of, well_formed
 from ledgerloom.sources.store import drop_staging, list_dirs, list_files, publish
 
 BLOCK_ROWS = 50_000  # so many records reach the writer of a file as one text
+PART_ROWS = 400_000  # a part file of so many records of usual width can be read whole by one task
 
 # Options that make Spark's writer keep to the common dialect: quotes escaped by
 # doubling, padding kept, a null written as an empty field and an empty string
@@ -45,16 +46,16 @@ def _part_name(prefix: str, number: int, count: int) -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", prefix: str | None = None) -> str:
-    """Write ``df`` as CSV part files under ``path``, each with a header line.
+    """Write ``df`` as CSV part files under ``path``, each with a header line and at most ``PART_ROWS`` records.
 
     With a ``prefix`` the files are named ``prefix-00000-of-00012.csv`` and so on
     and join what the folder holds; a name that is taken raises.
     """
     if prefix is None:
-        df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+        df.write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=PART_ROWS).csv(path)
         return path
     spark, staged = df.sparkSession, f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.write.options(**WRITE_OPTIONS).csv(staged)
+    df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=PART_ROWS).csv(staged)
     parts = list_files(spark, staged, ".csv")
     for number, part in enumerate(parts):
         publish(spark, part, f"{path.rstrip('/')}/{_part_name(prefix, number, len(parts))}")

@@ -2,7 +2,7 @@
 
 import random
 
-from ledgerloom.sources import csv_io
+from ledgerloom.sources import csv_files, csv_io
 from ledgerloom.sources.csv_files import ends_open, open_record_end, read_csv_records
 from ledgerloom.sources.landing import number_records
 
@@ -77,3 +77,24 @@ def test_folders_with_mixed_column_orders_load_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_text("c,extra,a,b\nlast,e,3,\n")
     got = csv_io.read_csv_typed(spark, str(tmp_path), {"a": "bigint", "b": "string", "c": "string"})
     assert sorted(map(tuple, got.collect())) == [(1, "x,\ny", None), (2, "", "z"), (3, None, "last")]
+
+
+def test_written_parts_are_small_enough_to_be_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "PART_ROWS", 40)
+    for prefix in (None, "out"):
+        path = csv_io.write_csv(spark.range(100).coalesce(1), f"{tmp_path}/{prefix}", prefix=prefix)
+        parts = [p.read_text().splitlines() for p in (tmp_path / str(prefix)).glob("*.csv")]
+        assert sorted(map(len, parts)) == [21, 41, 41] and {lines[0] for lines in parts} == {"id"}
+        assert sorted(r["id"] for r in csv_io.read_csv_typed(spark, path, {"id": "bigint"}).collect()) == list(range(100))
+
+
+def test_texts_of_large_files_are_moved_only_where_a_record_was_cut(spark):
+    parts = spark.createDataFrame([("f", 0, 0, "a\n1", False, True, None)], csv_files._PART)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = csv_files.whole_records(parts)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("SortMergeJoin") == 1  # parts whose last record goes on
+    assert plan.count("BroadcastHashJoin") == 3
