@@ -115,6 +115,10 @@ class StoredTable:
     def _numbers(self) -> list[int]:
         return [int(name) for name in list_dirs(self.spark, self.root) if name.isdigit()]
 
+    def pending(self) -> list[int]:
+        """Numbers of the refreshes whose results are stored and wait to be cleared, the current one last."""
+        return sorted(self._numbers())
+
     def read(self) -> DataFrame | None:
         """The rows of the latest refresh, or None before the first."""
         numbers = self._numbers()
